@@ -72,6 +72,10 @@ def within_transform(
     base = df.select(entity, time, *[c for c in keep if c not in (entity, time)], *cols).dropna(
         subset=[entity, time, *cols]
     )
+    if checkpoint:
+        # Several passes read the input: materialise it once in the shared checkpoint folder.
+        checkpoint_root(df.sparkSession)
+        base = base.checkpoint(eager=True)
     periods = _distinct_up_to(base, time, max_periods)
     if len(periods) <= max_periods:
         return _exact(base, entity, time, sorted(periods), cols, suffix, rcond, checkpoint)
