@@ -1,0 +1,71 @@
+"""A latest-revision table of indicator rows that accepts batches in any order.
+
+"Highest id wins" is associative, commutative and idempotent, so the table is
+kept as the set of committed batches, each already reduced to its latest row per
+series key, and read by one more reduction.  Writing a batch costs only the
+batch; a batch folder counts once its ``_SUCCESS`` marker exists, so a batch
+cut short by a failure is simply written again, and replaying a committed
+batch overwrites it with the same rows.  ``compact`` folds committed batches
+into one snapshot to keep reads short.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from panelkit.functions import parse_decimal
+from panelkit.session import list_children, path_exists
+
+SERIES_KEY = ["territory", "indicator", "kind_of_activity", "units", "year"]
+TABLE_COLUMNS = [*SERIES_KEY, "id", "okato", "value"]
+
+
+def reduce_latest(df: DataFrame, parsed: bool = False) -> DataFrame:
+    """One row per series key: the row with the highest id (value parsed unless ``parsed``)."""
+    value = F.col("value") if parsed else parse_decimal("value")
+    rows = df.select(*SERIES_KEY, "id", "okato", value.alias("value"))
+    return rows.groupBy(*SERIES_KEY).agg(
+        F.max("id").alias("id"),
+        F.max_by("okato", "id").alias("okato"),
+        F.max_by("value", "id").alias("value"),
+    ).select(*TABLE_COLUMNS)
+
+
+class RevisionTable:
+    """Latest revision per series key, stored as committed batch folders under ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/batch={batch_id:012d}"
+
+    def committed(self) -> list[str]:
+        return [
+            f"{self.path}/{name}"
+            for name in list_children(self.spark, self.path)
+            if name.startswith(("batch=", "snapshot=")) and path_exists(self.spark, f"{self.path}/{name}/_SUCCESS")
+        ]
+
+    def is_committed(self, batch_id: int) -> bool:
+        return path_exists(self.spark, f"{self._folder(batch_id)}/_SUCCESS")
+
+    def merge(self, raw_rows: DataFrame, batch_id: int) -> None:
+        """Merge raw indicator rows as batch ``batch_id`` (replaying it changes nothing)."""
+        reduce_latest(raw_rows).write.mode("overwrite").parquet(self._folder(batch_id))
+
+    def read(self) -> DataFrame:
+        paths = self.committed()
+        if not paths:
+            return self.spark.createDataFrame(
+                [],
+                "territory string, indicator string, kind_of_activity string, units string, year int, "
+                "id bigint, okato string, value double",
+            )
+        rows = self.spark.read.parquet(*paths).select(*TABLE_COLUMNS)
+        return reduce_latest(rows, parsed=True)
+
+    def compact(self, snapshot_id: int) -> None:
+        """Fold every committed folder into ``snapshot=<id>`` (older folders stay readable)."""
+        self.read().write.mode("overwrite").parquet(f"{self.path}/snapshot={snapshot_id:012d}")
