@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -223,19 +224,24 @@ def cluster_covariance(fits: Sequence[FixedEffectsFit], hc3: bool = False) -> li
     frame = base.within.frame
     xc = base.x_cols()
     k = len(xc)
-    h = base.leverage()
+    # Leverage and residuals are materialised first: written inline, the k x k
+    # leverage quadratic would be repeated inside every score and every sum.
+    resid = [f.residual().alias(f"__e{j}") for j, f in enumerate(fits)]
+    lev = (base.leverage() if hc3 else F.lit(0.0)).alias("__h")
+    core = frame.select(base.entity, base.time, *xc, lev, *resid).persist(StorageLevel.MEMORY_AND_DISK)
+    core.count()
     score_cols = []
-    for j, f in enumerate(fits):
-        e = f.residual()
+    for j in range(len(fits)):
+        e = F.col(f"__e{j}")
         if hc3:
-            e = e / (F.lit(1.0) - h)
+            e = e / (F.lit(1.0) - F.col("__h"))
         for i, x in enumerate(xc):
             score_cols.append((F.col(x) * e).alias(f"__u{j}_{i}"))
-    scored = frame.select(f"{base.entity}", f"{base.time}", h.alias("__h"), *score_cols)
+    scored = core.select(base.entity, base.time, "__h", *score_cols).persist(StorageLevel.MEMORY_AND_DISK)
     names = [f"__u{j}_{i}" for j in range(len(fits)) for i in range(k)]
 
-    def outer_sums(df: DataFrame) -> list[np.ndarray]:
-        aggs = []
+    def outer_sums(df: DataFrame, extra: list[Column] = ()) -> tuple[list[np.ndarray], object]:
+        aggs = list(extra)
         for j in range(len(fits)):
             for a in range(k):
                 for b in range(a, k):
@@ -248,13 +254,15 @@ def cluster_covariance(fits: Sequence[FixedEffectsFit], hc3: bool = False) -> li
                 for b in range(a, k):
                     m[a, b] = m[b, a] = float(row[f"__o{j}_{a}_{b}"] or 0.0)
             mats.append(m)
-        return mats
+        return mats, row
 
-    max_h = frame.agg(F.max(h)).first()[0] if hc3 else 0.0
+    by_row, row = outer_sums(scored, [F.max("__h").alias("__max_h")])
+    max_h = row["__max_h"]
     undefined = bool(hc3 and max_h is not None and max_h >= 1.0 - 1e-10)
-    by_entity = outer_sums(scored.groupBy(base.entity).agg(*[F.sum(n).alias(n) for n in names]))
-    by_time = outer_sums(scored.groupBy(base.time).agg(*[F.sum(n).alias(n) for n in names]))
-    by_row = outer_sums(scored)
+    by_entity, _ = outer_sums(scored.groupBy(base.entity).agg(*[F.sum(n).alias(n) for n in names]))
+    by_time, _ = outer_sums(scored.groupBy(base.time).agg(*[F.sum(n).alias(n) for n in names]))
+    scored.unpersist()
+    core.unpersist()
     out = []
     for j, f in enumerate(fits):
         a = f.xtx_inv

@@ -149,9 +149,12 @@ SELECT id, territory, indicator, kind_of_activity, units, year, value, n_key FRO
 
 def revision_history_from(df: DataFrame) -> DataFrame:
     """Versions per series-year, first and latest values; repeats of an id are one version."""
-    versions = df.select(*SERIES_KEY, "year", "id", parse_decimal("value").alias("v"))
+    # Rows equal in id are copies: one row per (key, id) first, then plain hash aggregates.
+    versions = df.select(*SERIES_KEY, "year", "id", parse_decimal("value").alias("v")).groupBy(
+        *SERIES_KEY, "year", "id"
+    ).agg(F.max("v").alias("v"))
     g = versions.groupBy(*SERIES_KEY, "year").agg(
-        F.countDistinct("id").cast("bigint").alias("n_versions"),
+        F.count("id").cast("bigint").alias("n_versions"),
         F.min("id").alias("first_id"),
         F.max("id").alias("last_id"),
         F.min_by("v", "id").alias("first_value"),
