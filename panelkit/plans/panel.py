@@ -9,7 +9,7 @@ from panelkit.functions import is_finite, safe_log, safe_ratio
 from panelkit.operators.clean import distinct_rows, drop_incomplete
 from panelkit.operators.describe import binned_scatter, histogram, scale_to_max, summarize
 from panelkit.operators.describe import summary_statistics as column_statistics
-from panelkit.operators.panel import attach_series, encode_factor, order_panel as number_panel_rows
+from panelkit.operators.panel import encode_factor, order_panel as number_panel_rows
 from panelkit.operators.panel import panel_dimensions as dimensions_of
 from panelkit.operators.panel import validate_keys
 from panelkit.operators.series import panel_lag
@@ -63,20 +63,29 @@ def distinct_panel_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.select(ENTITY, TIME, "resource_index", "share_city_manager", "share_elected", "share_appointed")
 
 
-def extraction_panel_from(p: PanelInputs) -> DataFrame:
-    """Territory x year panel: extraction index, shares in percent, GDP levels, population, shock."""
+def _joined_panel(p: PanelInputs) -> DataFrame:
+    """Index-share rows with every indicator series and the yearly shock attached.
+
+    The extraction chain and the wide sector/GDP frame are the only two passes
+    over the indicator table; both join on (territory, year) and the shock on year.
+    """
     core = index_share_rows_from(p)
-    levels = ind.extract_indicator_from(p.indicators).select(ENTITY, TIME, "gdp", "gdp_pc")
+    wide = ind.panel_series_wide(p.indicators)
     shock = checked_broadcast(shocks.yearly_oil_shock_from(p.oil).select(TIME, "oil_shock"), YEARS_MAX_ROWS)
-    panel = core.join(levels, [ENTITY, TIME], "left").join(shock, TIME, "left")
+    panel = core.join(wide, [ENTITY, TIME], "left").join(shock, TIME, "left")
     return panel.select(
         ENTITY, TIME, "resource_index", "log_resource_index",
         *[(F.col(s) * 100).alias(s) for s in SHARES],
         "gdp", safe_log("gdp").alias("log_gdp"), "gdp_pc", safe_log("gdp_pc").alias("log_gdp_pc"),
-        safe_ratio("gdp", "gdp_pc").alias("population"), "oil_shock",
+        safe_ratio("gdp", "gdp_pc").alias("population"), "oil_shock", *SECTOR_COLUMNS,
     )
 
 
+def extraction_panel_from(p: PanelInputs) -> DataFrame:
+    """Territory x year panel: extraction index, shares in percent, GDP levels, population, shock."""
+    return _joined_panel(p).select(*PANEL_COLUMNS)
+
+
 def extraction_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Extraction index, governance shares, GDP, GDP per capita and yearly oil shock per territory-year."""
     return extraction_panel_from(PanelInputs.read(spark, base_dir))
@@ -234,19 +243,9 @@ FROM ({_LAG_SQL})
 """
 
 
-def with_sectors(panel: DataFrame, indicators: DataFrame) -> DataFrame:
-    """Attach the ten sector log indices as ``log_<sector>_gdp`` columns (one pivot, one join)."""
-    sectors = ind.sector_chain_indices_from(indicators)
-    return attach_series(
-        panel, sectors, [ENTITY, TIME], "series", "log_index", list(SECTORS), lambda s: f"log_{s}_gdp"
-    )
-
-
 def join_sector_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """The panel rows with the ten sector log indices as columns."""
-    p = PanelInputs.read(spark, base_dir)
-    joined = with_sectors(extraction_panel_from(p).select(ENTITY, TIME), p.indicators)
-    return joined.select(ENTITY, TIME, *SECTOR_COLUMNS)
+    return _joined_panel(PanelInputs.read(spark, base_dir)).select(ENTITY, TIME, *SECTOR_COLUMNS)
 
 
 _SECTOR_WIDE_SQL = f"""
@@ -264,8 +263,7 @@ JOIN_SECTOR_SERIES_SQL = f"SELECT territory, year, {', '.join(SECTOR_COLUMNS)} F
 
 def drop_incomplete_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Panel rows with sector indices where no column is NULL or NaN (infinities kept)."""
-    p = PanelInputs.read(spark, base_dir)
-    joined = with_sectors(extraction_panel_from(p), p.indicators)
+    joined = _joined_panel(PanelInputs.read(spark, base_dir))
     return drop_incomplete(joined.select(*PANEL_COLUMNS, *SECTOR_COLUMNS))
 
 
@@ -279,7 +277,7 @@ WHERE {" AND ".join(f"{c} IS NOT NULL" for c in _ALL_WIDE)}
 
 def analysis_panel_from(p: PanelInputs) -> DataFrame:
     """Full panel: extraction panel, lag and instrument (from the full panel), sector indices."""
-    return with_sectors(with_lag_and_instrument(extraction_panel_from(p)), p.indicators)
+    return with_lag_and_instrument(_joined_panel(p))
 
 
 def build_analysis_panel(spark: SparkSession, base_dir: str) -> DataFrame:
