@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -142,10 +143,12 @@ def histogram(
     binned = data.withColumn("bin", bin_expr)
     counts = binned.groupBy(group, "bin").agg(F.count(F.lit(1)).alias("count"))
     sizes = binned.groupBy(group).agg(F.count(F.lit(1)).alias("__size"))
-    span = binned.agg(F.min("bin").alias("__lo"), F.max("bin").alias("__hi"))
-    grid = sizes.crossJoin(span).select(
-        group, "__size", F.explode(F.sequence(F.col("__lo"), F.col("__hi"))).alias("bin")
-    )
+    # Bins are monotone in x, so the lowest and highest used bins are those of min and max.
+    if width > 0:
+        b_lo, b_hi = math.ceil(lo / width - 0.5), math.ceil(hi / width - 0.5)
+    else:
+        b_lo = b_hi = 0
+    grid = sizes.select(group, "__size", F.explode(F.sequence(F.lit(b_lo).cast("bigint"), F.lit(b_hi).cast("bigint"))).alias("bin"))
     out = grid.join(counts, [group, "bin"], "left").withColumn(
         "count", F.coalesce(F.col("count"), F.lit(0)).cast("bigint")
     )
@@ -159,14 +162,14 @@ def histogram(
 
 
 def scale_to_max(df: DataFrame, col: str, out_col: str, min_relative: float) -> DataFrame:
-    """Divide ``col`` by its overall maximum and keep rows at or above ``min_relative``."""
-    top = df.agg(F.max(col).alias("__top"))
-    return (
-        df.crossJoin(top)
-        .withColumn(out_col, F.col(col) / F.col("__top"))
-        .filter(F.col(out_col) >= F.lit(min_relative))
-        .drop("__top")
-    )
+    """Divide ``col`` by its overall maximum and keep rows at or above ``min_relative``.
+
+    The maximum is one number, computed first and passed back as a literal.
+    """
+    top = df.agg(F.max(col)).first()[0]
+    if top is None:
+        return df.withColumn(out_col, F.lit(None).cast("double")).limit(0)
+    return df.withColumn(out_col, F.col(col) / F.lit(float(top))).filter(F.col(out_col) >= F.lit(min_relative))
 
 
 def binned_scatter(

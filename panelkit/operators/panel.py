@@ -54,16 +54,14 @@ def panel_dimensions(df: DataFrame, entity: str, time: str) -> DataFrame:
         F.min("t_i").cast("bigint").alias("min_periods"),
         F.max("t_i").cast("bigint").alias("max_periods"),
     )
-    periods = df.select(time).distinct().agg(F.count(F.lit(1)).cast("bigint").alias("n_periods"))
-    return ent.crossJoin(periods).select(
+    n_periods = df.select(time).distinct().count()
+    return ent.select(
         "n_rows",
         "n_entities",
         "min_periods",
         "max_periods",
-        "n_periods",
-        ((F.col("min_periods") == F.col("n_periods")) & (F.col("max_periods") == F.col("n_periods"))).alias(
-            "balanced"
-        ),
+        F.lit(n_periods).cast("bigint").alias("n_periods"),
+        ((F.col("min_periods") == F.lit(n_periods)) & (F.col("max_periods") == F.lit(n_periods))).alias("balanced"),
     )
 
 
@@ -75,14 +73,27 @@ def order_panel(df: DataFrame, entity: str, time: str, seq_col: str = "seq", cou
     )
 
 
-def encode_factor(df: DataFrame, col: str, level_col: str = "level", count_col: str = "n_rows") -> DataFrame:
+def encode_factor(
+    df: DataFrame, col: str, level_col: str = "level", count_col: str = "n_rows", partitions: int | None = None
+) -> DataFrame:
     """Distinct non-NULL values of ``col`` with 1-based levels in code-point order.
 
-    The ranking window runs over the distinct values only (one row per level).
+    Ranked without a global window: the distinct values are range-partitioned
+    and numbered within each range; the ranges' sizes (one number per
+    partition) give each range its offset.
     """
     levels = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).cast("bigint").alias(count_col))
-    w = Window.orderBy(col)
-    return levels.select(col, F.row_number().over(w).cast("int").alias(level_col), count_col)
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    ranged = levels.repartitionByRange(n, col).withColumn("__part", F.spark_partition_id())
+    local = ranged.withColumn("__local", F.row_number().over(Window.partitionBy("__part").orderBy(col)))
+    sizes = sorted((r[0], r[1]) for r in ranged.groupBy("__part").count().collect())
+    offsets, total = {}, 0
+    for part, size in sizes:
+        offsets[part] = total
+        total += size
+    offset = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))]) if offsets else None
+    base = F.element_at(offset, F.col("__part")) if offset is not None else F.lit(0)
+    return local.select(col, (base + F.col("__local")).cast("int").alias(level_col), count_col)
 
 
 def attach_series(
