@@ -30,7 +30,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.session import checkpoint_root
+from panelkit.session import materialize
 
 
 @dataclass
@@ -74,8 +74,7 @@ def within_transform(
     )
     if checkpoint:
         # Several passes read the input: materialise it once in the shared checkpoint folder.
-        checkpoint_root(df.sparkSession)
-        base = base.checkpoint(eager=True)
+        base = materialize(base, "within-input")
     periods = _distinct_up_to(base, time, max_periods)
     if len(periods) <= max_periods:
         return _exact(base, entity, time, sorted(periods), cols, suffix, rcond, checkpoint)
@@ -142,8 +141,7 @@ def _exact(
     keep_cols = [x for x in base.columns]
     frame = joined.select(*keep_cols, *out_cols)
     if checkpoint:
-        checkpoint_root(frame.sparkSession)
-        frame = frame.checkpoint(eager=True)
+        frame = materialize(frame, "within")
     joined.unpersist()
     return WithinResult(
         frame=frame,
@@ -158,10 +156,8 @@ def _exact(
 def _alternating(
     base: DataFrame, entity: str, time: str, cols: list[str], suffix: str, tol: float, max_sweeps: int
 ) -> WithinResult:
-    spark = base.sparkSession
-    checkpoint_root(spark)
     names = {c: f"{c}{suffix}" for c in cols}
-    cur = base.select("*", *[F.col(c).alias(names[c]) for c in cols]).checkpoint(eager=True)
+    cur = materialize(base.select("*", *[F.col(c).alias(names[c]) for c in cols]), "within-sweep")
     work = list(names.values())
     for _ in range(max_sweeps):
         for key in (entity, time):
@@ -170,7 +166,7 @@ def _alternating(
                 *[c for c in cur.columns if c not in work],
                 *[(F.col(w) - F.col(f"__a{j}")).alias(w) for j, w in enumerate(work)],
             )
-        cur = cur.checkpoint(eager=True)
+        cur = materialize(cur, "within-sweep")
         worst = cur.groupBy(entity).agg(*[F.abs(F.avg(w)).alias(f"__d{j}") for j, w in enumerate(work)])
         worst = worst.agg(F.max(F.greatest(*[F.col(f"__d{j}") for j in range(len(work))], F.lit(0.0)))).first()[0]
         scale = cur.agg(F.max(F.greatest(*[F.abs(F.col(w)) for w in work], F.lit(1.0)))).first()[0]

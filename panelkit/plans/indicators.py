@@ -227,50 +227,41 @@ def approx_summary_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- chained volume indices
 
-def latest_panel_series(df: DataFrame) -> DataFrame:
-    """The ten sector series and the GDP levels from one scan and one grouped pass.
-
-    Rows are labelled with a sector name, ``gdp`` or ``gdp_pc`` (a row may carry
-    several labels) and reduced to the latest revision per (series, territory,
-    year).  Buffers are numeric, so the reduction is a hash aggregate that
-    combines map-side.  The extraction chain, which also needs the territorial
-    code of the latest row, reads its own (much smaller) slice.
+def panel_series_wide(df: DataFrame, sectors: bool = True) -> DataFrame:
+    """Per (territory, year): GDP, GDP per capita and (optionally) the ten sector log indices.
+
+    One scan and one grouped pass keyed by (territory, year): every series is a
+    conditional ``max_by`` over the rows that belong to it (a row may belong to
+    several), so all buffers are numeric and combine map-side.  The sector
+    chains are running products over one window partitioned by territory;
+    ``product`` skips NULL factors, so a missing year acts as no growth, and a
+    year without a factor of its own gets no index.
     """
-    kind_series = F.create_map(*[x for s, k in SECTORS.items() for x in (F.lit(k), F.lit(s))])
     constant = F.col("units").contains(CONSTANT_PRICES)
     is_gdp = (F.col("indicator") == GDP_INDICATOR) & (F.col("kind_of_activity") == TOTAL_ACTIVITY)
     is_pc = F.col("indicator") == GDP_PC_INDICATOR
-    labels = F.array(
-        F.when(constant, F.element_at(kind_series, F.col("kind_of_activity"))),
-        F.when(is_gdp, F.lit("gdp")),
-        F.when(is_pc, F.lit("gdp_pc")),
-    )
-    wanted = (constant & F.col("kind_of_activity").isin(*SECTORS.values())) | is_gdp | is_pc
+    flags = {"gdp": is_gdp, "gdp_pc": is_pc}
+    if sectors:
+        flags.update({s: constant & (F.col("kind_of_activity") == k) for s, k in SECTORS.items()})
+    wanted = is_gdp | is_pc
+    if sectors:
+        wanted = wanted | (constant & F.col("kind_of_activity").isin(*SECTORS.values()))
     rows = df.filter(wanted).select(
-        F.explode(F.filter(labels, lambda x: x.isNotNull())).alias("series"), "territory", "year", "id", "value"
-    )
-    return latest_revision(rows, ["series", "territory", "year"], "id", {"v": parse_decimal("value")})
-
-
-def panel_series_wide(df: DataFrame) -> DataFrame:
-    """Per (territory, year): the ten sector log indices and GDP, GDP per capita.
-
-    One scan, one latest-revision hash aggregate, one chain window partitioned by
-    (series, territory) and one pivot, so the panel attaches every series with
-    a single join.  Sector rows with a NULL factor are dropped before chaining
-    (a gap acts as no growth); level rows keep NULL values.
-    """
-    latest = latest_panel_series(df)
-    is_sector = F.col("series").isin(*SECTORS)
-    rows = latest.withColumn("factor", F.when(is_sector, F.col("v") / 100)).filter(
-        ~is_sector | F.col("factor").isNotNull()
+        "territory", "year", "id", parse_decimal("value").alias("v"), *[c.alias(f"__is_{n}") for n, c in flags.items()]
     )
-    chained = chain_index(rows, ["series", "territory"], "year", "factor", "__index", "log_index")
-    return chained.groupBy("territory", "year").agg(
-        *[F.max(F.when(F.col("series") == s, F.col("log_index"))).alias(f"log_{s}_gdp") for s in SECTORS],
-        F.max(F.when(F.col("series") == "gdp", F.col("v"))).alias("gdp"),
-        F.max(F.when(F.col("series") == "gdp_pc", F.col("v"))).alias("gdp_pc"),
+    latest = rows.groupBy("territory", "year").agg(
+        *[
+            F.max_by(F.when(F.col(f"__is_{n}"), F.col("v")), F.when(F.col(f"__is_{n}"), F.col("id"))).alias(f"__v_{n}")
+            for n in flags
+        ]
     )
+    out = [F.col("territory"), F.col("year"), F.col("__v_gdp").alias("gdp"), F.col("__v_gdp_pc").alias("gdp_pc")]
+    if sectors:
+        w = Window.partitionBy("territory").orderBy("year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        for sname in SECTORS:
+            factor = F.col(f"__v_{sname}") / 100
+            out.append(F.when(factor.isNotNull(), safe_log(F.product(factor).over(w))).alias(f"log_{sname}_gdp"))
+    return latest.select(*out)
 
 
 def _constant_price_rows(df: DataFrame, kinds: list[str]) -> DataFrame:

@@ -63,27 +63,27 @@ def distinct_panel_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.select(ENTITY, TIME, "resource_index", "share_city_manager", "share_elected", "share_appointed")
 
 
-def _joined_panel(p: PanelInputs) -> DataFrame:
+def _joined_panel(p: PanelInputs, sectors: bool = True) -> DataFrame:
     """Index-share rows with every indicator series and the yearly shock attached.
 
     The extraction chain and the wide sector/GDP frame are the only two passes
     over the indicator table; both join on (territory, year) and the shock on year.
     """
     core = index_share_rows_from(p)
-    wide = ind.panel_series_wide(p.indicators)
+    wide = ind.panel_series_wide(p.indicators, sectors)
     shock = checked_broadcast(shocks.yearly_oil_shock_from(p.oil).select(TIME, "oil_shock"), YEARS_MAX_ROWS)
     panel = core.join(wide, [ENTITY, TIME], "left").join(shock, TIME, "left")
     return panel.select(
         ENTITY, TIME, "resource_index", "log_resource_index",
         *[(F.col(s) * 100).alias(s) for s in SHARES],
         "gdp", safe_log("gdp").alias("log_gdp"), "gdp_pc", safe_log("gdp_pc").alias("log_gdp_pc"),
-        safe_ratio("gdp", "gdp_pc").alias("population"), "oil_shock", *SECTOR_COLUMNS,
+        safe_ratio("gdp", "gdp_pc").alias("population"), "oil_shock", *(SECTOR_COLUMNS if sectors else []),
     )
 
 
 def extraction_panel_from(p: PanelInputs) -> DataFrame:
     """Territory x year panel: extraction index, shares in percent, GDP levels, population, shock."""
-    return _joined_panel(p).select(*PANEL_COLUMNS)
+    return _joined_panel(p, sectors=False).select(*PANEL_COLUMNS)
 
 
 def extraction_panel(spark: SparkSession, base_dir: str) -> DataFrame:
