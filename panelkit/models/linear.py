@@ -15,6 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.functions import sql_text as sq
 from panelkit.models.distributions import f_upper_tail, t_two_sided_p
 from panelkit.models.within import WithinResult, within_transform
 
@@ -23,11 +24,11 @@ def cross_products(df: DataFrame, cols: Sequence[str]) -> tuple[np.ndarray, int]
     """Matrix of ``Σ a*b`` over rows for every pair of ``cols``, and the row count."""
     cols = list(cols)
     m = len(cols)
-    aggs = [F.count(F.lit(1)).alias("__n")]
+    texts = ["count(1) AS __n"]
     for i in range(m):
         for j in range(i, m):
-            aggs.append(F.sum(F.col(cols[i]) * F.col(cols[j])).alias(f"__s{i}_{j}"))
-    row = df.agg(*aggs).first()
+            texts.append(f"sum({sq.quote(cols[i])} * {sq.quote(cols[j])}) AS __s{i}_{j}")
+    row = df.agg(*sq.exprs(texts)).first()
     out = np.zeros((m, m))
     for i in range(m):
         for j in range(i, m):
@@ -51,18 +52,11 @@ def scaled_inverse(mat: np.ndarray, rcond: float = 1e-12) -> tuple[np.ndarray, l
 
 
 def _linear(cols: Sequence[str], coef: Sequence[float]) -> Column:
-    return sum((F.col(c) * F.lit(float(b)) for c, b in zip(cols, coef)), F.lit(0.0))
+    return F.expr(sq.linear(cols, coef))
 
 
 def _quadratic(cols: Sequence[str], mat: np.ndarray) -> Column:
-    terms = []
-    k = len(cols)
-    for i in range(k):
-        for j in range(i, k):
-            w = mat[i, j] * (1.0 if i == j else 2.0)
-            if w != 0.0:
-                terms.append(F.col(cols[i]) * F.col(cols[j]) * F.lit(float(w)))
-    return sum(terms, F.lit(0.0))
+    return F.expr(sq.quadratic(cols, mat))
 
 
 @dataclass
@@ -214,8 +208,9 @@ def cluster_covariance(fits: Sequence[FixedEffectsFit], hc3: bool = False) -> li
     """Entity-, period- and row-clustered covariances of fits that share one within frame.
 
     Scores ``u = Σ x̃ e`` are summed per cluster on the executors (one grouped
-    aggregate per clustering) and only k x k sums of outer products reach the
-    driver.  No small-sample factor is applied.  With ``hc3=True`` each residual
+    aggregate per clustering).  The outer products of the cluster sums are
+    summed on the executors too, unless the clustering has at most
+    ``DRIVER_CLUSTER_LEVELS`` levels; then only those sums reach the driver.  No small-sample factor is applied.  With ``hc3=True`` each residual
     is divided by ``1 - h`` with ``h`` the leverage in the within design; a row
     with ``h = 1`` makes the result undefined.
     """
@@ -230,23 +225,21 @@ def cluster_covariance(fits: Sequence[FixedEffectsFit], hc3: bool = False) -> li
     lev = (base.leverage() if hc3 else F.lit(0.0)).alias("__h")
     core = frame.select(base.entity, base.time, *xc, lev, *resid).persist(StorageLevel.MEMORY_AND_DISK)
     core.count()
-    score_cols = []
+    score_texts = []
     for j in range(len(fits)):
-        e = F.col(f"__e{j}")
-        if hc3:
-            e = e / (F.lit(1.0) - F.col("__h"))
+        e = f"(__e{j} / (1.0D - __h))" if hc3 else f"__e{j}"
         for i, x in enumerate(xc):
-            score_cols.append((F.col(x) * e).alias(f"__u{j}_{i}"))
-    scored = core.select(base.entity, base.time, "__h", *score_cols).persist(StorageLevel.MEMORY_AND_DISK)
+            score_texts.append(f"{sq.quote(x)} * {e} AS __u{j}_{i}")
+    scored = core.select(base.entity, base.time, "__h", *sq.exprs(score_texts)).persist(StorageLevel.MEMORY_AND_DISK)
     names = [f"__u{j}_{i}" for j in range(len(fits)) for i in range(k)]
 
-    def outer_sums(df: DataFrame, extra: list[Column] = ()) -> tuple[list[np.ndarray], object]:
-        aggs = list(extra)
+    def outer_sums(df: DataFrame, extra: Sequence[str] = ()) -> tuple[list[np.ndarray], object]:
+        texts = list(extra)
         for j in range(len(fits)):
             for a in range(k):
                 for b in range(a, k):
-                    aggs.append(F.sum(F.col(f"__u{j}_{a}") * F.col(f"__u{j}_{b}")).alias(f"__o{j}_{a}_{b}"))
-        row = df.agg(*aggs).first()
+                    texts.append(f"sum(__u{j}_{a} * __u{j}_{b}) AS __o{j}_{a}_{b}")
+        row = df.agg(*sq.exprs(texts)).first()
         mats = []
         for j in range(len(fits)):
             m = np.zeros((k, k))
@@ -256,11 +249,11 @@ def cluster_covariance(fits: Sequence[FixedEffectsFit], hc3: bool = False) -> li
             mats.append(m)
         return mats, row
 
-    by_row, row = outer_sums(scored, [F.max("__h").alias("__max_h")])
+    by_row, row = outer_sums(scored, ["max(__h) AS __max_h"])
     max_h = row["__max_h"]
     undefined = bool(hc3 and max_h is not None and max_h >= 1.0 - 1e-10)
-    by_entity, _ = outer_sums(scored.groupBy(base.entity).agg(*[F.sum(n).alias(n) for n in names]))
-    by_time, _ = outer_sums(scored.groupBy(base.time).agg(*[F.sum(n).alias(n) for n in names]))
+    by_entity = _cluster_outer(scored, base.entity, base.n_entities, names, len(fits), k, outer_sums)
+    by_time = _cluster_outer(scored, base.time, base.n_periods, names, len(fits), k, outer_sums)
     scored.unpersist()
     core.unpersist()
     out = []
@@ -277,6 +270,22 @@ def cluster_covariance(fits: Sequence[FixedEffectsFit], hc3: bool = False) -> li
     return out
 
 
+# Clusters up to this many levels bring their score sums (levels x k numbers) to the
+# driver, where the outer products are one matrix product; larger clusterings sum
+# the outer products on the executors.
+DRIVER_CLUSTER_LEVELS = 20_000
+
+
+def _cluster_outer(scored: DataFrame, key: str, n_levels: int, names: list[str], n_fits: int, k: int, outer_sums):
+    """Per-fit ``Σ_g s_g s_g'`` of the score sums ``s_g`` of each cluster ``g`` of ``key``."""
+    per_cluster = scored.groupBy(key).agg(*sq.exprs([f"sum({n}) AS {n}" for n in names]))
+    if n_levels > DRIVER_CLUSTER_LEVELS:
+        return outer_sums(per_cluster)[0]
+    rows = per_cluster.select(*names).collect()
+    sums = np.array([[0.0 if v is None else float(v) for v in r] for r in rows]).reshape(len(rows), n_fits * k)
+    return [sums[:, j * k:(j + 1) * k].T @ sums[:, j * k:(j + 1) * k] for j in range(n_fits)]
+
+
 @dataclass
 class IVFit:
     """Two-stage least squares with both effects removed."""
@@ -412,10 +421,11 @@ def fit_pooled(
     regressors = list(regressors)
     cols = [outcome, *regressors]
     data = df.select(*cols).dropna()
-    means_row = data.agg(*[F.avg(c).alias(c) for c in cols], F.count(F.lit(1)).alias("__n")).first()
+    mean_texts = [f"avg({sq.quote(c)}) AS __m{i}" for i, c in enumerate(cols)]
+    means_row = data.agg(*sq.exprs([*mean_texts, "count(1) AS __n"])).first()
     n = int(means_row["__n"])
-    mean = np.array([float(means_row[c]) for c in cols])
-    centred = data.select(*[(F.col(c) - F.lit(float(m))).alias(c) for c, m in zip(cols, mean)])
+    mean = np.array([float(means_row[f"__m{i}"]) for i in range(len(cols))])
+    centred = data.select(*sq.exprs([f"{sq.quote(c)} - {sq.double(m)} AS {sq.quote(c)}" for c, m in zip(cols, mean)]))
     mom, _ = cross_products(centred, cols)
     sxx = mom[1:, 1:]
     sxy = mom[1:, 0]

@@ -27,9 +27,10 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.functions import sql_text as sq
 from panelkit.session import materialize
 
 
@@ -99,19 +100,17 @@ def _exact(
     k = len(cols)
     mean_names = [f"__m{j}" for j in range(k)]
     count_names = [f"__n{s}" for s in range(n_t)]
-    e_aggs: list[Column] = [F.count(F.lit(1)).cast("double").alias("__ti")]
-    e_aggs += [F.avg(c).alias(m) for c, m in zip(cols, mean_names)]
-    e_aggs += [F.count(F.when(F.col(time) == F.lit(p), True)).cast("double").alias(n) for p, n in zip(periods, count_names)]
-    per_entity = base.groupBy(entity).agg(*e_aggs)
+    t_sql = sq.quote(time)
+    e_aggs = ["CAST(count(1) AS DOUBLE) AS __ti"]
+    e_aggs += [f"avg({sq.quote(c)}) AS {m}" for c, m in zip(cols, mean_names)]
+    e_aggs += [f"CAST(count_if({t_sql} = {sq.literal(p)}) AS DOUBLE) AS {n}" for p, n in zip(periods, count_names)]
+    per_entity = base.groupBy(entity).agg(*sq.exprs(e_aggs))
     joined = base.join(per_entity, entity).persist(StorageLevel.MEMORY_AND_DISK)
 
-    t_aggs: list[Column] = [
-        F.count(F.lit(1)).alias("__N"),
-        F.sum(F.lit(1.0) / F.col("__ti")).alias("__inv"),
-    ]
-    t_aggs += [F.sum(F.col(c) - F.col(m)).alias(f"__b{j}") for j, (c, m) in enumerate(zip(cols, mean_names))]
-    t_aggs += [F.sum(F.col(n) / F.col("__ti")).alias(f"__c{s}") for s, n in enumerate(count_names)]
-    rows = joined.groupBy(time).agg(*t_aggs).collect()
+    t_aggs = ["count(1) AS __N", "sum(1.0D / __ti) AS __inv"]
+    t_aggs += [f"sum({sq.quote(c)} - {m}) AS __b{j}" for j, (c, m) in enumerate(zip(cols, mean_names))]
+    t_aggs += [f"sum({n} / __ti) AS __c{s}" for s, n in enumerate(count_names)]
+    rows = joined.groupBy(time).agg(*sq.exprs(t_aggs)).collect()
 
     index = {p: s for s, p in enumerate(periods)}
     n_vec = np.zeros(n_t)
@@ -127,19 +126,19 @@ def _exact(
     a_mat = np.diag(n_vec) - c_mat
     gamma = np.linalg.pinv(a_mat, rcond=rcond) @ b
 
-    out_cols: list[Column] = []
+    out_texts: list[str] = []
     names: dict[str, str] = {}
     for j, c in enumerate(cols):
         g = gamma[:, j]
-        lookup = F.create_map(*[x for s, p in enumerate(periods) for x in (F.lit(p), F.lit(float(g[s])))])
-        entity_mean_gamma = sum(
-            (F.col(count_names[s]) * F.lit(float(g[s])) for s in range(n_t)), F.lit(0.0)
-        ) / F.col("__ti")
-        value = F.col(c) - F.col(mean_names[j]) - F.element_at(lookup, F.col(time)) + entity_mean_gamma
+        lookup = "map(" + ", ".join(f"{sq.literal(p)}, {sq.double(g[s])}" for s, p in enumerate(periods)) + ")"
+        entity_mean_gamma = f"{sq.linear(count_names, g)} / __ti"
         names[c] = f"{c}{suffix}"
-        out_cols.append(value.alias(names[c]))
+        out_texts.append(
+            f"{sq.quote(c)} - {mean_names[j]} - element_at({lookup}, {t_sql}) + {entity_mean_gamma}"
+            f" AS {sq.quote(names[c])}"
+        )
     keep_cols = [x for x in base.columns]
-    frame = joined.select(*keep_cols, *out_cols)
+    frame = joined.select(*keep_cols, *sq.exprs(out_texts))
     if checkpoint:
         frame = materialize(frame, "within")
     joined.unpersist()
@@ -157,17 +156,19 @@ def _alternating(
     base: DataFrame, entity: str, time: str, cols: list[str], suffix: str, tol: float, max_sweeps: int
 ) -> WithinResult:
     names = {c: f"{c}{suffix}" for c in cols}
-    cur = materialize(base.select("*", *[F.col(c).alias(names[c]) for c in cols]), "within-sweep")
+    cur = materialize(
+        base.select("*", *sq.exprs([f"{sq.quote(c)} AS {sq.quote(names[c])}" for c in cols])), "within-sweep"
+    )
     work = list(names.values())
     for _ in range(max_sweeps):
         for key in (entity, time):
-            means = cur.groupBy(key).agg(*[F.avg(w).alias(f"__a{j}") for j, w in enumerate(work)])
+            means = cur.groupBy(key).agg(*sq.exprs([f"avg({sq.quote(w)}) AS __a{j}" for j, w in enumerate(work)]))
             cur = cur.join(means, key).select(
                 *[c for c in cur.columns if c not in work],
-                *[(F.col(w) - F.col(f"__a{j}")).alias(w) for j, w in enumerate(work)],
+                *sq.exprs([f"{sq.quote(w)} - __a{j} AS {sq.quote(w)}" for j, w in enumerate(work)]),
             )
         cur = materialize(cur, "within-sweep")
-        worst = cur.groupBy(entity).agg(*[F.abs(F.avg(w)).alias(f"__d{j}") for j, w in enumerate(work)])
+        worst = cur.groupBy(entity).agg(*sq.exprs([f"abs(avg({sq.quote(w)})) AS __d{j}" for j, w in enumerate(work)]))
         worst = worst.agg(F.max(F.greatest(*[F.col(f"__d{j}") for j in range(len(work))], F.lit(0.0)))).first()[0]
         scale = cur.agg(F.max(F.greatest(*[F.abs(F.col(w)) for w in work], F.lit(1.0)))).first()[0]
         if worst is None or worst <= tol * scale:

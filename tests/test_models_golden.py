@@ -54,6 +54,17 @@ def test_hc3_double_cluster(panel):
     assert se(parts.double) == pytest.approx([0.178207, 0.167704], abs=1e-6)
 
 
+def test_cluster_sums_on_executors_match_driver(panel, monkeypatch):
+    from panelkit.models import linear
+
+    fit = fit_twfe(panel, "entity", "year", ["y"], ["x1", "x2"])[0]
+    on_driver = cluster_covariance([fit], hc3=True)[0]
+    monkeypatch.setattr(linear, "DRIVER_CLUSTER_LEVELS", 0)
+    on_executors = cluster_covariance([fit], hc3=True)[0]
+    for part in ("entity", "time", "white"):
+        assert np.allclose(getattr(on_driver, part), getattr(on_executors, part), rtol=1e-12, atol=1e-15)
+
+
 def test_iv(panel):
     fit = fit_twfe_iv(panel, "entity", "year", "y", ["x1", "x2"], ["x1"], ["z"])
     assert fit.beta == pytest.approx([1.993010, -0.596254], abs=1e-6)
