@@ -154,6 +154,39 @@ def twfe_iv(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def twfe_first_stage_from(frame: DataFrame) -> DataFrame:
+    """Within first stage of :func:`twfe_iv` on a model frame (see :func:`twfe_first_stage`)."""
+    fit = fit_twfe(frame, ENTITY, TIME, [ENDOGENOUS], [INSTRUMENT, *CONTROLS])[0]
+    table = fit.coefficient_table()
+    t_instrument = table[0]["t_stat"]
+    instrument_f = None if t_instrument is None else t_instrument * t_instrument
+    rows = [
+        (r["term"], _num(r["estimate"]), _num(r["std_error"]), _num(r["t_stat"]), _num(r["p_value"]), fit.df_resid,
+         _num(instrument_f))
+        for r in table
+    ]
+    return frame.sparkSession.createDataFrame(
+        rows,
+        _schema(
+            ("term", StringType()), ("estimate", DoubleType()), ("std_error", DoubleType()),
+            ("t_stat", DoubleType()), ("p_value", DoubleType()), ("df", LongType()), ("instrument_f", DoubleType()),
+        ),
+    )
+
+
+def twfe_first_stage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Within first stage of the IV model: the log extraction index on the instrument and the controls.
+
+    Territory and year effects are removed as in :func:`twfe_iv`, so this is the
+    regression whose instrument F that model reports (``instrument_f``, the
+    squared t of the instrument, equals its ``first_stage_f``).  Unlike
+    :func:`pooled_first_stage`, which ignores both effects, it shows how much
+    the instrument moves extraction within a territory over time.  Classical
+    errors with ``df = N - n - T + 1 - 13``.
+    """
+    return twfe_first_stage_from(_frame(spark, base_dir))
+
+
 def pooled_first_stage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pooled OLS of the log extraction index on an intercept, the instrument and the controls."""
     fit = fit_pooled(_frame(spark, base_dir), ENDOGENOUS, [INSTRUMENT, *CONTROLS])

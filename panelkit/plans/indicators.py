@@ -183,7 +183,9 @@ FROM k JOIN v f ON f.id = k.first_id JOIN v l ON l.id = k.last_id
 
 
 def territory_series_coverage_from(df: DataFrame) -> DataFrame:
-    rows = df.distinct().select(*SERIES_KEY, "year", parse_decimal("value").isNull().alias("__null"))
+    # Rows equal in id are copies, so distinct (key, year, id) rows are the distinct
+    # rows; the dedup shuffle then carries no code or value text.
+    rows = df.select(*SERIES_KEY, "year", "id", parse_decimal("value").isNull().alias("__null")).distinct()
     per_year = rows.groupBy(*SERIES_KEY, "year").agg(
         F.count(F.lit(1)).alias("__rows"), F.count(F.when(F.col("__null"), True)).alias("__nulls")
     )

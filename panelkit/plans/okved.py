@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,13 +25,14 @@ def _crosswalk(crosswalk: DataFrame) -> DataFrame:
     )
 
 
-def harmonize_from(obs: DataFrame, crosswalk: DataFrame) -> tuple[DataFrame, DataFrame]:
+def harmonize_from(obs: DataFrame, crosswalk: DataFrame, deduplicated: bool = False) -> tuple[DataFrame, DataFrame]:
     """(harmonised sums per location, year and sector; unmatched labels with row counts).
 
-    Exact repeats count once.  Labels match on exact text of (version, name).
-    Sums skip NULL values and are NULL when every matched value is NULL.
+    Exact repeats count once (pass ``deduplicated=True`` when ``obs`` already
+    holds distinct rows).  Labels match on exact text of (version, name).  Sums
+    skip NULL values and are NULL when every matched value is NULL.
     """
-    rows = obs.distinct()
+    rows = obs if deduplicated else obs.distinct()
     cw = _crosswalk(crosswalk)
     matched = rows.join(cw, ["okved_version", "okved_name"], "inner")
     harmonised = matched.groupBy("location", "year", "generic_name").agg(
@@ -51,11 +53,14 @@ def harmonize_okved_indicators(spark: SparkSession, base_dir: str, out_dir: str
     returns the harmonised table as written.
     """
     out_dir = out_dir or scratch_path(spark, "okved_harmonised")
-    harmonised, unmatched = harmonize_from(
-        read_table(spark, base_dir, "okved_indicator_obs"), read_table(spark, base_dir, "okved_crosswalk")
-    )
-    harmonised.write.mode("overwrite").parquet(f"{out_dir}/harmonised")
-    unmatched.write.mode("overwrite").parquet(f"{out_dir}/unmatched_labels")
+    # Both outputs start from the distinct rows: compute them once for the two writes.
+    rows = read_table(spark, base_dir, "okved_indicator_obs").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        harmonised, unmatched = harmonize_from(rows, read_table(spark, base_dir, "okved_crosswalk"), deduplicated=True)
+        harmonised.write.mode("overwrite").parquet(f"{out_dir}/harmonised")
+        unmatched.write.mode("overwrite").parquet(f"{out_dir}/unmatched_labels")
+    finally:
+        rows.unpersist()
     return spark.read.parquet(f"{out_dir}/harmonised").select("location", "year", "generic_name", "value", "n_sources")
 
 

@@ -99,3 +99,25 @@ def test_swapping_roles_keeps_coefficients(spark):
     swapped = spark.createDataFrame([(r[1], r[0], *r[2:]) for r in PANEL], "entity int, year string, y double, x1 double, x2 double, z double")
     fit = fit_twfe(swapped, "entity", "year", ["y"], ["x1", "x2"])[0]
     assert fit.beta == pytest.approx([1.863391, -0.572570], abs=1e-6)
+
+
+def test_period_names_with_quotes_and_backslashes(spark):
+    # Made-up period labels with characters that need escaping in SQL text.
+    labels = {"A": "Край 'Север'", "B": "back\\slash", "C": "two  spaces", "D": "ё`tick", "E": "plain"}
+    swapped = spark.createDataFrame(
+        [(r[1], labels[r[0]], *r[2:]) for r in PANEL], "entity int, year string, y double, x1 double, x2 double, z double"
+    )
+    fit = fit_twfe(swapped, "entity", "year", ["y"], ["x1", "x2"])[0]
+    assert fit.beta == pytest.approx([1.863391, -0.572570], abs=1e-6)
+
+
+def test_sql_text_literals_round_trip(spark):
+    import datetime as dt
+
+    from panelkit.functions import sql_text as sq
+
+    values = [0.1, -1.5e-300, 1e22, 2**-1074, 2001, "it's", "a\\b", dt.date(2003, 1, 1), True]
+    row = spark.range(1).selectExpr(*[f"{sq.literal(v)} AS c{i}" for i, v in enumerate(values)]).first()
+    assert list(row) == values
+    nan_inf = spark.range(1).selectExpr(f"{sq.double(float('nan'))} AS a", f"{sq.double(float('-inf'))} AS b").first()
+    assert nan_inf.a != nan_inf.a and nan_inf.b == float("-inf")

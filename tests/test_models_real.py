@@ -74,3 +74,19 @@ def test_iv_against_numpy(spark, frame):
     pz = z @ np.linalg.solve(z.T @ z, z.T)
     beta = np.linalg.solve(x.T @ pz @ x, x.T @ pz @ y)
     assert np.allclose(fit.beta, beta, rtol=1e-6, atol=1e-6)
+
+
+def test_within_first_stage_matches_numpy_and_iv(spark, frame):
+    from panelkit.plans.estimation import twfe_first_stage_from
+
+    df = spark.createDataFrame(frame)
+    got = {r.term: r for r in twfe_first_stage_from(df).collect()}
+    terms = [INSTRUMENT, *REGRESSORS[1:]]
+    assert list(got) == terms
+    d = _dummies(frame)
+    full = np.hstack([frame[terms].values, d])
+    y = frame["log_resource_index"].values
+    coef, *_ = np.linalg.lstsq(full, y, rcond=None)
+    assert [got[t].estimate for t in terms] == pytest.approx(list(coef[: len(terms)]), rel=1e-6, abs=1e-9)
+    iv = fit_twfe_iv(df, ENTITY, TIME, "share_elected", REGRESSORS, ["log_resource_index"], [INSTRUMENT])
+    assert got[INSTRUMENT].instrument_f == pytest.approx(iv.first_stage_f, rel=1e-8)
