@@ -73,3 +73,28 @@ def test_share_stream_late_rows(spark, data_root, tmp_path):
             shutil.copy(f, feed / f"{i}.parquet")
     out = stream_shares(spark, str(feed), str(tmp_path / "work"))
     assert _rows(out) == _rows(model_shares_by_region_from(src))
+
+
+def test_indicator_stream_resumes_with_older_revisions_arriving_later(spark, data_root, tmp_path):
+    src = read_table(spark, os.path.join(data_root, "odd"), "indicator_obs").filter(F.col("id").isNotNull())
+    ids = sorted(r[0] for r in src.select("id").distinct().collect())
+    cut = ids[len(ids) // 2]
+    newer, older = src.filter(F.col("id") > cut), src.filter(F.col("id") <= cut)
+    for name, part in (("newer", newer), ("older", older)):
+        part.coalesce(1).write.parquet(str(tmp_path / name))
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    table, ck = str(tmp_path / "table"), str(tmp_path / "ck")
+
+    def land(name, target):
+        for f in (tmp_path / name).glob("*.parquet"):
+            shutil.copy(f, feed / target)
+
+    land("newer", "0.parquet")
+    first = stream_into_revision_table(spark, str(feed), table, ck)
+    assert _rows(first) == _rows(reduce_latest(newer))
+    # The stream stopped; older revisions land afterwards and the restart reads only them.
+    land("older", "1.parquet")
+    resumed = stream_into_revision_table(spark, str(feed), table, ck)
+    assert _rows(resumed) == _rows(reduce_latest(src))
+    assert len(RevisionTable(spark, table).committed()) == 2
