@@ -7,13 +7,16 @@ Spark passes and one small solve:
 
 1. ``E``: per entity the row count ``T_i``, the means of every column and the
    number of rows it has in each period (a grouped aggregate, combined map-side).
-2. ``J = rows ⋈ E`` on the entity.  One aggregate of ``J`` grouped by period
-   gives, per period ``t``: its row count ``N_t``, ``b_t = Σ (x - mean_i)`` and
-   the row ``C_t,s = Σ n_is / T_i`` of the period coupling matrix.
+2. ``rows ⋈ E`` on the entity, aggregated by period straight away: per period
+   ``t`` its row count ``N_t``, ``b_t = Σ (x - mean_i)`` and the row
+   ``C_t,s = Σ n_is / T_i`` of the period coupling matrix.  Only this pass
+   carries an entity's T period counts on its rows.
 3. On the driver, ``γ = pinv(diag(N) - C) b`` (a T x T system per column;
    singular by construction, so the pseudo-inverse picks one solution and the
    projection is the same for all of them).
-4. ``x̃ = x - mean_i - γ_t + Σ_s n_is γ_s / T_i``, with ``γ`` passed as literals.
+4. Per entity ``g_i = Σ_s n_is γ_s / T_i`` from ``E``; the rows join each
+   entity's means and ``g_i`` (2k numbers) and
+   ``x̃ = x - mean_i - γ_t + g_i``, with ``γ`` passed as literals.
 
 The period role goes to whichever dimension has at most ``max_periods`` levels;
 when neither does, alternating demeaning runs to a tolerance, checkpointing
@@ -104,13 +107,14 @@ def _exact(
     e_aggs = ["CAST(count(1) AS DOUBLE) AS __ti"]
     e_aggs += [f"avg({sq.quote(c)}) AS {m}" for c, m in zip(cols, mean_names)]
     e_aggs += [f"CAST(count_if({t_sql} = {sq.literal(p)}) AS DOUBLE) AS {n}" for p, n in zip(periods, count_names)]
-    per_entity = base.groupBy(entity).agg(*sq.exprs(e_aggs))
-    joined = base.join(per_entity, entity).persist(StorageLevel.MEMORY_AND_DISK)
+    # One row per entity, read twice (period system, then output): kept, not recomputed.
+    per_entity = base.groupBy(entity).agg(*sq.exprs(e_aggs)).persist(StorageLevel.MEMORY_AND_DISK)
 
+    # Only this aggregate needs each entity's period counts on its rows; it reduces to T rows.
     t_aggs = ["count(1) AS __N", "sum(1.0D / __ti) AS __inv"]
     t_aggs += [f"sum({sq.quote(c)} - {m}) AS __b{j}" for j, (c, m) in enumerate(zip(cols, mean_names))]
     t_aggs += [f"sum({n} / __ti) AS __c{s}" for s, n in enumerate(count_names)]
-    rows = joined.groupBy(time).agg(*sq.exprs(t_aggs)).collect()
+    rows = base.join(per_entity, entity).groupBy(time).agg(*sq.exprs(t_aggs)).collect()
 
     index = {p: s for s, p in enumerate(periods)}
     n_vec = np.zeros(n_t)
@@ -126,22 +130,26 @@ def _exact(
     a_mat = np.diag(n_vec) - c_mat
     gamma = np.linalg.pinv(a_mat, rcond=rcond) @ b
 
+    # Per entity: its means and the entity mean of the period effects, Σ_s n_is γ_s / T_i.
+    # The output join then carries 2k numbers per row instead of k + T.
+    entity_effects = per_entity.select(
+        entity,
+        *mean_names,
+        *sq.exprs([f"{sq.linear(count_names, gamma[:, j])} / __ti AS __g{j}" for j in range(k)]),
+    )
     out_texts: list[str] = []
     names: dict[str, str] = {}
     for j, c in enumerate(cols):
         g = gamma[:, j]
         lookup = "map(" + ", ".join(f"{sq.literal(p)}, {sq.double(g[s])}" for s, p in enumerate(periods)) + ")"
-        entity_mean_gamma = f"{sq.linear(count_names, g)} / __ti"
         names[c] = f"{c}{suffix}"
         out_texts.append(
-            f"{sq.quote(c)} - {mean_names[j]} - element_at({lookup}, {t_sql}) + {entity_mean_gamma}"
-            f" AS {sq.quote(names[c])}"
+            f"{sq.quote(c)} - {mean_names[j]} - element_at({lookup}, {t_sql}) + __g{j} AS {sq.quote(names[c])}"
         )
-    keep_cols = [x for x in base.columns]
-    frame = joined.select(*keep_cols, *sq.exprs(out_texts))
+    frame = base.join(entity_effects, entity).select(*base.columns, *sq.exprs(out_texts))
     if checkpoint:
         frame = materialize(frame, "within")
-    joined.unpersist()
+        per_entity.unpersist()
     return WithinResult(
         frame=frame,
         columns=names,
