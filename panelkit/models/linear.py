@@ -230,7 +230,9 @@ def cluster_covariance(fits: Sequence[FixedEffectsFit], hc3: bool = False) -> li
         e = f"(__e{j} / (1.0D - __h))" if hc3 else f"__e{j}"
         for i, x in enumerate(xc):
             score_texts.append(f"{sq.quote(x)} * {e} AS __u{j}_{i}")
-    scored = core.select(base.entity, base.time, "__h", *sq.exprs(score_texts)).persist(StorageLevel.MEMORY_AND_DISK)
+    # Scores are a few products per row: recomputed by each of the three aggregates
+    # below rather than kept as a second row-level copy.
+    scored = core.select(base.entity, base.time, "__h", *sq.exprs(score_texts))
     names = [f"__u{j}_{i}" for j in range(len(fits)) for i in range(k)]
 
     def outer_sums(df: DataFrame, extra: Sequence[str] = ()) -> tuple[list[np.ndarray], object]:
@@ -254,7 +256,6 @@ def cluster_covariance(fits: Sequence[FixedEffectsFit], hc3: bool = False) -> li
     undefined = bool(hc3 and max_h is not None and max_h >= 1.0 - 1e-10)
     by_entity = _cluster_outer(scored, base.entity, base.n_entities, names, len(fits), k, outer_sums)
     by_time = _cluster_outer(scored, base.time, base.n_periods, names, len(fits), k, outer_sums)
-    scored.unpersist()
     core.unpersist()
     out = []
     for j, f in enumerate(fits):
