@@ -210,8 +210,9 @@ def cluster_covariance(fits: Sequence[FixedEffectsFit], hc3: bool = False) -> li
     Scores ``u = Σ x̃ e`` are summed per cluster on the executors (one grouped
     aggregate per clustering).  The outer products of the cluster sums are
     summed on the executors too, unless the clustering has at most
-    ``DRIVER_CLUSTER_LEVELS`` levels; then only those sums reach the driver.  No small-sample factor is applied.  With ``hc3=True`` each residual
-    is divided by ``1 - h`` with ``h`` the leverage in the within design; a row
+    ``DRIVER_CLUSTER_LEVELS`` levels; then only those sums reach the driver.
+    No small-sample factor is applied.  With ``hc3=True`` each residual is
+    divided by ``1 - h`` with ``h`` the leverage in the within design; a row
     with ``h = 1`` makes the result undefined.
     """
     fits = list(fits)

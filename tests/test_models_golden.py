@@ -105,7 +105,8 @@ def test_period_names_with_quotes_and_backslashes(spark):
     # Made-up period labels with characters that need escaping in SQL text.
     labels = {"A": "Край 'Север'", "B": "back\\slash", "C": "two  spaces", "D": "ё`tick", "E": "plain"}
     swapped = spark.createDataFrame(
-        [(r[1], labels[r[0]], *r[2:]) for r in PANEL], "entity int, year string, y double, x1 double, x2 double, z double"
+        [(r[1], labels[r[0]], *r[2:]) for r in PANEL],
+        "entity int, year string, y double, x1 double, x2 double, z double",
     )
     fit = fit_twfe(swapped, "entity", "year", ["y"], ["x1", "x2"])[0]
     assert fit.beta == pytest.approx([1.863391, -0.572570], abs=1e-6)
