@@ -10,15 +10,22 @@ from __future__ import annotations
 
 import io
 import re
+import sys
 import zipfile
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# The unzip helpers below run in Python workers and need only the standard
+# library and pandas; shipping them by value lets the reader run on executors
+# where this package is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _NS = {
     "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
     "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
