@@ -98,3 +98,29 @@ def test_indicator_stream_resumes_with_older_revisions_arriving_later(spark, dat
     resumed = stream_into_revision_table(spark, str(feed), table, ck)
     assert _rows(resumed) == _rows(reduce_latest(src))
     assert len(RevisionTable(spark, table).committed()) == 2
+
+
+def test_share_stream_restart_updates_earlier_years(spark, data_root, tmp_path):
+    src = read_table(spark, os.path.join(data_root, "odd"), "municipal_models")
+    late = src.filter(F.col("year") < 2010)
+    early = src.filter((F.col("year") >= 2010) | F.col("year").isNull())
+    for name, part in (("a", early), ("b", late), ("c", late.limit(50))):
+        part.coalesce(1).write.parquet(str(tmp_path / name))
+    feed = tmp_path / "feed"
+    feed.mkdir()
+
+    def land(name, target):
+        for f in (tmp_path / name).glob("*.parquet"):
+            shutil.copy(f, feed / target)
+
+    work = str(tmp_path / "work")
+    land("a", "0.parquet")
+    first = stream_shares(spark, str(feed), work)
+    assert _rows(first) == _rows(model_shares_by_region_from(early))
+    # After the stop, late rows for earlier years land; the restart adds them to the kept counts,
+    # including rows repeated in a second late file, which count again as repeats do.
+    land("b", "1.parquet")
+    land("c", "2.parquet")
+    resumed = stream_shares(spark, str(feed), work)
+    everything = early.unionByName(late).unionByName(spark.read.parquet(str(tmp_path / "c")))
+    assert _rows(resumed) == _rows(model_shares_by_region_from(everything))
