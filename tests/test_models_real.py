@@ -90,3 +90,18 @@ def test_within_first_stage_matches_numpy_and_iv(spark, frame):
     assert [got[t].estimate for t in terms] == pytest.approx(list(coef[: len(terms)]), rel=1e-6, abs=1e-9)
     iv = fit_twfe_iv(df, ENTITY, TIME, "share_elected", REGRESSORS, ["log_resource_index"], [INSTRUMENT])
     assert got[INSTRUMENT].instrument_f == pytest.approx(iv.first_stage_f, rel=1e-8)
+
+
+def test_alternating_within_agrees_with_exact_on_real_sample(spark, frame):
+    df = spark.createDataFrame(frame)
+    cols = ["share_elected", "log_gdp"]
+    exact = within_transform(df, ENTITY, TIME, cols)
+    alt = within_transform(df, ENTITY, TIME, cols, max_periods=5)
+    assert exact.method == "exact" and alt.method == "alternating"
+    assert (alt.n_obs, alt.n_entities, alt.n_periods) == (exact.n_obs, exact.n_entities, exact.n_periods)
+    a = exact.frame.toPandas().set_index([ENTITY, TIME]).sort_index()
+    b = alt.frame.toPandas().set_index([ENTITY, TIME]).sort_index()
+    assert a.index.equals(b.index)
+    for c in cols:
+        scale = float(np.abs(frame[c]).max())
+        assert np.abs(a[f"{c}_within"] - b[f"{c}_within"]).max() < 1e-9 * scale
