@@ -168,6 +168,9 @@ def _alternating(
         base.select("*", *sq.exprs([f"{sq.quote(c)} AS {sq.quote(names[c])}" for c in cols])), "within-sweep"
     )
     work = list(names.values())
+    # Tolerance is relative to the input's largest magnitude, taken once: demeaning
+    # never moves values far beyond it, so the sweeps need no pass of their own for it.
+    scale = cur.agg(F.max(F.greatest(*[F.abs(F.col(w)) for w in work], F.lit(1.0)))).first()[0]
     for _ in range(max_sweeps):
         for key in (entity, time):
             means = cur.groupBy(key).agg(*sq.exprs([f"avg({sq.quote(w)}) AS __a{j}" for j, w in enumerate(work)]))
@@ -178,7 +181,6 @@ def _alternating(
         cur = materialize(cur, "within-sweep")
         worst = cur.groupBy(entity).agg(*sq.exprs([f"abs(avg({sq.quote(w)})) AS __d{j}" for j, w in enumerate(work)]))
         worst = worst.agg(F.max(F.greatest(*[F.col(f"__d{j}") for j in range(len(work))], F.lit(0.0)))).first()[0]
-        scale = cur.agg(F.max(F.greatest(*[F.abs(F.col(w)) for w in work], F.lit(1.0)))).first()[0]
         if worst is None or worst <= tol * scale:
             dims = cur.agg(
                 F.count(F.lit(1)), F.countDistinct(entity), F.countDistinct(time)
