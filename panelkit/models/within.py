@@ -171,19 +171,29 @@ def _alternating(
     # Tolerance is relative to the input's largest magnitude, taken once: demeaning
     # never moves values far beyond it, so the sweeps need no pass of their own for it.
     scale = cur.agg(F.max(F.greatest(*[F.abs(F.col(w)) for w in work], F.lit(1.0)))).first()[0]
+    mean_texts = [f"avg({sq.quote(w)}) AS __a{j}" for j, w in enumerate(work)]
+
+    def subtract(df: DataFrame, means: DataFrame, key: str) -> DataFrame:
+        return df.join(means, key).select(
+            *[c for c in df.columns if c not in work],
+            *sq.exprs([f"{sq.quote(w)} - __a{j} AS {sq.quote(w)}" for j, w in enumerate(work)]),
+        )
+
     for _ in range(max_sweeps):
-        for key in (entity, time):
-            means = cur.groupBy(key).agg(*sq.exprs([f"avg({sq.quote(w)}) AS __a{j}" for j, w in enumerate(work)]))
-            cur = cur.join(means, key).select(
-                *[c for c in cur.columns if c not in work],
-                *sq.exprs([f"{sq.quote(w)} - __a{j} AS {sq.quote(w)}" for j, w in enumerate(work)]),
-            )
-        cur = materialize(cur, "within-sweep")
-        worst = cur.groupBy(entity).agg(*sq.exprs([f"abs(avg({sq.quote(w)})) AS __d{j}" for j, w in enumerate(work)]))
-        worst = worst.agg(F.max(F.greatest(*[F.col(f"__d{j}") for j in range(len(work))], F.lit(0.0)))).first()[0]
+        # The entity means open the sweep and also tell whether the last sweep converged
+        # (after a period step, entity means are what is left to remove).
+        means = cur.groupBy(entity).agg(*sq.exprs(mean_texts)).persist(StorageLevel.MEMORY_AND_DISK)
+        worst = means.agg(
+            F.max(F.greatest(*[F.abs(F.col(f"__a{j}")) for j in range(len(work))], F.lit(0.0)))
+        ).first()[0]
         if worst is None or worst <= tol * scale:
+            means.unpersist()
             dims = cur.agg(
                 F.count(F.lit(1)), F.countDistinct(entity), F.countDistinct(time)
             ).first()
             return WithinResult(cur, names, int(dims[0]), int(dims[1]), int(dims[2]), "alternating")
+        step = subtract(cur, means, entity)
+        step = subtract(step, step.groupBy(time).agg(*sq.exprs(mean_texts)), time)
+        cur = materialize(step, "within-sweep")
+        means.unpersist()
     raise RuntimeError(f"alternating demeaning did not converge in {max_sweeps} sweeps")
