@@ -97,3 +97,33 @@ def test_histogram_bins_and_single_bin(spark):
     one = histogram(spark.createDataFrame([(1, 5.0), (2, 5.0)], "g int, x double"), "g", "x").collect()
     assert [(r.bin, r.center, r["count"], r.density) for r in sorted(one)] == [(0, 5.0, 1, None), (0, 5.0, 1, None)]
     assert not any(math.isnan(r.center) for r in one)
+
+
+def _parse_rule(raw):
+    """The decimal-comma rule in plain Python: trim spaces, drop '.', sign, digits, optional ',digits'."""
+    import re
+
+    if raw is None:
+        return None
+    digits = raw.strip(" ").replace(".", "")
+    if not re.fullmatch(r"[+-]?[0-9]+(,[0-9]+)?", digits):
+        return None
+    return float(digits.replace(",", "."))
+
+
+def test_decimal_parse_matches_rule_on_random_text(spark):
+    import random
+
+    rng = random.Random(7)
+    alphabet = "0123456789" * 3 + ".,,+- " + "e…"
+    raws = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(500)]
+    raws += ["NA", "-", "…", None, " 1.234.567,89 ", "0,0", "-0", "00012,500"]
+    df = spark.createDataFrame([(i, r) for i, r in enumerate(raws)], "i int, raw string")
+    parsed = df.select("i", parse_decimal("raw").alias("v"), decimal_status("raw").alias("s"))
+    got = {r.i: (r.v, r.s) for r in parsed.collect()}
+    for i, raw in enumerate(raws):
+        want = _parse_rule(raw)
+        value, status = got[i]
+        assert value == want, raw
+        blank = raw is None or raw.strip(" ") in ("NA", "")
+        assert status == ("null" if blank else "ok" if want is not None else "bad"), raw
