@@ -49,7 +49,11 @@ def literal(v) -> str:
     if isinstance(v, dt.date):
         return f"DATE'{v.isoformat()}'"
     if isinstance(v, str):
-        return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        if "'" in v or "\\" in v:
+            # Quotes and backslashes are escaped differently depending on the session's
+            # parser settings; spelled as UTF-8 bytes, the value reads the same either way.
+            return f"decode(unhex('{v.encode('utf-8').hex()}'), 'UTF-8')"
+        return f"'{v}'"
     raise TypeError(f"no SQL literal for {type(v).__name__}")
 
 

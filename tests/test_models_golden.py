@@ -117,8 +117,13 @@ def test_sql_text_literals_round_trip(spark):
 
     from panelkit.functions import sql_text as sq
 
-    values = [0.1, -1.5e-300, 1e22, 2**-1074, 2001, "it's", "a\\b", dt.date(2003, 1, 1), True]
-    row = spark.range(1).selectExpr(*[f"{sq.literal(v)} AS c{i}" for i, v in enumerate(values)]).first()
-    assert list(row) == values
+    values = [0.1, -1.5e-300, 1e22, 2**-1074, 2001, "it's", "a\\b", "Край", dt.date(2003, 1, 1), True]
+    for escaped in ("false", "true"):
+        spark.conf.set("spark.sql.parser.escapedStringLiterals", escaped)
+        try:
+            row = spark.range(1).selectExpr(*[f"{sq.literal(v)} AS c{i}" for i, v in enumerate(values)]).first()
+        finally:
+            spark.conf.unset("spark.sql.parser.escapedStringLiterals")
+        assert list(row) == values
     nan_inf = spark.range(1).selectExpr(f"{sq.double(float('nan'))} AS a", f"{sq.double(float('-inf'))} AS b").first()
     assert nan_inf.a != nan_inf.a and nan_inf.b == float("-inf")
