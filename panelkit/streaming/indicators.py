@@ -21,15 +21,34 @@ def id_ranges(df: DataFrame, n_batches: int) -> list[tuple[int, int]]:
     return [(a, min(a + step - 1, hi)) for a in range(lo, hi + 1, step)]
 
 
+def balanced_id_ranges(df: DataFrame, n_batches: int, rel_error: float = 0.001) -> list[tuple[int, int]]:
+    """Contiguous id ranges covering the id span, each holding about the same number of rows.
+
+    Cut points are approximate quantiles of ``id`` (a mergeable sketch; only
+    ``n_batches - 1`` numbers reach the driver), so a dense stretch of ids is
+    split over several batches instead of landing in one.  Copies of one id
+    stay in one range; a batch pre-aggregates them before its shuffle.
+    """
+    lo, hi = df.agg(F.min("id"), F.max("id")).first()
+    if lo is None:
+        return []
+    cuts = df.approxQuantile("id", [i / n_batches for i in range(1, n_batches)], rel_error)
+    ends = sorted({int(c) for c in cuts if lo <= c < hi}) + [hi]
+    starts = [lo] + [e + 1 for e in ends[:-1]]
+    return list(zip(starts, ends))
+
+
 def upsert_batches(spark: SparkSession, source: DataFrame, table_dir: str, n_batches: int = 8, seed: int = 7) -> DataFrame:
     """Merge ``source`` into the table batch by batch, in shuffled order, skipping committed batches.
 
-    Batches are id ranges, so a rerun after a stop recomputes the same batches
-    and resumes after the last committed one.  Rows with a NULL id belong to no
-    range and are merged as a batch of their own.
+    Batches are id ranges balanced by row count.  The first run writes the
+    range plan next to the table; a rerun after a stop reads the same plan, so
+    boundaries never move between runs, and resumes with the uncommitted
+    batches.  Rows with a NULL id belong to no range and are merged as a batch
+    of their own.
     """
     table = RevisionTable(spark, table_dir)
-    ranges = id_ranges(source, n_batches)
+    ranges = table.batch_plan(lambda: balanced_id_ranges(source, n_batches))
     order = list(range(len(ranges)))
     random.Random(seed).shuffle(order)
     for b in order:

@@ -51,6 +51,21 @@ class RevisionTable:
     def is_committed(self, batch_id: int) -> bool:
         return path_exists(self.spark, f"{self._folder(batch_id)}/_SUCCESS")
 
+    def batch_plan(self, make_plan) -> list[tuple[int, int]]:
+        """The table's batch id ranges: read when written before, else made by ``make_plan()`` and written.
+
+        The plan is a few numbers per batch, written once as a small table; a
+        plan folder without its commit marker is made and written again.
+        """
+        plan_dir = f"{self.path}/_batch_plan"
+        if not path_exists(self.spark, f"{plan_dir}/_SUCCESS"):
+            ranges = make_plan()
+            rows = [(b, lo, hi) for b, (lo, hi) in enumerate(ranges)]
+            plan = self.spark.createDataFrame(rows, "batch int, lo bigint, hi bigint")
+            plan.coalesce(1).write.mode("overwrite").json(plan_dir)
+        plan = self.spark.read.schema("batch int, lo bigint, hi bigint").json(plan_dir).collect()
+        return [(r.lo, r.hi) for r in sorted(plan, key=lambda r: r.batch)]
+
     def merge(self, raw_rows: DataFrame, batch_id: int) -> None:
         """Merge raw indicator rows as batch ``batch_id`` (replaying it changes nothing)."""
         reduce_latest(raw_rows).write.mode("overwrite").parquet(self._folder(batch_id))

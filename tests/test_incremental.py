@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelkit.plans.municipal import model_shares_by_region_from
 from panelkit.sources.tables import read_table
-from panelkit.streaming.indicators import id_ranges, stream_into_revision_table, upsert_batches
+from panelkit.streaming.indicators import balanced_id_ranges, id_ranges, stream_into_revision_table, upsert_batches
 from panelkit.streaming.municipal import stream_shares
 from panelkit.streaming.revisions import RevisionTable, reduce_latest
 
@@ -16,6 +16,36 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
+def _plan_must_exist():
+    raise AssertionError("the batch plan should have been read, not made")
+
+
+def test_balanced_ranges_split_dense_ids(spark):
+    # Ids crowd at the start of their span: an even split of the span would put almost
+    # every row in the first batch.
+    ids = list(range(1, 1001)) + [10_000, 20_000, 40_000]
+    df = spark.createDataFrame([(i,) for i in ids], "id bigint")
+    even = id_ranges(df, 4)
+    assert sum(1 for i in ids if even[0][0] <= i <= even[0][1]) >= 1000
+    ranges = balanced_id_ranges(df, 4)
+    assert ranges[0][0] == 1 and ranges[-1][1] == 40_000
+    assert all(a[1] + 1 == b[0] for a, b in zip(ranges, ranges[1:]))
+    sizes = [sum(1 for i in ids if lo <= i <= hi) for lo, hi in ranges]
+    assert sum(sizes) == len(ids) and max(sizes) <= 300
+
+
+def test_resume_keeps_the_written_batch_plan(spark, data_root, tmp_path):
+    src = read_table(spark, os.path.join(data_root, "odd"), "indicator_obs")
+    expected = _rows(reduce_latest(src))
+    first = upsert_batches(spark, src, str(tmp_path / "t"), n_batches=4)
+    table = RevisionTable(spark, str(tmp_path / "t"))
+    plan = table.batch_plan(_plan_must_exist)
+    # A rerun asking for another batch count still uses the boundaries it started with.
+    again = upsert_batches(spark, src, str(tmp_path / "t"), n_batches=7)
+    assert table.batch_plan(_plan_must_exist) == plan
+    assert _rows(first) == expected and _rows(again) == expected
+
+
 def test_upsert_any_order_replay_and_resume(spark, data_root, tmp_path):
     src = read_table(spark, os.path.join(data_root, "odd"), "indicator_obs")
     expected = _rows(reduce_latest(src))
@@ -23,7 +53,9 @@ def test_upsert_any_order_replay_and_resume(spark, data_root, tmp_path):
     b = upsert_batches(spark, src, str(tmp_path / "b"), n_batches=5, seed=2)
     assert _rows(a) == expected and _rows(b) == expected
     table = RevisionTable(spark, str(tmp_path / "a"))
-    lo, hi = id_ranges(src, 5)[2]
+    plan = table.batch_plan(_plan_must_exist)
+    assert len(plan) <= 5 and plan[0][0] == min(r[0] for r in src.select("id").dropna().collect())
+    lo, hi = plan[2]
     table.merge(src.filter(F.col("id").between(lo, hi)), 2)
     assert _rows(table.read()) == expected
     # A batch cut short (no commit marker) is ignored and rewritten on resume.
