@@ -127,3 +127,9 @@ def test_sql_text_literals_round_trip(spark):
         assert list(row) == values
     nan_inf = spark.range(1).selectExpr(f"{sq.double(float('nan'))} AS a", f"{sq.double(float('-inf'))} AS b").first()
     assert nan_inf.a != nan_inf.a and nan_inf.b == float("-inf")
+
+
+def test_within_frame_keeps_only_input_and_transformed_columns(panel):
+    w = within_transform(panel, "entity", "year", ["y", "x1"], keep=["z"])
+    assert w.frame.columns == ["entity", "year", "z", "y", "x1", "y_within", "x1_within"]
+    assert w.columns == {"y": "y_within", "x1": "x1_within"}
