@@ -156,3 +156,14 @@ def test_share_stream_restart_updates_earlier_years(spark, data_root, tmp_path):
     resumed = stream_shares(spark, str(feed), work)
     everything = early.unionByName(late).unionByName(spark.read.parquet(str(tmp_path / "c")))
     assert _rows(resumed) == _rows(model_shares_by_region_from(everything))
+
+
+def test_upsert_of_an_empty_source(spark, data_root, tmp_path):
+    src = read_table(spark, os.path.join(data_root, "odd"), "indicator_obs").limit(0)
+    assert balanced_id_ranges(src, 4) == []
+    out = upsert_batches(spark, src, str(tmp_path / "empty"), n_batches=4)
+    assert out.count() == 0
+    assert out.columns == ["territory", "indicator", "kind_of_activity", "units", "year", "id", "okato", "value"]
+    assert RevisionTable(spark, str(tmp_path / "empty")).batch_plan(_plan_must_exist) == []
+    again = upsert_batches(spark, src, str(tmp_path / "empty"), n_batches=4)
+    assert again.count() == 0
