@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from panelkit.sources.tables import read_table
 
 #: Words, and chunks between spaces, whose encoding a worker remembers; beyond this it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 #: Stands for the mark of a word's last symbol while encoding.
 END = "\ue000"
 

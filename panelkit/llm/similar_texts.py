@@ -115,7 +115,8 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80, key: str =
     text's set holds its distinct ``width``-word shingles; a text of fewer words
     is one shingle; a null text or one without words has none and is linked with nothing.
     ``component_id`` is the smallest key that links lead to.  Rows with a null
-    key have a null component and link nothing; repeated rows stay.
+    key have a null component and link nothing; repeated rows stay, and rows that share a
+    key count as linked.
     """
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     common = (
@@ -126,34 +127,40 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80, key: str =
     rows = materialize(docs.select("id", describe_sets(F.col("text"), width, percent, order).alias("set")).select("id", "set.*"), "text-sets")
     same = ["n", "id1", "id2"]
     classes = rows.where("id is not null and n > 0").groupBy(*same).agg(
-        F.min("id").alias("class"), F.first("prefix").alias("prefix"), F.first("common").alias("common"), F.first("parity").alias("parity"))
+        F.min("id").alias("class"), F.first("common").alias("common"), F.first("parity").alias("parity"))
     classes = materialize(classes, "text-classes")
 
-    starts = classes.select("class", "n", "common", F.posexplode("prefix").alias("place", "shingle"))
-    hubs = starts.groupBy("shingle").agg(F.count("*").alias("texts"), F.max_by("class", "common").alias("hub")).where("texts > 1")
-    shared = materialize(starts.select("shingle", "class", "place").join(hubs.select("shingle", "hub"), "shingle"), "shared-shingles")
+    first = rows.where("n > 0").join(checked_broadcast(classes.select("class"), BROADCAST_TEXTS), F.col("id") == F.col("class"), "leftsemi")
+    starts = first.select(F.posexplode("prefix").alias("place", "shingle"), F.col("id").alias("class"), "n")
+    several = starts.groupBy("shingle").count().where("count > 1").select("shingle")
+    shared = materialize(starts.join(several, "shingle"), "shared-shingles")
+    hubs = shared.join(classes.select("class", "common"), "class").groupBy("shingle").agg(F.max_by("class", "common").alias("hub"))
 
+    info = classes.select("class", "n", "parity")
     need = F.ceil(percent * (F.col("x.n") + F.col("y.n")) / (100 + percent))
+    sizes_allow = 100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")
     apart = sum((F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(4)), F.lit(0))
-    sizes_allow = (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")) & (apart <= F.col("x.n") + F.col("y.n") - 2 * need)
-    info = classes.select("class", "n", "parity")
-    to_hub = shared.where("class <> hub").select(F.greatest("class", "hub").alias("a"), F.least("class", "hub").alias("b")).distinct()
-    tried = materialize(
-        to_hub.join(info.alias("x"), F.col("a") == F.col("x.class")).join(info.alias("y"), F.col("b") == F.col("y.class"))
-        .where(sizes_allow).select("a", "b"), "hub-pairs")
+
+    def may_be_alike(pairs: DataFrame) -> DataFrame:
+        return (
+            pairs.join(info.alias("x"), F.col("a") == F.col("x.class")).join(info.alias("y"), F.col("b") == F.col("y.class"))
+            .where(sizes_allow & (apart <= F.col("x.n") + F.col("y.n") - 2 * need)).select("a", "b")
+        )
+
+    to_hub = shared.join(hubs, "shingle").where("class <> hub").select(
+        F.greatest("class", "hub").alias("a"), F.least("class", "hub").alias("b")).distinct()
+    tried = materialize(may_be_alike(to_hub), "hub-pairs")
     links = materialize(_alike(docs, tried, width, percent), "links")
 
     groups = connected_components(links).withColumnRenamed("id", "class")
-    placed = shared.join(info, "class").join(groups, "class", "left").withColumn("group", F.coalesce("component", "class"))
-    split = placed.groupBy("shingle").agg(F.min("group").alias("g1"), F.max("group").alias("g2")).where("g1 <> g2")
-    open_ = materialize(placed.join(split.select("shingle"), "shingle").select("shingle", "class", "place", "n", "parity", "group"), "open")
+    placed = shared.join(groups, "class", "left").withColumn("group", F.coalesce("component", "class")).drop("component")
     rest = (
-        open_.alias("x").join(open_.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.class") > F.col("y.class"))
-                              & (F.col("x.group") != F.col("y.group")) & sizes_allow
-                              & (F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place")) >= need))
+        placed.alias("x").join(placed.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.class") > F.col("y.class"))
+                               & (F.col("x.group") != F.col("y.group")) & sizes_allow
+                               & (F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place")) >= need))
         .select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct().join(tried, ["a", "b"], "leftanti")
     )
-    more = _alike(docs, materialize(rest, "group-pairs"), width, percent)
+    more = _alike(docs, materialize(may_be_alike(rest), "group-pairs"), width, percent)
     final = connected_components(links.unionByName(more)).withColumnRenamed("id", "class")
     member = classes.select(*same, "class").join(final, "class", "left").select(*same, F.coalesce("component", "class").alias("found"))
     return rows.select("id", *same).join(member, same, "left").select(
