@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign, digits, optional decimal comma followed by digits (after dropping '.').
-DECIMAL_NUMBER_PATTERN = r"^[+-]?[0-9]+(,[0-9]+)?$"
+DECIMAL_NUMBER_PATTERN = r"^[+-]?[0-9]+(,[0-9]+)?\z"
 
 # Text that stands for "no figure" rather than a malformed one.
 MISSING_MARKS = ("NA", "")
@@ -26,7 +26,7 @@ def parse_decimal(c: Column | str, group_mark: str = ".", decimal_mark: str = ",
     """Parse decimal-comma text to double; anything that is not a plain number is NULL."""
     trimmed = F.trim(_col(c))
     digits = F.replace(trimmed, F.lit(group_mark), F.lit("")) if group_mark else trimmed
-    pattern = DECIMAL_NUMBER_PATTERN if decimal_mark == "," else r"^[+-]?[0-9]+(\.[0-9]+)?$"
+    pattern = DECIMAL_NUMBER_PATTERN if decimal_mark == "," else r"^[+-]?[0-9]+(\.[0-9]+)?\z"
     normalised = F.replace(digits, F.lit(decimal_mark), F.lit(".")) if decimal_mark != "." else digits
     return F.when(digits.rlike(pattern), normalised.try_cast("double"))
 

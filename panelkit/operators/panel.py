@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelkit.session import materialize
+
 
 class PanelKeyError(ValueError):
     """Raised in strict mode when a declared panel has NULL or duplicate keys."""
@@ -84,7 +86,8 @@ def encode_factor(
     """
     levels = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).cast("bigint").alias(count_col))
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = levels.repartitionByRange(n, col).withColumn("__part", F.spark_partition_id())
+    # written once: ranges come from a sample, so a second run would cut them elsewhere
+    ranged = materialize(levels.repartitionByRange(n, col).withColumn("__part", F.spark_partition_id()), "factor-levels")
     local = ranged.withColumn("__local", F.row_number().over(Window.partitionBy("__part").orderBy(col)))
     sizes = sorted((r[0], r[1]) for r in ranged.groupBy("__part").count().collect())
     offsets, total = {}, 0

@@ -1,30 +1,30 @@
 """Writers for results: partitioned Parquet for tables, CSV with a header for reports.
 
-Every writer overwrites its target, so a rerun replaces earlier output; the
-partitioned writer overwrites only the partitions present in the new data.
+Every writer overwrites its target, so a rerun replaces all earlier output.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+_CSV = {"header": True, "nullValue": "NA", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def write_parquet(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
+        writer = writer.option("partitionOverwriteMode", "static").partitionBy(partition_by)
     writer.parquet(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV with a header and NULL written as NA (empty text stays an empty quoted field).
 
-    Report tables are aggregates (one row per term, outcome or chart cell), so
-    they are written as a single file.
+    Spaces around a value are kept.
     """
-    df.coalesce(1).write.mode("overwrite").options(header=True, nullValue="NA", escape='"').csv(path)
+    df.write.mode("overwrite").options(**_CSV).csv(path)
 
 
 def read_csv(spark, path: str, schema) -> DataFrame:
     """Read back a report written by :func:`write_csv`."""
-    return spark.read.schema(schema).options(header=True, nullValue="NA", escape='"').csv(path)
+    return spark.read.schema(schema).options(**_CSV).csv(path)

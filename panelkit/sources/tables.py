@@ -16,6 +16,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from panelkit.session import is_folder
+
 
 def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
@@ -79,6 +81,12 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_files(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern that a stream of the table reads: a table is one file or a folder of part files."""
+    path = table_path(base_dir, name)
+    return (path, "*.parquet") if is_folder(spark, path) else (base_dir, f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet``; known tables are read with their declared schema."""
     reader = spark.read

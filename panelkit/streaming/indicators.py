@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.session import scratch_path
-from panelkit.sources.tables import INDICATOR_OBS, read_table
+from panelkit.sources.tables import INDICATOR_OBS, read_table, table_files
 from panelkit.streaming.revisions import RevisionTable
 
 
@@ -38,16 +39,17 @@ def balanced_id_ranges(df: DataFrame, n_batches: int, rel_error: float = 0.001)
     return list(zip(starts, ends))
 
 
-def upsert_batches(spark: SparkSession, source: DataFrame, table_dir: str, n_batches: int = 8, seed: int = 7) -> DataFrame:
+def upsert_batches(spark: SparkSession, source: DataFrame, table_dir: str, n_batches: int = 8, seed: int = 7,
+                   delivery: str | None = None) -> DataFrame:
     """Merge ``source`` into the table batch by batch, in shuffled order, skipping committed batches.
 
-    Batches are id ranges balanced by row count.  The first run writes the
-    range plan next to the table; a rerun after a stop reads the same plan, so
-    boundaries never move between runs, and resumes with the uncommitted
-    batches.  Rows with a NULL id belong to no range and are merged as a batch
+    Batches are id ranges balanced by row count.  A named ``delivery`` writes
+    its range plan next to the table; a rerun under the same name after a stop
+    reads that plan and resumes with the uncommitted batches.  Another name, or
+    none, merges the whole source, whatever ids the table has seen.  Rows with a NULL id belong to no range and are merged as a batch
     of their own.
     """
-    table = RevisionTable(spark, table_dir)
+    table = RevisionTable(spark, table_dir, delivery or uuid.uuid4().hex)
     ranges = table.batch_plan(lambda: balanced_id_ranges(source, n_batches))
     order = list(range(len(ranges)))
     random.Random(seed).shuffle(order)
@@ -67,7 +69,7 @@ def upsert_indicator_batch(spark: SparkSession, base_dir: str, table_dir: str |
 
 def stream_into_revision_table(
     spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, file_glob: str = "*.parquet",
-    files_per_trigger: int = 1,
+    files_per_trigger: int = 1_000,
 ) -> DataFrame:
     """Run a file stream of raw indicator rows into the table until the folder is drained.
 
@@ -95,6 +97,7 @@ def stream_into_revision_table(
 def stream_indicator_ingest(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the indicator rows into the latest-revision table, restartable from its checkpoint."""
     work = work_dir or scratch_path(spark, "indicator_stream")
+    source, files = table_files(spark, base_dir, "indicator_obs")
     return stream_into_revision_table(
-        spark, base_dir, f"{work}/table", f"{work}/checkpoint", file_glob="indicator_obs.parquet"
+        spark, source, f"{work}/table", f"{work}/checkpoint", file_glob=files
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from panelkit.functions import MODEL_LABELS, recode, text_from
 from panelkit.plans.municipal import SHARE_COLUMNS
 from panelkit.session import list_children, path_exists, scratch_path
-from panelkit.sources.tables import MUNICIPAL_MODELS
+from panelkit.sources.tables import MUNICIPAL_MODELS, table_files
 
 KEYS = ["region_name", "year"]
 
@@ -54,13 +54,14 @@ def read_shares(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
-def stream_shares(spark: SparkSession, source_dir: str, work_dir: str, file_glob: str = "*.parquet") -> DataFrame:
+def stream_shares(spark: SparkSession, source_dir: str, work_dir: str, file_glob: str = "*.parquet",
+                  files_per_trigger: int = 1_000) -> DataFrame:
     """Drain a folder of municipal record files through the stateful share aggregation."""
     table_dir, checkpoint = f"{work_dir}/table", f"{work_dir}/checkpoint"
     stream = (
         spark.readStream.schema(MUNICIPAL_MODELS)
         .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(source_dir)
     )
     query = (
@@ -77,6 +78,5 @@ def stream_shares(spark: SparkSession, source_dir: str, work_dir: str, file_glob
 
 def stream_municipal_shares(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Governance-model shares per region and year, maintained while records stream in."""
-    return stream_shares(
-        spark, base_dir, work_dir or scratch_path(spark, "municipal_stream"), file_glob="municipal_models.parquet"
-    )
+    source, files = table_files(spark, base_dir, "municipal_models")
+    return stream_shares(spark, source, work_dir or scratch_path(spark, "municipal_stream"), file_glob=files)

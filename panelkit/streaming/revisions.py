@@ -33,31 +33,38 @@ def reduce_latest(df: DataFrame, parsed: bool = False) -> DataFrame:
 
 
 class RevisionTable:
-    """Latest revision per series key, stored as committed batch folders under ``path``."""
+    """Latest revision per series key, stored as committed batch folders under ``path``.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path.rstrip("/")
+    Batches are numbered within a ``delivery``; deliveries of other names add to the table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, delivery: str = ""):
+        self.spark, self.path, self.delivery = spark, path.rstrip("/"), delivery and f"{delivery}-"
 
     def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/batch={batch_id:012d}"
+        return f"{self.path}/batch={self.delivery}{batch_id:012d}"
 
     def committed(self) -> list[str]:
-        return [
-            f"{self.path}/{name}"
+        """Folders that make up the table: what a committed snapshot replaces is left out."""
+        names = [
+            name
             for name in list_children(self.spark, self.path)
             if name.startswith(("batch=", "snapshot=")) and path_exists(self.spark, f"{self.path}/{name}/_SUCCESS")
         ]
+        lists = [f"{self.path}/_replaced_by_{name}" for name in names if name.startswith("snapshot=")]
+        replaced = {r.name for r in self.spark.read.schema("name string").json(lists).collect()} if lists else set()
+        return [f"{self.path}/{name}" for name in names if name not in replaced]
 
     def is_committed(self, batch_id: int) -> bool:
         return path_exists(self.spark, f"{self._folder(batch_id)}/_SUCCESS")
 
     def batch_plan(self, make_plan) -> list[tuple[int, int]]:
-        """The table's batch id ranges: read when written before, else made by ``make_plan()`` and written.
+        """The delivery's batch id ranges: read when written before, else made by ``make_plan()`` and written.
 
         The plan is a few numbers per batch, written once as a small table; a
         plan folder without its commit marker is made and written again.
         """
-        plan_dir = f"{self.path}/_batch_plan"
+        plan_dir = f"{self.path}/_{self.delivery}batch_plan"
         if not path_exists(self.spark, f"{plan_dir}/_SUCCESS"):
             ranges = make_plan()
             rows = [(b, lo, hi) for b, (lo, hi) in enumerate(ranges)]
@@ -82,5 +89,12 @@ class RevisionTable:
         return reduce_latest(rows, parsed=True)
 
     def compact(self, snapshot_id: int) -> None:
-        """Fold every committed folder into ``snapshot=<id>`` (older folders stay readable)."""
-        self.read().write.mode("overwrite").parquet(f"{self.path}/snapshot={snapshot_id:012d}")
+        """Fold every committed folder into ``snapshot=<id>``, a new id each time; later reads skip those folders.
+
+        Batches committed from here on come on top of the snapshot.
+        """
+        name = f"snapshot={snapshot_id:012d}"
+        folded = [(path.rsplit("/", 1)[1],) for path in self.committed()]
+        rows = self.read()
+        self.spark.createDataFrame(folded, "name string").coalesce(1).write.json(f"{self.path}/_replaced_by_{name}")
+        rows.write.parquet(f"{self.path}/{name}")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from panelkit.plans.municipal import model_shares_by_region_from
 from panelkit.sources.tables import read_table
-from panelkit.streaming.indicators import balanced_id_ranges, id_ranges, stream_into_revision_table, upsert_batches
-from panelkit.streaming.municipal import stream_shares
+from panelkit.streaming.indicators import (
+    balanced_id_ranges, id_ranges, stream_indicator_ingest, stream_into_revision_table, upsert_batches)
+from panelkit.streaming.municipal import stream_municipal_shares, stream_shares
 from panelkit.streaming.revisions import RevisionTable, reduce_latest
 
 
@@ -37,11 +38,11 @@ def test_balanced_ranges_split_dense_ids(spark):
 def test_resume_keeps_the_written_batch_plan(spark, data_root, tmp_path):
     src = read_table(spark, os.path.join(data_root, "odd"), "indicator_obs")
     expected = _rows(reduce_latest(src))
-    first = upsert_batches(spark, src, str(tmp_path / "t"), n_batches=4)
-    table = RevisionTable(spark, str(tmp_path / "t"))
+    first = upsert_batches(spark, src, str(tmp_path / "t"), n_batches=4, delivery="may")
+    table = RevisionTable(spark, str(tmp_path / "t"), "may")
     plan = table.batch_plan(_plan_must_exist)
     # A rerun asking for another batch count still uses the boundaries it started with.
-    again = upsert_batches(spark, src, str(tmp_path / "t"), n_batches=7)
+    again = upsert_batches(spark, src, str(tmp_path / "t"), n_batches=7, delivery="may")
     assert table.batch_plan(_plan_must_exist) == plan
     assert _rows(first) == expected and _rows(again) == expected
 
@@ -49,10 +50,10 @@ def test_resume_keeps_the_written_batch_plan(spark, data_root, tmp_path):
 def test_upsert_any_order_replay_and_resume(spark, data_root, tmp_path):
     src = read_table(spark, os.path.join(data_root, "odd"), "indicator_obs")
     expected = _rows(reduce_latest(src))
-    a = upsert_batches(spark, src, str(tmp_path / "a"), n_batches=5, seed=1)
+    a = upsert_batches(spark, src, str(tmp_path / "a"), n_batches=5, seed=1, delivery="may")
     b = upsert_batches(spark, src, str(tmp_path / "b"), n_batches=5, seed=2)
     assert _rows(a) == expected and _rows(b) == expected
-    table = RevisionTable(spark, str(tmp_path / "a"))
+    table = RevisionTable(spark, str(tmp_path / "a"), "may")
     plan = table.batch_plan(_plan_must_exist)
     assert len(plan) <= 5 and plan[0][0] == min(r[0] for r in src.select("id").dropna().collect())
     lo, hi = plan[2]
@@ -62,10 +63,25 @@ def test_upsert_any_order_replay_and_resume(spark, data_root, tmp_path):
     committed = sorted(table.committed())
     os.remove(os.path.join(committed[0].replace("file:", ""), "_SUCCESS"))
     assert len(table.committed()) == len(committed) - 1
-    again = upsert_batches(spark, src, str(tmp_path / "a"), n_batches=5, seed=1)
+    again = upsert_batches(spark, src, str(tmp_path / "a"), n_batches=5, seed=1, delivery="may")
     assert _rows(again) == expected and len(table.committed()) == len(committed)
     table.compact(99)
-    assert _rows(table.read()) == expected
+    assert _rows(table.read()) == expected and len(table.committed()) == 1
+
+
+def test_later_delivery_adds_rows_within_old_id_ranges(spark, data_root, tmp_path):
+    src = read_table(spark, os.path.join(data_root, "sf0.001"), "indicator_obs")
+    half = upsert_batches(spark, src.where("id % 2 = 0"), str(tmp_path / "t"), n_batches=3)
+    assert half.count() < reduce_latest(src).count()
+    assert _rows(upsert_batches(spark, src, str(tmp_path / "t"), n_batches=3)) == _rows(reduce_latest(src))
+
+
+def test_streams_read_a_table_that_is_a_folder(spark, data_root, tmp_path):
+    base = os.path.join(data_root, "sf0.001")
+    for name in ("indicator_obs", "municipal_models"):
+        read_table(spark, base, name).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert _rows(stream_indicator_ingest(spark, str(tmp_path))) == _rows(reduce_latest(read_table(spark, base, "indicator_obs")))
+    assert stream_municipal_shares(spark, str(tmp_path)).count() == stream_municipal_shares(spark, base).count() > 0
 
 
 def test_indicator_stream_restart(spark, data_root, tmp_path):
@@ -161,9 +177,9 @@ def test_share_stream_restart_updates_earlier_years(spark, data_root, tmp_path):
 def test_upsert_of_an_empty_source(spark, data_root, tmp_path):
     src = read_table(spark, os.path.join(data_root, "odd"), "indicator_obs").limit(0)
     assert balanced_id_ranges(src, 4) == []
-    out = upsert_batches(spark, src, str(tmp_path / "empty"), n_batches=4)
+    out = upsert_batches(spark, src, str(tmp_path / "empty"), n_batches=4, delivery="may")
     assert out.count() == 0
     assert out.columns == ["territory", "indicator", "kind_of_activity", "units", "year", "id", "okato", "value"]
-    assert RevisionTable(spark, str(tmp_path / "empty")).batch_plan(_plan_must_exist) == []
-    again = upsert_batches(spark, src, str(tmp_path / "empty"), n_batches=4)
+    assert RevisionTable(spark, str(tmp_path / "empty"), "may").batch_plan(_plan_must_exist) == []
+    again = upsert_batches(spark, src, str(tmp_path / "empty"), n_batches=4, delivery="may")
     assert again.count() == 0
