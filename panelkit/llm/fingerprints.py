@@ -1,8 +1,9 @@
 """Merkle fingerprints of texts, and how alike two fingerprints are.
 
-The leaves are passages: runs of up to 64 characters, cut at sentence ends and
-line breaks.  Consecutive passages form sections that end where the content
-says so, so an insertion moves no later boundary.  The root covers all of it:
+The leaves are passages, cut at sentence ends, line breaks and, after 24
+characters, at a word that ends in a vowel.  Consecutive passages form sections
+that also end where the content says so: soon after an edit, boundaries are those
+of the unedited text again.  The root covers all of it:
 equal roots mean equal texts, and the sections and passages that two trees do
 not share show where the texts differ.
 """
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from panelkit.sources.tables import read_table
 
-PASSAGE = r"[^.!?\n]{1,64}[.!?\n\s]*|[.!?\n]+"
+PASSAGE = r"[^.!?\n]{24,96}?[aeiou] |[^.!?\n]{1,96}[.!?\n\s]*|[.!?\n]+"
 #: Up to 16 passages; a passage whose label ends in 0 closes its section.
 SECTION = r"(?:.{7}[^0]){0,15}.{8}"
 #: Rows that one window holds, and the most windows a table is dealt to.

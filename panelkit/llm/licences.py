@@ -61,7 +61,7 @@ def canonical_lines(text: Column) -> Column:
     for spelling, usual in EQUIVALENT_SPELLINGS:
         out = F.regexp_replace(out, spelling, usual)
     out = F.regexp_replace(out, r"[^\p{L}\p{N}\n]+", " ")
-    return F.filter(F.transform(F.split(out, "\n"), F.trim), lambda line: line != "")
+    return F.filter(F.transform(F.split(out, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def find_licences(docs: DataFrame, known: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
