@@ -4,8 +4,9 @@ Shingles are ordered by how common they are, rare ones first.  Two texts that
 are alike enough share a shingle among the first few of that order (prefix
 filter).  Texts that do are compared only if their sizes allow the similarity
 (length filter), if enough shingles are left after the shared one (positional
-filter), and if a 256-bit parity map of their shingles doesn't show too many
-differences (suffix filter).  What remains is counted exactly, once a pair.
+filter), and if parity maps of their shingles, of one to two bits a shingle,
+don't show too many differences (suffix filter).  What remains is counted
+exactly, once a pair.
 
 Equal sets are one class from the start.  Only groups are wanted, so texts that
 share a shingle are first compared with the one among them whose shingles are
@@ -81,7 +82,8 @@ def describe_sets(text: Column, width: int, percent: int, common: np.ndarray) ->
                     hit = known[at] == s
                     place[hit] = order[at[hit]] + 1
                 first = s[np.argsort(place, kind="stable")[: n - -(-percent * n // 100) + 1 if n else 0]]
-                bits = np.bincount((s & np.uint64(255)).astype(np.int64), minlength=256) & 1
+                size = max(256, 1 << max(n - 1, 0).bit_length())
+                bits = np.bincount((s & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
                 out.append((n, int(s.sum().view(np.int64)) if n else 0, int(mix(s).sum().view(np.int64)) if n else 0,
                             first.view(np.int64), float((place > 0).mean()) if n else 0.0,
                             np.packbits(bits.astype(np.uint8)).view(np.int64)))
@@ -90,6 +92,16 @@ def describe_sets(text: Column, width: int, percent: int, common: np.ndarray) ->
     return describe(text)
 
 
+def _differences(p: Column, q: Column) -> Column:
+    """In how many places two parity maps differ, at least; a map twice as long is folded, a longer one not compared."""
+    long, short = F.when(F.size(p) >= F.size(q), p).otherwise(q), F.when(F.size(p) >= F.size(q), q).otherwise(p)
+    half = F.size(short)
+    folded = F.when(F.size(long) == half, long).otherwise(
+        F.zip_with(F.slice(long, 1, half), F.slice(long, half + 1, half), lambda a, b: a.bitwiseXOR(b)))
+    apart = F.aggregate(F.zip_with(folded, short, lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, k: n + k)
+    return F.when(F.size(long) <= 2 * half, apart).otherwise(0)
+
+
 def _alike(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` of ids in ``docs`` whose sets are alike, counted exactly."""
 
@@ -134,12 +146,12 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80, key: str =
     starts = first.select(F.posexplode("prefix").alias("place", "shingle"), F.col("id").alias("class"), "n")
     several = starts.groupBy("shingle").count().where("count > 1").select("shingle")
     shared = materialize(starts.join(several, "shingle"), "shared-shingles")
-    hubs = shared.join(classes.select("class", "common"), "class").groupBy("shingle").agg(F.max_by("class", "common").alias("hub"))
+    hubs = shared.join(classes.select("class", "common"), "class").groupBy("shingle").agg(F.max_by(F.struct("class", "n"), "common").alias("y"))
 
     info = classes.select("class", "n", "parity")
     need = F.ceil(percent * (F.col("x.n") + F.col("y.n")) / (100 + percent))
     sizes_allow = 100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")
-    apart = sum((F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(4)), F.lit(0))
+    apart = _differences(F.col("x.parity"), F.col("y.parity"))
 
     def may_be_alike(pairs: DataFrame) -> DataFrame:
         return (
@@ -147,8 +159,8 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80, key: str =
             .where(sizes_allow & (apart <= F.col("x.n") + F.col("y.n") - 2 * need)).select("a", "b")
         )
 
-    to_hub = shared.join(hubs, "shingle").where("class <> hub").select(
-        F.greatest("class", "hub").alias("a"), F.least("class", "hub").alias("b")).distinct()
+    to_hub = shared.alias("x").join(hubs, "shingle").where((F.col("x.class") != F.col("y.class")) & sizes_allow).select(
+        F.greatest("x.class", "y.class").alias("a"), F.least("x.class", "y.class").alias("b")).distinct()
     tried = materialize(may_be_alike(to_hub), "hub-pairs")
     links = materialize(_alike(docs, tried, width, percent), "links")
 
