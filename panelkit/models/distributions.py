@@ -1,7 +1,7 @@
 """Tail probabilities of Student's t and Fisher's F for a handful of test statistics.
 
 Evaluated on the driver for k coefficients, via the regularized incomplete beta
-function (continued-fraction evaluation, as in standard numerical references).
+function and its continued fraction (DLMF 8.17.22).
 """
 
 from __future__ import annotations
@@ -9,30 +9,25 @@ from __future__ import annotations
 import math
 
 
-def _beta_continued_fraction(a: float, b: float, x: float, max_iter: int = 500, eps: float = 1e-15) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, max_iter + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < eps:
-            break
-    return h
+def _fraction(a: float, b: float, x: float, depth: int) -> float:
+    """1 + d1 / (1 + d2 / (1 + ...)), cut off after ``depth`` terms and evaluated from the inside out."""
+    value = 1.0
+    for k in range(depth, 0, -1):
+        m = k // 2
+        top = -(a + m) * (a + b + m) if k % 2 else m * (b - m)
+        value = 1.0 + top * x / ((a + k - 1) * (a + k)) / value
+    return value
+
+
+def _converged_fraction(a: float, b: float, x: float) -> float:
+    """The fraction at twice the depth again and again, until it no longer changes."""
+    depth, value = 32, _fraction(a, b, x, 16)
+    while depth <= 1 << 20:
+        deeper = _fraction(a, b, x, depth)
+        if math.isclose(deeper, value, rel_tol=1e-14):
+            return deeper
+        depth, value = 2 * depth, deeper
+    return value
 
 
 def regularized_beta(a: float, b: float, x: float) -> float:
@@ -44,8 +39,8 @@ def regularized_beta(a: float, b: float, x: float) -> float:
     log_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
     front = math.exp(log_front)
     if x < (a + 1.0) / (a + b + 2.0):
-        return front * _beta_continued_fraction(a, b, x) / a
-    return 1.0 - front * _beta_continued_fraction(b, a, 1.0 - x) / b
+        return front / (a * _converged_fraction(a, b, x))
+    return 1.0 - front / (b * _converged_fraction(b, a, 1.0 - x))
 
 
 def t_two_sided_p(t: float | None, df: float) -> float | None:
@@ -57,13 +52,6 @@ def t_two_sided_p(t: float | None, df: float) -> float | None:
     return regularized_beta(df / 2.0, 0.5, df / (df + t * t))
 
 
-def normal_two_sided_p(z: float | None) -> float | None:
-    """P(|Z| > |z|) for a standard normal variable."""
-    if z is None or math.isnan(z):
-        return None
-    return math.erfc(abs(z) / math.sqrt(2.0))
-
-
 def f_upper_tail(f: float | None, d1: float, d2: float) -> float | None:
     """P(F > f) for Fisher's F with (d1, d2) degrees of freedom."""
     if f is None or d1 <= 0 or d2 <= 0 or math.isnan(f):

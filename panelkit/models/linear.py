@@ -101,10 +101,12 @@ class FixedEffectsFit:
 
     @property
     def adj_r2(self) -> float:
-        return 1.0 - (1.0 - self.r2) * (self.n_obs - 1) / self.df_resid
+        return 1.0 - (1.0 - self.r2) * (self.n_obs - 1) / self.df_resid if self.df_resid > 0 else float("nan")
 
     @property
     def f_stat(self) -> float:
+        if self.df_resid <= 0 or not self.rss > 0:
+            return float("nan")
         return (self.r2 / self.k) / ((1.0 - self.r2) / self.df_resid)
 
     @property
@@ -208,9 +210,8 @@ def cluster_covariance(fits: Sequence[FixedEffectsFit], hc3: bool = False) -> li
     """Entity-, period- and row-clustered covariances of fits that share one within frame.
 
     Scores ``u = Σ x̃ e`` are summed per cluster on the executors (one grouped
-    aggregate per clustering).  The outer products of the cluster sums are
-    summed on the executors too, unless the clustering has at most
-    ``DRIVER_CLUSTER_LEVELS`` levels; then only those sums reach the driver.
+    aggregate per clustering), and so are the outer products of the cluster
+    sums; one row of k x k sums per clustering reaches the driver.
     No small-sample factor is applied.  With ``hc3=True`` each residual is
     divided by ``1 - h`` with ``h`` the leverage in the within design; a row
     with ``h = 1`` makes the result undefined.
@@ -252,11 +253,14 @@ def cluster_covariance(fits: Sequence[FixedEffectsFit], hc3: bool = False) -> li
             mats.append(m)
         return mats, row
 
+    def per_cluster(key: str) -> DataFrame:
+        return scored.groupBy(key).agg(*sq.exprs([f"sum({n}) AS {n}" for n in names]))
+
     by_row, row = outer_sums(scored, ["max(__h) AS __max_h"])
     max_h = row["__max_h"]
     undefined = bool(hc3 and max_h is not None and max_h >= 1.0 - 1e-10)
-    by_entity = _cluster_outer(scored, base.entity, base.n_entities, names, len(fits), k, outer_sums)
-    by_time = _cluster_outer(scored, base.time, base.n_periods, names, len(fits), k, outer_sums)
+    by_entity = outer_sums(per_cluster(base.entity))[0]
+    by_time = outer_sums(per_cluster(base.time))[0]
     core.unpersist()
     out = []
     for j, f in enumerate(fits):
@@ -272,22 +276,6 @@ def cluster_covariance(fits: Sequence[FixedEffectsFit], hc3: bool = False) -> li
     return out
 
 
-# Clusters up to this many levels bring their score sums (levels x k numbers) to the
-# driver, where the outer products are one matrix product; larger clusterings sum
-# the outer products on the executors.
-DRIVER_CLUSTER_LEVELS = 20_000
-
-
-def _cluster_outer(scored: DataFrame, key: str, n_levels: int, names: list[str], n_fits: int, k: int, outer_sums):
-    """Per-fit ``Σ_g s_g s_g'`` of the score sums ``s_g`` of each cluster ``g`` of ``key``."""
-    per_cluster = scored.groupBy(key).agg(*sq.exprs([f"sum({n}) AS {n}" for n in names]))
-    if n_levels > DRIVER_CLUSTER_LEVELS:
-        return outer_sums(per_cluster)[0]
-    rows = per_cluster.select(*names).collect()
-    sums = np.array([[0.0 if v is None else float(v) for v in r] for r in rows]).reshape(len(rows), n_fits * k)
-    return [sums[:, j * k:(j + 1) * k].T @ sums[:, j * k:(j + 1) * k] for j in range(n_fits)]
-
-
 @dataclass
 class IVFit:
     """Two-stage least squares with both effects removed."""
@@ -307,7 +295,7 @@ class IVFit:
         return self.n_obs - self.n_entities - self.n_periods + 1 - len(self.terms)
 
     def std_errors(self) -> np.ndarray:
-        s2 = self.rss / self.df_resid
+        s2 = self.rss / self.df_resid if self.df_resid > 0 else float("nan")
         return np.sqrt(np.clip(np.diag(self.cov_unscaled) * s2, 0.0, None))
 
 

@@ -18,9 +18,11 @@ Spark passes and one small solve:
    entity's means and ``g_i`` (2k numbers) and
    ``x̃ = x - mean_i - γ_t + g_i``, with ``γ`` passed as literals.
 
-The period role goes to whichever dimension has at most ``max_periods`` levels;
-when neither does, alternating demeaning runs to a tolerance, checkpointing
-each sweep, and fails loudly if it does not converge.
+The period system has one row and column per period, so the dimension with few
+levels belongs in ``time``; the two effects are symmetric and may be swapped.  For
+panels with many levels in both, the caller can ask for ``method="alternating"``:
+demeaning to a tolerance, which writes each sweep and fails loudly if it does
+not converge.
 """
 
 from __future__ import annotations
@@ -54,10 +56,6 @@ class WithinResult:
     method: str
 
 
-def _distinct_up_to(df: DataFrame, col: str, limit: int) -> list:
-    return [r[0] for r in df.select(col).distinct().limit(limit + 1).collect()]
-
-
 def within_transform(
     df: DataFrame,
     entity: str,
@@ -65,13 +63,18 @@ def within_transform(
     cols: Sequence[str],
     suffix: str = "_within",
     keep: Sequence[str] = (),
-    max_periods: int = 500,
+    method: str = "exact",
     rcond: float = 1e-10,
     tol: float = 1e-11,
     max_sweeps: int = 10_000,
     checkpoint: bool = True,
 ) -> WithinResult:
-    """Remove entity and period effects from ``cols`` (rows with NULL in them are dropped)."""
+    """Remove entity and period effects from ``cols`` (rows with NULL in them are dropped).
+
+    ``method`` is "exact" or "alternating"; it never depends on the data.
+    """
+    if method not in ("exact", "alternating"):
+        raise ValueError(f"method must be 'exact' or 'alternating', not {method!r}")
     cols = list(cols)
     base = df.select(entity, time, *[c for c in keep if c not in (entity, time)], *cols).dropna(
         subset=[entity, time, *cols]
@@ -79,14 +82,10 @@ def within_transform(
     if checkpoint:
         # Several passes read the input: materialise it once in the shared checkpoint folder.
         base = materialize(base, "within-input")
-    periods = _distinct_up_to(base, time, max_periods)
-    if len(periods) <= max_periods:
-        return _exact(base, entity, time, sorted(periods), cols, suffix, rcond, checkpoint)
-    entities = _distinct_up_to(base, entity, max_periods)
-    if len(entities) <= max_periods:
-        res = _exact(base, time, entity, sorted(entities), cols, suffix, rcond, checkpoint)
-        return WithinResult(res.frame, res.columns, res.n_obs, res.n_periods, res.n_entities, res.method)
-    return _alternating(base, entity, time, cols, suffix, tol, max_sweeps)
+    if method == "alternating":
+        return _alternating(base, entity, time, cols, suffix, tol, max_sweeps)
+    periods = sorted(r[0] for r in base.select(time).distinct().collect())
+    return _exact(base, entity, time, periods, cols, suffix, rcond, checkpoint)
 
 
 def _exact(

@@ -143,9 +143,9 @@ LEFT JOIN ({shocks.YEARLY_OIL_SHOCK_SQL}) o ON o.year = c.year
 
 # ---------------------------------------------------------------- checks and dimensions
 
-def validate_panel_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One report row on the panel key: rows, NULL keys, duplicate keys and their rows."""
-    return validate_keys(extraction_panel(spark, base_dir), ENTITY, TIME)
+def validate_panel_keys(spark: SparkSession, base_dir: str, strict: bool = False) -> DataFrame:
+    """One report row on the panel key: rows, NULL keys, duplicate keys and their rows; ``strict`` raises if any is wrong."""
+    return validate_keys(extraction_panel(spark, base_dir), ENTITY, TIME, strict=strict)
 
 
 VALIDATE_PANEL_KEYS_SQL = f"""

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from panelkit.models import cluster_covariance, fit_pooled, fit_twfe, fit_twfe_iv, within_transform
+from panelkit.models.distributions import f_upper_tail, t_two_sided_p
 
 PANEL = [
     ("A", 2001, 10, 1, 5, 2), ("A", 2002, 14, 3, 4, 3), ("A", 2003, 15, 4, 6, 5), ("A", 2004, 22, 7, 5, 6),
@@ -54,15 +55,36 @@ def test_hc3_double_cluster(panel):
     assert se(parts.double) == pytest.approx([0.178207, 0.167704], abs=1e-6)
 
 
-def test_cluster_sums_on_executors_match_driver(panel, monkeypatch):
-    from panelkit.models import linear
+@pytest.mark.parametrize("hc3", [False, True])
+def test_cluster_sums_match_numpy(panel, hc3):
+    parts = cluster_covariance(fit_twfe(panel, "entity", "year", ["y"], ["x1", "x2"]), hc3=hc3)[0]
+    d = dummy_design(PANEL)
+    data = np.array([r[2:5] for r in PANEL])
+    y, x1, x2 = (data - d @ np.linalg.lstsq(d, data, rcond=None)[0]).T
+    x = np.stack([x1, x2], axis=1)
+    inv = np.linalg.inv(x.T @ x)
+    e = y - x @ (inv @ x.T @ y)
+    if hc3:
+        e = e / (1 - np.einsum("ij,jk,ik->i", x, inv, x))
+    for part, keys in (("entity", [r[0] for r in PANEL]), ("time", [r[1] for r in PANEL]), ("white", range(len(PANEL)))):
+        sums = np.array([(x * e[:, None])[[k == g for k in keys]].sum(axis=0) for g in sorted(set(keys))])
+        assert np.allclose(getattr(parts, part), inv @ sums.T @ sums @ inv, rtol=1e-9)
 
-    fit = fit_twfe(panel, "entity", "year", ["y"], ["x1", "x2"])[0]
-    on_driver = cluster_covariance([fit], hc3=True)[0]
-    monkeypatch.setattr(linear, "DRIVER_CLUSTER_LEVELS", 0)
-    on_executors = cluster_covariance([fit], hc3=True)[0]
-    for part in ("entity", "time", "white"):
-        assert np.allclose(getattr(on_driver, part), getattr(on_executors, part), rtol=1e-12, atol=1e-15)
+
+def test_tails_match_published_critical_values():
+    assert [t_two_sided_p(t, df) for t, df in ((12.706, 1), (2.228, 10), (2.750, 30), (1.980, 120))] == pytest.approx(
+        [0.05, 0.05, 0.01, 0.05], rel=2e-3)
+    assert [f_upper_tail(f, a, b) for f, a, b in ((4.965, 1, 10), (3.326, 5, 10), (2.165, 10, 30), (4.103, 2, 10))] == pytest.approx(
+        [0.05] * 4, rel=2e-3)
+    assert t_two_sided_p(1.0, 1) == pytest.approx(0.5, rel=1e-13)
+    assert t_two_sided_p(1.959964, 10**7) == pytest.approx(0.05, rel=1e-5)
+
+
+def test_no_degrees_of_freedom_left(spark):
+    rows = [("A", 1, 1.0, 2.0), ("A", 2, 2.0, 5.0), ("B", 1, 4.0, 1.0), ("B", 2, 3.0, 3.0)]
+    fit = fit_twfe(spark.createDataFrame(rows, "entity string, year int, y double, x double"), "entity", "year", ["y"], ["x"])[0]
+    assert fit.df_resid == 0
+    assert np.isnan([fit.adj_r2, fit.f_stat]).all() and fit.f_p_value is None
 
 
 def test_iv(panel):
@@ -81,7 +103,7 @@ def test_pooled(panel):
 
 def test_within_sums_to_zero_and_alternating_agrees(panel):
     exact = within_transform(panel, "entity", "year", ["y", "x1"])
-    alt = within_transform(panel, "entity", "year", ["y", "x1"], max_periods=3)
+    alt = within_transform(panel, "entity", "year", ["y", "x1"], method="alternating")
     assert exact.method == "exact" and alt.method == "alternating"
     a = {(r["entity"], r["year"]): r["y_within"] for r in exact.frame.collect()}
     b = {(r["entity"], r["year"]): r["y_within"] for r in alt.frame.collect()}

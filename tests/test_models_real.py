@@ -96,7 +96,7 @@ def test_alternating_within_agrees_with_exact_on_real_sample(spark, frame):
     df = spark.createDataFrame(frame)
     cols = ["share_elected", "log_gdp"]
     exact = within_transform(df, ENTITY, TIME, cols)
-    alt = within_transform(df, ENTITY, TIME, cols, max_periods=5)
+    alt = within_transform(df, ENTITY, TIME, cols, method="alternating")
     assert exact.method == "exact" and alt.method == "alternating"
     assert (alt.n_obs, alt.n_entities, alt.n_periods) == (exact.n_obs, exact.n_entities, exact.n_periods)
     a = exact.frame.toPandas().set_index([ENTITY, TIME]).sort_index()
