@@ -1,7 +1,7 @@
 """Delimited text exports: semicolon files with decimal commas, and plain comma files.
 
-Fields are read as text under an explicit schema whose names must match the
-header, then trimmed; ``NA`` and empty fields become NULL; numbers are parsed
+Columns are found by their header names, in any order, and read as text, then
+trimmed; ``NA`` and empty fields become NULL; numbers are parsed
 with :func:`panelkit.functions.parse_decimal`.  Files are read line by line
 (``multiLine`` off), so large exports split across tasks.
 """
@@ -18,15 +18,14 @@ from panelkit.sources.tables import INDICATOR_OBS, MUNICIPAL_MODELS
 MISSING_TEXT = ("NA", "")
 
 
-def _text_schema(schema: StructType) -> StructType:
-    return StructType([StructField(f.name, StringType(), True) for f in schema.fields])
-
-
 def read_delimited_text(spark: SparkSession, path: str, columns: StructType, sep: str) -> DataFrame:
-    """Read every column as text; the header must carry the schema's names in order."""
+    """Read the schema's columns as text, found by name in the header.
+
+    Further columns are left out.  A declared column that the header lacks is an
+    error, and so is a file whose header differs from the others in the folder.
+    """
     return (
-        spark.read.schema(_text_schema(columns))
-        .options(
+        spark.read.options(
             header=True,
             enforceSchema=False,
             sep=sep,
@@ -38,6 +37,7 @@ def read_delimited_text(spark: SparkSession, path: str, columns: StructType, sep
             mode="FAILFAST",
         )
         .csv(path)
+        .select(*columns.fieldNames())
     )
 
 

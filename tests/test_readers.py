@@ -4,6 +4,9 @@ import io
 import os
 import zipfile
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from panelkit.sources.delimited import read_indicator_csv, read_municipal_csv
 from panelkit.sources.tables import OIL_SHOCK_MONTHS
 from panelkit.sources.workbooks import read_workbook_sheet
@@ -41,6 +44,17 @@ def test_municipal_csv(spark, tmp_path):
     ]
 
 
+def test_columns_are_matched_by_header_name(spark, tmp_path):
+    # Made-up record with its columns in another order and one column more.
+    (tmp_path / "part.csv").write_text("year,model,extra,oktmo,region,mun_type,municipality\n2010,M,e,01,R,T,m\n", encoding="utf-8")
+    assert [tuple(r) for r in read_municipal_csv(spark, str(tmp_path)).collect()] == [("R", "m", "01", "T", 2010, "M")]
+    lacking = tmp_path / "lacking"
+    lacking.mkdir()
+    (lacking / "part.csv").write_text("region,year\nR,2010\n", encoding="utf-8")
+    with pytest.raises(AnalysisException):
+        read_municipal_csv(spark, str(lacking))
+
+
 def _workbook(sheets: list[list[list]]) -> bytes:
     main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
     rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
