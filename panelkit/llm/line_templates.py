@@ -1,7 +1,7 @@
 """Drop lines that recur across documents, also where they differ in variable fields.
 
 Lines are sorted into a tree of fixed depth: by their number of words, then by
-their leading words, words with digits counting as ``<*>``.  Within a leaf, a
+their leading words, numbers and dates counting as ``<*>``.  Within a leaf, a
 word that many documents have at the same place is constant and any other is a
 variable field.  Lines with equal constants share a template.  A template that
 recurs in unrelated documents is boilerplate, and its lines are dropped.
@@ -22,22 +22,23 @@ from panelkit.sources.tables import read_table
 DEPTH = 3
 #: Unrelated documents that a template recurs in, at least.
 DOCUMENTS = 10
-#: Share of a template's words that are constant, at least.
+#: Share of constant words among those that are no numbers or dates, at least.  The leading words of a leaf are
+#: always constant; without this share, all sentences with a common opening would be one template.
 CONSTANT = 0.75
 #: Words from this length on tell documents apart.
 LONG_WORD = 9
 
 
 def line_words(line: Column) -> Column:
-    """What stands between the spaces of a line; words with a digit are ``<*>``."""
-    return F.split(F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*", "<*>"))
-                   .otherwise(line), " ")
+    """What stands between the spaces of a line; words with a digit are ``<*>``, and so is a word between two of them."""
+    fields = F.regexp_replace(line, r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*", "<*>")
+    return F.split(F.when(line.rlike("[0-9]"), F.regexp_replace(fields, r"(?<=<\*>) [^ ]+ (?=<\*>)", " <*> ")).otherwise(line), " ")
 
 
 def line_marks(text: Column) -> Column:
-    """For each line: ``words`` (their number), ``leaf`` of the tree, and ``body``, a hash of all its words."""
+    """For each line: ``leaf`` of the tree, and ``body``, a hash of all its words."""
     return F.transform(F.transform(F.split(text, "\n"), line_words), lambda w: F.struct(
-        F.size(w).alias("words"), F.xxhash64(F.size(w), F.slice(w, 1, DEPTH)).alias("leaf"), F.xxhash64(w).alias("body")))
+        F.xxhash64(F.size(w), F.slice(w, 1, DEPTH)).alias("leaf"), F.xxhash64(w).alias("body")))
 
 
 def _origin(text: Column) -> Column:
@@ -72,27 +73,28 @@ def recurring_bodies(docs: DataFrame, lines: DataFrame) -> DataFrame:
     templates = (
         different.select("leaf", "body", F.posexplode("w").alias("place", "word")).join(constant, place, "left")
         .groupBy("leaf", "body").agg(F.bit_xor(F.xxhash64("leaf", "place", word)).alias("template"),
-                                     F.avg((word != "<*>").cast("int")).alias("constant"))
-        .where(F.col("constant") >= CONSTANT).select("leaf", "body", "template")
+                                     F.count_if(word != "<*>").alias("constant"),
+                                     F.count_if(F.col("word") != "<*>").alias("words"), F.max(word.rlike(r"\p{L}")).alias("letters"))
+        .where(F.col("letters") & (F.col("constant") >= CONSTANT * F.col("words"))).select("leaf", "body", "template")
     )
     known = materialize(lines.join(templates, ["leaf", "body"]).select("template", "body", "origin", "doc"), "templates")
     return known.join(_recurring(known, "template"), "template").select("body").distinct()
 
 
-def drop_recurring_lines(docs: DataFrame, text: str = "text", least_words: int = 3) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     """Columns ``row`` (the whole input row), ``text`` without recurring lines, and ``dropped`` (how many went).
 
-    Lines of fewer than ``least_words`` words stay.  A text of which nothing is
-    left becomes empty; null stays null, and other texts are unchanged.  Repeated
-    rows count as one document and are treated alike.
+    Lines without a recurring word that has a letter stay, such as empty ones,
+    rules and bare numbers.  A text of which nothing is left becomes empty; null
+    stays null, and other texts are unchanged.  Repeated rows count as one
+    document and are treated alike.
     """
     rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"), F.xxhash64(text).alias("doc"))
     # beside an explode, expressions are worked out once for each line: those of the text come first
     marked = rows.where("text is not null").select(
         "doc", _origin(F.col("text")).alias("origin"), line_marks(F.col("text")).alias("lines"),
     ).select("doc", "origin", F.explode("lines").alias("line"))
-    lines = materialize(marked.where(F.col("line.words") >= least_words)
-                        .select("doc", "origin", "line.leaf", "line.body").distinct(), "line-marks")
+    lines = materialize(marked.select("doc", "origin", "line.leaf", "line.body").distinct(), "line-marks")
     drops = (
         lines.select("doc", "body").join(recurring_bodies(rows.where("text is not null"), lines), "body")
         .groupBy("doc").agg(F.collect_set("body").alias("bodies"))
