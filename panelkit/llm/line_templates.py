@@ -6,8 +6,8 @@ word that many documents have at the same place is constant and any other is a
 variable field.  Lines with equal constants share a template.  A template that
 recurs in unrelated documents is boilerplate, and its lines are dropped.
 
-Copies of one document are not unrelated.  Documents are told apart by the
-smallest hash of their long words, which copies and near copies mostly share.
+Copies of one document are not unrelated.  Near copies are grouped by MinHashes
+of their neighbouring long words, and each group counts as one document.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.llm.components import connected_components
 from panelkit.session import checked_broadcast, materialize
 from panelkit.sources.tables import read_table
 
@@ -26,7 +27,12 @@ DOCUMENTS = 10
 #: always constant; without this share, all sentences with a common opening would be one template.
 CONSTANT = 0.75
 #: Words from this length on tell documents apart.
-LONG_WORD = 9
+LONG_WORD = 6
+#: MinHashes of a document, and how many of them make a band.  Two near copies of a text, each with
+#: its own edits, agree in a band and in a third of all.
+BANDS, ROWS = 18, 2
+#: Smallest hashes of a document that stand for all of them: those of near copies agree as much as the whole sets.
+SKETCH = 32
 
 
 def line_words(line: Column) -> Column:
@@ -41,22 +47,36 @@ def line_marks(text: Column) -> Column:
         F.xxhash64(F.size(w), F.slice(w, 1, DEPTH)).alias("leaf"), F.xxhash64(w).alias("body")))
 
 
-def _origin(text: Column) -> Column:
-    long_words = F.filter(F.split(text, " "), lambda w: F.length(w) >= LONG_WORD)
-    return F.coalesce(F.array_min(F.transform(long_words, lambda w: F.xxhash64(w))), F.xxhash64(text))
+def near_copies(texts: DataFrame) -> DataFrame:
+    """``(doc, origin)`` of the texts that have near copies, which share an origin; ``texts`` has doc, text."""
+    long_words = texts.select("doc", "text", F.filter(F.split("text", " "), lambda w: F.length(w) >= LONG_WORD).alias("w"))
+    pairs = F.zip_with("w", F.slice("w", 2, F.greatest(F.size("w"), F.lit(1))), lambda a, b: F.xxhash64(a, b))
+    hashed = long_words.select("doc", F.when(F.size("w") > 0, pairs).otherwise(F.array(F.xxhash64("text"))).alias("h"))
+    hashed = hashed.select("doc", F.slice(F.sort_array("h"), 1, SKETCH).alias("h")).dropDuplicates(["doc"])
+    # behind the aggregate, hashes are not worked out again for each seed;
+    # the hash nearest to a seed is as good as the smallest one of a new hash function
+    seeds = F.transform(F.sequence(F.lit(1), F.lit(BANDS * ROWS)), lambda i: F.xxhash64(i))
+    least = F.transform(seeds, lambda seed: F.array_min(F.transform("h", lambda h: h.bitwiseXOR(seed))))
+    marks = materialize(hashed.select("doc", least.alias("marks")), "text-marks")
+    bands = marks.select("doc", F.explode(F.transform(
+        F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(b, F.slice("marks", b * ROWS + 1, ROWS)))).alias("band"))
+    first = bands.groupBy("band").agg(F.min("doc").alias("b"), F.count("*").alias("n")).where("n > 1").select("band", "b")
+    met = bands.join(first, "band").where("doc <> b").select(F.col("doc").alias("a"), "b").distinct()
+    equal = F.size(F.filter(F.zip_with("x", "y", lambda x, y: x == y), lambda same: same))
+    links = (
+        met.join(marks.select(F.col("doc").alias("a"), F.col("marks").alias("x")), "a")
+        .join(marks.select(F.col("doc").alias("b"), F.col("marks").alias("y")), "b").where(3 * equal >= BANDS * ROWS).select("a", "b")
+    )
+    return connected_components(links).select(F.col("id").alias("doc"), F.col("component").alias("origin"))
 
 
 def _recurring(seen: DataFrame, by: str) -> DataFrame:
-    """Values of ``by`` in enough unrelated texts, most of them not of one origin; ``seen`` has by, origin, doc."""
-    return (
-        seen.groupBy(by, "origin").agg(F.count_distinct("doc").alias("texts"))
-        .groupBy(by).agg(F.count("*").alias("origins"), F.sum("texts").alias("texts"), F.max("texts").alias("most"))
-        .where((F.col("origins") >= DOCUMENTS) & (2 * F.col("most") <= F.col("texts"))).select(by)
-    )
+    """Values of ``by`` in enough unrelated texts; ``seen`` has by, origin."""
+    return seen.select(by, "origin").distinct().groupBy(by).agg(F.count("*").alias("n")).where(F.col("n") >= DOCUMENTS).select(by)
 
 
 def recurring_bodies(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """``body`` of every line whose template recurs; ``lines`` has leaf, body, origin, doc of each line."""
+    """``body`` of every line whose template recurs; ``lines`` has leaf, body, origin of each line."""
     leaves = checked_broadcast(materialize(_recurring(lines, "leaf"), "leaves"))
     # the words of lines in recurring leaves, once for each different line
     different = materialize(
@@ -77,7 +97,7 @@ def recurring_bodies(docs: DataFrame, lines: DataFrame) -> DataFrame:
                                      F.count_if(F.col("word") != "<*>").alias("words"), F.max(word.rlike(r"\p{L}")).alias("letters"))
         .where(F.col("letters") & (F.col("constant") >= CONSTANT * F.col("words"))).select("leaf", "body", "template")
     )
-    known = materialize(lines.join(templates, ["leaf", "body"]).select("template", "body", "origin", "doc"), "templates")
+    known = materialize(lines.join(templates, ["leaf", "body"]).select("template", "body", "origin"), "templates")
     return known.join(_recurring(known, "template"), "template").select("body").distinct()
 
 
@@ -90,13 +110,14 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     document and are treated alike.
     """
     rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"), F.xxhash64(text).alias("doc"))
+    texts = rows.where("text is not null").select("doc", "text")
     # beside an explode, expressions are worked out once for each line: those of the text come first
-    marked = rows.where("text is not null").select(
-        "doc", _origin(F.col("text")).alias("origin"), line_marks(F.col("text")).alias("lines"),
-    ).select("doc", "origin", F.explode("lines").alias("line"))
-    lines = materialize(marked.select("doc", "origin", "line.leaf", "line.body").distinct(), "line-marks")
+    marked = texts.select("doc", line_marks(F.col("text")).alias("lines")).select("doc", F.explode("lines").alias("line"))
+    lines = materialize(
+        marked.select("doc", "line.leaf", "line.body").distinct().join(checked_broadcast(materialize(near_copies(texts), "origins")), "doc", "left")
+        .withColumn("origin", F.coalesce("origin", "doc")), "line-marks")
     drops = (
-        lines.select("doc", "body").join(recurring_bodies(rows.where("text is not null"), lines), "body")
+        lines.select("doc", "body").join(recurring_bodies(texts, lines), "body")
         .groupBy("doc").agg(F.collect_set("body").alias("bodies"))
     )
     left = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("bodies", F.xxhash64(line_words(line))))
