@@ -8,6 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelkit.operators.ranks import exact_quantiles
+from panelkit.session import materialize
+
 QUARTILES = (0.25, 0.5, 0.75)
 
 
@@ -55,9 +58,9 @@ def summary_statistics(
     """Per column: n, min, p25, median, mean, sd, p75, max over its non-NULL values.
 
     ``exact=True`` interpolates quartiles between order statistics (position
-    (n - 1) q); it buffers each column's values, so use it for panel-sized
-    inputs.  ``exact=False`` uses a mergeable quantile sketch whose rank error is
-    at most n / ``accuracy``, for long tables of any size.
+    (n - 1) q), found by rank over ranges of values, so no task holds a whole
+    column.  ``exact=False`` takes one pass with a mergeable quantile sketch
+    whose rank error is at most n / ``accuracy``.
     """
     long = _long_values(df, cols, name_col, "__v")
     return summarize(long, [name_col], "__v", exact=exact, accuracy=accuracy)
@@ -69,32 +72,30 @@ def summarize(
     value: str,
     exact: bool = True,
     accuracy: int = 10_000,
-    quartiles: bool = True,
 ) -> DataFrame:
     """Grouped n, min, quartiles, mean, sample sd and max of ``value`` (NULLs skipped)."""
     v = F.col(value)
-    if exact:
-        q = F.percentile(v, F.array(*[F.lit(p) for p in QUARTILES]))
-    else:
-        q = F.percentile_approx(v, list(QUARTILES), accuracy)
-    grouped = df.groupBy(*keys).agg(
+    names = ["p25", "median", "p75"]
+    aggs = [
         F.count(v).cast("bigint").alias("n"),
         F.min(v).cast("double").alias("min"),
-        q.alias("__q"),
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("sd"),
         F.max(v).cast("double").alias("max"),
-    )
+    ]
+    if exact:
+        # Read by the plain aggregate and by the search for ranks: computed once.
+        df = materialize(df.select(*keys, value), "summary-values")
+        quartiles = exact_quantiles(df, keys, value, QUARTILES, names)
+        same = [F.col(f"s.{k}").eqNullSafe(F.col(f"q.{k}")) for k in keys]
+        grouped = df.groupBy(*keys).agg(*aggs).alias("s").join(quartiles.alias("q"), same, "left").select("s.*", *names)
+    else:
+        sketch = F.percentile_approx(v, list(QUARTILES), accuracy).alias("__q")
+        grouped = df.groupBy(*keys).agg(*aggs, sketch).withColumns(
+            {name: F.col("__q")[i].cast("double") for i, name in enumerate(names)}
+        )
     return grouped.select(
-        *keys,
-        "n",
-        "min",
-        F.col("__q")[0].cast("double").alias("p25"),
-        F.col("__q")[1].cast("double").alias("median"),
-        "mean",
-        F.when(F.col("n") >= 2, F.col("sd")).alias("sd"),
-        F.col("__q")[2].cast("double").alias("p75"),
-        "max",
+        *keys, "n", "min", "p25", "median", "mean", F.when(F.col("n") >= 2, F.col("sd")).alias("sd"), "p75", "max"
     )
 
 
