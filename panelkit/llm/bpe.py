@@ -168,9 +168,11 @@ class TokenAutomaton:
         return " ".join([labels[i] for i in ids.tolist() if i in labels])
 
 
-def encode_texts(texts: Column, tokenizer: Broadcast) -> Column:
+def encode_texts(texts: Column, tokenizer: Broadcast, decode: bool) -> Column:
     """Struct column ``(ids array<int>, decoded string)`` of the whole texts; null counts as empty.
 
+    Without ``decode`` the second field is null.
+
     ``tokenizer`` is a broadcast ``{"definition": ...}``.  A Python worker keeps a broadcast
     value from task to task: it adds the automaton to it, and with that the words it has met.
     """
@@ -180,6 +182,7 @@ def encode_texts(texts: Column, tokenizer: Broadcast) -> Column:
         kept = tokenizer.value
         automaton = kept.get("automaton") or kept.setdefault("automaton", TokenAutomaton(kept["definition"]))
         kind = pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
+        labels = automaton.decode if decode else lambda ids: None
         for batch in batches:
             parts = [pa.array([], kind)]
             for at in range(0, len(batch), 200):
@@ -187,21 +190,22 @@ def encode_texts(texts: Column, tokenizer: Broadcast) -> Column:
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 parts.append(pa.StructArray.from_arrays(
                     [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids))),
-                     pa.array(map(automaton.decode, ids), pa.string())], fields=list(kind)))
+                     pa.array(map(labels, ids), pa.string())], fields=list(kind)))
             yield pa.concat_arrays(parts)
 
     return run(texts)
 
 
-def encode_documents(docs: DataFrame, definition: str, text: str = "text") -> DataFrame:
-    """``docs`` with ``token_ids`` (the encoding of ``text``) and ``decoded`` (the labels those ids stand for).
+def encode_documents(docs: DataFrame, definition: str, text: str = "text", decode: bool = True) -> DataFrame:
+    """``docs`` with ``token_ids`` (the encoding of ``text``) and, on ``decode``, ``decoded`` (the labels those ids stand for).
 
     Null and empty texts get no ids and an empty string.  Input columns of
     these two names are replaced; every row, repeated ones too, gives one row.
     """
     tokenizer = docs.sparkSession.sparkContext.broadcast({"definition": definition})
-    out = docs.withColumn("token_ids", encode_texts(F.col(text), tokenizer))
-    return out.withColumns({"decoded": F.col("token_ids.decoded"), "token_ids": F.col("token_ids.ids")})
+    out = docs.withColumn("token_ids", encode_texts(F.col(text), tokenizer, decode))
+    decoded = {"decoded": F.col("token_ids.decoded")} if decode else {}
+    return out.withColumns({**decoded, "token_ids": F.col("token_ids.ids")})
 
 
 def read_definition(path: str | None = None) -> str:
