@@ -51,6 +51,20 @@ def scaled_inverse(mat: np.ndarray, rcond: float = 1e-12) -> tuple[np.ndarray, l
     return inv / np.outer(safe, safe), absorbed
 
 
+def solve_determined(mat: np.ndarray, rhs: np.ndarray, scale: np.ndarray, rtol: float = 1e-10) -> np.ndarray:
+    """Solution of ``mat @ b = rhs`` for symmetric ``mat``, NaN where the equations leave a coefficient open.
+
+    ``scale`` holds each column's sum of squares before effects were removed: what
+    is left of a column that the effects absorb is rounding, small beside it.
+    """
+    d = np.sqrt(np.where(scale > 0, scale, 1.0))
+    values, vectors = np.linalg.eigh(mat / np.outer(d, d))
+    usable = values > rtol
+    open_ended = (np.abs(vectors[:, ~usable]) > 1e-5).any(axis=1)
+    out = vectors[:, usable] @ ((vectors[:, usable].T @ (rhs / d)) / values[usable]) / d
+    return np.where(open_ended, np.nan, out)
+
+
 def _linear(cols: Sequence[str], coef: Sequence[float]) -> Column:
     return F.expr(sq.linear(cols, coef))
 
@@ -331,7 +345,7 @@ def fit_twfe_iv(
     szz_inv, _ = scaled_inverse(szz)
     xpx = sxz @ szz_inv @ sxz.T
     xpx_inv, _ = scaled_inverse(xpx)
-    beta = xpx_inv @ (sxz @ szz_inv @ szy)
+    beta = xpx_inv @ (sxz @ szz_inv @ szy) if w.n_obs else np.full(len(xc), np.nan)
 
     endog_col = w.columns[endogenous[0]]
     gamma = szz_inv @ mom[iz, pos[endog_col]]
@@ -339,7 +353,7 @@ def fit_twfe_iv(
     r = F.col(endog_col) - _linear(zc, gamma)
     sums = w.frame.agg(F.sum(e * e).alias("rss"), F.sum(r * r).alias("rss_fs")).first()
     df_fs = w.n_obs - w.n_entities - w.n_periods + 1 - len(zc)
-    s2_fs = float(sums["rss_fs"]) / df_fs if df_fs > 0 else float("nan")
+    s2_fs = float(sums["rss_fs"] or 0.0) / df_fs if df_fs > 0 else float("nan")
     q = len(instruments)
     g = gamma[:q]
     v = szz_inv[:q, :q] * s2_fs
@@ -352,7 +366,7 @@ def fit_twfe_iv(
         terms=regressors,
         beta=beta,
         cov_unscaled=xpx_inv,
-        rss=float(sums["rss"]),
+        rss=float(sums["rss"] or 0.0),
         n_obs=w.n_obs,
         n_entities=w.n_entities,
         n_periods=w.n_periods,
@@ -378,10 +392,11 @@ class PooledFit:
 
     @property
     def r2(self) -> float:
-        return 1.0 - self.rss / self.tss
+        return 1.0 - self.rss / self.tss if self.tss > 0 else float("nan")
 
     def coefficient_table(self) -> list[dict]:
-        s2 = self.rss / self.df_resid
+        """Rows of term, estimate, std_error, t_stat, p_value and r2; errors are NaN without degrees of freedom."""
+        s2 = self.rss / self.df_resid if self.df_resid > 0 else float("nan")
         se = np.sqrt(np.clip(np.diag(self.cov_unscaled) * s2, 0.0, None))
         rows = []
         for i, term in enumerate(self.terms):
@@ -414,7 +429,8 @@ def fit_pooled(
     mean_texts = [f"avg({sq.quote(c)}) AS __m{i}" for i, c in enumerate(cols)]
     means_row = data.agg(*sq.exprs([*mean_texts, "count(1) AS __n"])).first()
     n = int(means_row["__n"])
-    mean = np.array([float(means_row[f"__m{i}"]) for i in range(len(cols))])
+    # without rows there are no means, and nothing can be estimated
+    mean = np.array([float(means_row[f"__m{i}"]) if n else np.nan for i in range(len(cols))])
     centred = data.select(*sq.exprs([f"{sq.quote(c)} - {sq.double(m)} AS {sq.quote(c)}" for c, m in zip(cols, mean)]))
     mom, _ = cross_products(centred, cols)
     sxx = mom[1:, 1:]
@@ -425,15 +441,15 @@ def fit_pooled(
     intercept = mean[0] - xbar @ slopes
     k = len(regressors)
     cov = np.zeros((k + 1, k + 1))
-    cov[0, 0] = 1.0 / n + xbar @ inv @ xbar
+    cov[0, 0] = (1.0 / n if n else np.nan) + xbar @ inv @ xbar
     cov[0, 1:] = cov[1:, 0] = -(inv @ xbar)
     cov[1:, 1:] = inv
     e = F.col(outcome) - _linear(regressors, slopes)
-    rss = float(centred.agg(F.sum(e * e)).first()[0])
+    rss = float(centred.agg(F.sum(e * e)).first()[0] or 0.0)
     return PooledFit(
         outcome=outcome,
         terms=[intercept_name, *regressors],
-        beta=np.concatenate([[intercept], slopes]),
+        beta=np.concatenate([[intercept], slopes]) if n else np.full(k + 1, np.nan),
         cov_unscaled=cov,
         rss=rss,
         tss=float(mom[0, 0]),

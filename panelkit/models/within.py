@@ -19,10 +19,12 @@ Spark passes and one small solve:
    ``x̃ = x - mean_i - γ_t + g_i``, with ``γ`` passed as literals.
 
 The period system has one row and column per period, so the dimension with few
-levels belongs in ``time``; the two effects are symmetric and may be swapped.  For
-panels with many levels in both, the caller can ask for ``method="alternating"``:
-demeaning to a tolerance, which writes each sweep and fails loudly if it does
-not converge.
+levels belongs in ``time``; the two effects are symmetric and may be swapped.
+
+For panels with many levels in both, such as customers and days, the caller asks
+for ``method="gradient"``: conjugate gradients on the same period system.  Its
+products are joins and grouped sums over the distinct (entity, period) links, so
+neither a column per period nor a matrix is ever made.
 """
 
 from __future__ import annotations
@@ -65,16 +67,17 @@ def within_transform(
     keep: Sequence[str] = (),
     method: str = "exact",
     rcond: float = 1e-10,
-    tol: float = 1e-11,
-    max_sweeps: int = 10_000,
+    tol: float = 1e-13,
+    max_steps: int = 1_000,
     checkpoint: bool = True,
 ) -> WithinResult:
     """Remove entity and period effects from ``cols`` (rows with NULL in them are dropped).
 
-    ``method`` is "exact" or "alternating"; it never depends on the data.
+    ``method`` is "exact" or "gradient"; it never depends on the data.  ``tol`` is
+    the part of the period system's right side that "gradient" may leave.
     """
-    if method not in ("exact", "alternating"):
-        raise ValueError(f"method must be 'exact' or 'alternating', not {method!r}")
+    if method not in ("exact", "gradient"):
+        raise ValueError(f"method must be 'exact' or 'gradient', not {method!r}")
     cols = list(cols)
     base = df.select(entity, time, *[c for c in keep if c not in (entity, time)], *cols).dropna(
         subset=[entity, time, *cols]
@@ -82,8 +85,8 @@ def within_transform(
     if checkpoint:
         # Several passes read the input: materialise it once in the shared checkpoint folder.
         base = materialize(base, "within-input")
-    if method == "alternating":
-        return _alternating(base, entity, time, cols, suffix, tol, max_sweeps)
+    if method == "gradient":
+        return _gradient(base, entity, time, cols, suffix, tol, max_steps)
     periods = sorted(r[0] for r in base.select(time).distinct().collect())
     return _exact(base, entity, time, periods, cols, suffix, rcond, checkpoint)
 
@@ -159,40 +162,55 @@ def _exact(
     )
 
 
-def _alternating(
-    base: DataFrame, entity: str, time: str, cols: list[str], suffix: str, tol: float, max_sweeps: int
+def _gradient(
+    base: DataFrame, entity: str, time: str, cols: list[str], suffix: str, tol: float, max_steps: int
 ) -> WithinResult:
-    names = {c: f"{c}{suffix}" for c in cols}
-    cur = materialize(
-        base.select("*", *sq.exprs([f"{sq.quote(c)} AS {sq.quote(names[c])}" for c in cols])), "within-sweep"
-    )
-    work = list(names.values())
-    # Tolerance is relative to the input's largest magnitude, taken once: demeaning
-    # never moves values far beyond it, so the sweeps need no pass of their own for it.
-    scale = cur.agg(F.max(F.greatest(*[F.abs(F.col(w)) for w in work], F.lit(1.0)))).first()[0]
-    mean_texts = [f"avg({sq.quote(w)}) AS __a{j}" for j, w in enumerate(work)]
-
-    def subtract(df: DataFrame, means: DataFrame, key: str) -> DataFrame:
-        return df.join(means, key).select(
-            *[c for c in df.columns if c not in work],
-            *sq.exprs([f"{sq.quote(w)} - __a{j} AS {sq.quote(w)}" for j, w in enumerate(work)]),
-        )
+    k = range(len(cols))
+    quoted = [sq.quote(c) for c in cols]
+    links = materialize(base.groupBy(F.col(entity).alias("__e"), F.col(time).alias("__t")).agg(
+        F.count(F.lit(1)).cast("double").alias("__n"), *sq.exprs([f"sum({c}) AS __s{j}" for j, c in zip(k, quoted)])), "within-links")
+
+    def net_of_means(values: DataFrame, names: list[str]) -> DataFrame:
+        """Per period, the entity means of ``names`` (given per link or period) summed over the period's rows."""
+        means = values.groupBy("__e").agg(F.sum("__n").alias("__rows"), *sq.exprs([f"sum({c}) AS __m{j}" for j, c in zip(k, names)]))
+        return links.select("__e", "__t", "__n").join(means, "__e").groupBy("__t").agg(
+            *sq.exprs([f"sum(__n * __m{j} / __rows) AS __c{j}" for j in k]))
+
+    # r is what is left of the right side, p the direction of the next step, g the period effects so far
+    sums = links.groupBy("__t").agg(F.sum("__n").alias("__rows"), *sq.exprs([f"sum(__s{j}) AS __b{j}" for j in k]))
+    state = materialize(sums.join(net_of_means(links, [f"__s{j}" for j in k]), "__t").select(
+        "__t", "__rows", *sq.exprs([f"__b{j} - __c{j} AS __r{j}" for j in k]),
+        *sq.exprs([f"(__b{j} - __c{j}) / __rows AS __p{j}" for j in k]), *sq.exprs([f"0.0D AS __g{j}" for j in k])), "within-step")
+    weighted = lambda a, b: [f"sum(__{a}{j} * __{b}{j} / __rows)" for j in k]
+    dot = lambda df, sums: np.array([float(v or 0.0) for v in df.selectExpr(*sums).first()])
+    start = left = dot(state, weighted("r", "r"))
+    # a column that the entity effects alone absorb leaves rounding only, small beside its own sum of squares
+    floor = dot(base, [f"sum({c} * {c})" for c in quoted]) * 1e-30
+    for _ in range(max_steps):
+        moving = left > np.maximum(tol * tol * start, floor)
+        if not moving.any():
+            break
+        applied = net_of_means(links.join(state.select("__t", *[f"__p{j}" for j in k]), "__t"), [f"__n * __p{j}" for j in k])
+        state = materialize(state.join(applied, "__t").select(
+            *state.columns, *sq.exprs([f"__rows * __p{j} - __c{j} AS __q{j}" for j in k])), "within-step")
+        found = dot(state, [*[f"sum(__p{j} * __q{j})" for j in k], *weighted("r", "q"), *weighted("q", "q")]).reshape(3, -1)
+        step = np.where(moving & (found[0] > 0), left / np.where(found[0] > 0, found[0], 1.0), 0.0)
+        after = np.maximum(left - 2 * step * found[1] + step * step * found[2], 0.0)
+        turn = np.where(moving, after / np.where(left > 0, left, 1.0), 0.0)
+        rest = lambda j: f"(__r{j} - {sq.double(step[j])} * __q{j})"
+        state = state.select(
+            "__t", "__rows", *sq.exprs([f"{rest(j)} AS __r{j}" for j in k]),
+            *sq.exprs([f"{rest(j)} / __rows + {sq.double(turn[j])} * __p{j} AS __p{j}" for j in k]),
+            *sq.exprs([f"__g{j} + {sq.double(step[j])} * __p{j} AS __g{j}" for j in k]))
+        left = np.where(moving, dot(state, weighted("r", "r")), left)
+    else:
+        raise RuntimeError(f"conjugate gradients did not converge in {max_steps} steps")
 
-    for _ in range(max_sweeps):
-        # The entity means open the sweep and also tell whether the last sweep converged
-        # (after a period step, entity means are what is left to remove).
-        means = cur.groupBy(entity).agg(*sq.exprs(mean_texts)).persist(StorageLevel.MEMORY_AND_DISK)
-        worst = means.agg(
-            F.max(F.greatest(*[F.abs(F.col(f"__a{j}")) for j in range(len(work))], F.lit(0.0)))
-        ).first()[0]
-        if worst is None or worst <= tol * scale:
-            means.unpersist()
-            dims = cur.agg(
-                F.count(F.lit(1)), F.countDistinct(entity), F.countDistinct(time)
-            ).first()
-            return WithinResult(cur, names, int(dims[0]), int(dims[1]), int(dims[2]), "alternating")
-        step = subtract(cur, means, entity)
-        step = subtract(step, step.groupBy(time).agg(*sq.exprs(mean_texts)), time)
-        cur = materialize(step, "within-sweep")
-        means.unpersist()
-    raise RuntimeError(f"alternating demeaning did not converge in {max_sweeps} sweeps")
+    names = {c: f"{c}{suffix}" for c in cols}
+    effects = state.select(F.col("__t").alias(time), *[f"__g{j}" for j in k])
+    free = base.join(effects, time).select(*base.columns, *sq.exprs([f"{c} - __g{j} AS __f{j}" for j, c in zip(k, quoted)]))
+    means = free.groupBy(entity).agg(*sq.exprs([f"avg(__f{j}) AS __m{j}" for j in k]))
+    frame = materialize(free.join(means, entity).select(
+        *base.columns, *sq.exprs([f"__f{j} - __m{j} AS {sq.quote(names[c])}" for j, c in zip(k, cols)])), "within")
+    n_obs, n_entities = links.groupBy("__e").agg(F.sum("__n").alias("n")).agg(F.sum("n"), F.count(F.lit(1))).first()
+    return WithinResult(frame, names, int(n_obs or 0), n_entities, state.count(), "gradient")

@@ -118,7 +118,7 @@ def stacked_bands(
 
 
 def histogram(
-    values: DataFrame, group: str, value: str, bins: int = 30
+    values: DataFrame, group: str, value: str, bins: int = 30, edge_slack: float = 0.0
 ) -> DataFrame:
     """One histogram per group on shared, centred bins, with counts and densities.
 
@@ -127,9 +127,11 @@ def histogram(
     the highest used one, empty bins with count 0.  ``density = count / (group
     size * width)``; with a single bin (all values equal) the width is zero, the
     bin is 0 at the common value and the density is NULL.  Only the global min and
-    max reach the driver.
+    max reach the driver.  ``edge_slack``, in bin widths, keeps values that rounding
+    pushed just over an edge in the lower bin.
     """
     v = F.col(value)
+    shift = 0.5 + edge_slack
     data = values.filter(v.isNotNull()).select(group, v.alias("__x"))
     lo, hi = data.agg(F.min("__x"), F.max("__x")).first()
     if lo is None:
@@ -138,7 +140,7 @@ def histogram(
         )
     width = (hi - lo) / (bins - 1) if hi > lo else 0.0
     if width > 0:
-        bin_expr = F.ceil(F.col("__x") / F.lit(width) - F.lit(0.5)).cast("bigint")
+        bin_expr = F.ceil(F.col("__x") / F.lit(width) - F.lit(shift)).cast("bigint")
     else:
         bin_expr = F.lit(0).cast("bigint")
     binned = data.withColumn("bin", bin_expr)
@@ -146,7 +148,7 @@ def histogram(
     sizes = binned.groupBy(group).agg(F.count(F.lit(1)).alias("__size"))
     # Bins are monotone in x, so the lowest and highest used bins are those of min and max.
     if width > 0:
-        b_lo, b_hi = math.ceil(lo / width - 0.5), math.ceil(hi / width - 0.5)
+        b_lo, b_hi = math.ceil(lo / width - shift), math.ceil(hi / width - shift)
     else:
         b_lo = b_hi = 0
     grid = sizes.select(group, "__size", F.explode(F.sequence(F.lit(b_lo).cast("bigint"), F.lit(b_hi).cast("bigint"))).alias("bin"))

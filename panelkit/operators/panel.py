@@ -98,21 +98,3 @@ def encode_factor(
     base = F.element_at(offset, F.col("__part")) if offset is not None else F.lit(0)
     return local.select(col, (base + F.col("__local")).cast("int").alias(level_col), count_col)
 
-
-def attach_series(
-    panel: DataFrame,
-    long_df: DataFrame,
-    keys: Sequence[str],
-    series_col: str,
-    value_col: str,
-    names: Sequence[str],
-    column_name=lambda s: s,
-) -> DataFrame:
-    """Left-join several long series to a panel as columns, in one pivot and one join.
-
-    ``long_df`` must hold at most one row per (keys, series); a pivot would hide
-    duplicates.  The panel fixes the row set: no row is added or dropped.
-    """
-    wide = long_df.groupBy(*keys).pivot(series_col, list(names)).agg(F.max(value_col))
-    wide = wide.select(*keys, *[F.col(n).alias(column_name(n)) for n in names])
-    return panel.join(wide, list(keys), "left")

@@ -72,3 +72,23 @@ def previous_observed(
     return df.withColumn(prev_time_col, F.lag(time, 1).over(w)).withColumn(
         change_col, F.col(col) - F.lag(col, 1).over(w)
     )
+
+
+def state_spells(df: DataFrame, entity: str, time: str, state: str) -> DataFrame:
+    """Longest runs of consecutive periods in which an entity keeps one state.
+
+    ``df`` has one row per (entity, period) and no NULL state; a missing period
+    ends a run.  Returns ``entity``, ``state``, ``first``, ``last`` and ``next``,
+    the state right after the run (NULL if the entity has no row there).
+
+    Within one state, the period minus the row's number stays the same as long as
+    no period is missing, which names the run.
+    """
+    following = F.max(state).over(_window([entity], time).rangeBetween(1, 1))
+    run = F.col(time) - F.row_number().over(_window([entity, state], time))
+    return (
+        df.select(entity, time, state, following.alias("__next"), run.alias("__run"))
+        .groupBy(entity, state, "__run")
+        .agg(F.min(time).alias("first"), F.max(time).alias("last"), F.max_by("__next", time).alias("next"))
+        .drop("__run")
+    )

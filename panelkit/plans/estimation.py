@@ -15,7 +15,13 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from panelkit.models import cluster_covariance, fit_pooled, fit_twfe, fit_twfe_iv, t_two_sided_p, within_transform
 from panelkit.models.linear import FixedEffectsFit
-from panelkit.plans.panel import ENTITY, INSTRUMENT, REGRESSORS, SHARES, TIME, PanelInputs, model_frame_from
+from panelkit.models.leave_out import leave_one_out
+from panelkit.operators.panel import panel_dimensions as dimensions_of
+from panelkit.plans.panel import (
+    ENTITY, INSTRUMENT, PUBLISHED_REGRESSORS, REGRESSORS, SHARES, TIME, PanelInputs, complete_rows, model_frame_from, panel_rows,
+    published_sample_from,
+)
+from panelkit.session import scratch_path
 
 OUTCOME = "share_elected"
 ENDOGENOUS = "log_resource_index"
@@ -217,23 +223,82 @@ COMPARE_COLUMN_LABELS = {
 }
 
 
-def compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The three share models side by side: estimates, HC3 double-clustered errors, stars, N and F."""
-    fits = _fits(spark, base_dir)
-    parts = cluster_covariance(fits, hc3=True)
+def _comparison(spark: SparkSession, fits: list[FixedEffectsFit], extra: dict[str, object] | None = None) -> DataFrame:
+    """One row per (outcome, term) of fits that share a sample, with both kinds of errors, stars, N and F.
+
+    ``extra`` adds whole numbers that are the same on every row.  The error
+    columns say in their metadata which covariance they use.
+    """
+    extra = extra or {}
     rows = []
-    for fit, part in zip(fits, parts):
+    for fit, part in zip(fits, cluster_covariance(fits, hc3=True)):
         robust = [None] * fit.k if part.undefined else _double_cluster_se(part)
         for t, b, s, c in zip(fit.terms, fit.beta, robust, fit.classical_se()):
             p = t_two_sided_p(float(b) / s, fit.df_resid) if s else None
-            rows.append((fit.outcome, t, _num(b), _num(s), _num(c), _num(p), stars(p), fit.n_obs, _num(fit.f_stat)))
+            rows.append((fit.outcome, t, _num(b), _num(s), _num(c), _num(p), stars(_num(p)), fit.n_obs, _num(fit.f_stat),
+                         _num(fit.f_p_value), *extra.values()))
     schema = _schema(
         ("outcome", StringType()), ("term", StringType()), ("estimate", DoubleType()), ("std_error", DoubleType()),
         ("classical_std_error", DoubleType()), ("p_value", DoubleType()), ("stars", StringType()),
-        ("n_obs", LongType()), ("f_stat", DoubleType()),
+        ("n_obs", LongType()), ("f_stat", DoubleType()), ("f_p_value", DoubleType()), *[(name, LongType()) for name in extra],
     )
     df = spark.createDataFrame(rows, schema)
     return df.select(
         *[F.col(c).alias(c, metadata={"covariance": COMPARE_COLUMN_LABELS[c]}) if c in COMPARE_COLUMN_LABELS else F.col(c)
           for c in df.columns]
     )
+
+
+def _published(table: DataFrame, path: str) -> DataFrame:
+    """``table`` written to ``path`` (replacing an earlier run) and read back."""
+    table.write.mode("overwrite").parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def compare_models(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The three share models side by side: estimates, HC3 double-clustered errors, stars, N and F.
+
+    The table is written to ``out_dir`` and returned as written.
+    """
+    table = _comparison(spark, _fits(spark, base_dir)).drop("f_p_value")
+    return _published(table, out_dir or scratch_path(spark, "compare_models"))
+
+
+def published_share_models(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The main results table: three governance shares on extraction, GDP, population and ten sectors.
+
+    Unlike :func:`compare_models` it controls for population and also uses rows
+    without an instrument.  ``min_periods`` and ``max_periods`` are the fewest and
+    most rows of one territory.  The table is written to ``out_dir`` and returned
+    as written.
+    """
+    fits = fit_twfe(published_sample_from(PanelInputs.read(spark, base_dir)), ENTITY, TIME, SHARES, PUBLISHED_REGRESSORS)
+    size = dimensions_of(fits[0].within.frame, ENTITY, TIME).first()
+    table = _comparison(spark, fits, {"n_territories": size["n_entities"], "min_periods": size["min_periods"], "max_periods": size["max_periods"]})
+    table = table.select(
+        "outcome", "term", "estimate", "std_error", "classical_std_error", "p_value", "stars", "n_obs",
+        "n_territories", "min_periods", "max_periods", "f_stat", "f_p_value",
+    )
+    return _published(table, out_dir or scratch_path(spark, "published_share_models"))
+
+
+def baseline_share_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The elected-mayor share on extraction and GDP per capita alone, with territory and year effects.
+
+    All panel rows with these three values count, so the sample is larger than
+    that of the full models.
+    """
+    regressors = [ENDOGENOUS, "log_gdp_pc"]
+    sample = complete_rows(panel_rows(spark, base_dir).select(ENTITY, TIME, OUTCOME, *regressors), [OUTCOME, *regressors])
+    fit = fit_twfe(sample, ENTITY, TIME, [OUTCOME], regressors)[0]
+    shared = (fit.n_obs, fit.df_resid, _num(fit.r2), _num(fit.adj_r2), _num(fit.f_stat), _num(fit.f_p_value))
+    rows = [(r["term"], *[_num(r[c]) for c in ("estimate", "std_error", "t_stat", "p_value")], *shared) for r in fit.coefficient_table()]
+    return spark.createDataFrame(
+        rows, "term string, estimate double, std_error double, t_stat double, p_value double, n_obs bigint, df bigint, "
+        "r2 double, adj_r2 double, f_stat double, f_p_value double")
+
+
+def leave_one_territory_out(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Does a single region drive the published extraction effect?  Its coefficient without each territory in turn."""
+    sample = published_sample_from(PanelInputs.read(spark, base_dir))
+    return leave_one_out(sample, ENTITY, TIME, OUTCOME, PUBLISHED_REGRESSORS, ENDOGENOUS)

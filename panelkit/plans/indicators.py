@@ -354,6 +354,64 @@ SELECT series, territory, year, CASE WHEN idx > 0 THEN ln(idx) END AS log_index
 """
 
 
+def activity_chain_indices_from(df: DataFrame) -> DataFrame:
+    """``(kind_of_activity, territory, year, log_index)`` of every activity that has constant-price figures."""
+    rows = df.filter(F.col("units").contains(CONSTANT_PRICES))
+    latest = latest_revision(rows, ["kind_of_activity", "territory", "year"], "id", {"v": parse_decimal("value")})
+    factors = latest.withColumn("__factor", F.col("v") / 100).filter(F.col("__factor").isNotNull())
+    chained = chain_index(factors, ["kind_of_activity", "territory"], "year", "__factor", "__index", "log_index")
+    return chained.select("kind_of_activity", "territory", "year", "log_index")
+
+
+ACTIVITY_CHAIN_INDICES_SQL = f"""
+WITH f AS (SELECT kind_of_activity, territory, year, ({PARSE_SQL}) / 100 AS factor
+           FROM ({_latest_sql(f"units LIKE '%{CONSTANT_PRICES}%'", "kind_of_activity, territory, year")})),
+c AS (SELECT *, product(factor) OVER (PARTITION BY kind_of_activity, territory ORDER BY year
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS idx
+      FROM f WHERE factor IS NOT NULL)
+SELECT kind_of_activity, territory, year, CASE WHEN idx > 0 THEN ln(idx) END AS log_index FROM c
+"""
+
+
+def index_revision_impact_from(df: DataFrame) -> DataFrame:
+    """Chained index of the first published figures beside that of the latest ones.
+
+    Both vintages come from one grouped pass and one window; a year that only
+    one of them has stays, with NULL for the other.
+    """
+    v = parse_decimal("value") / 100
+    vintages = df.filter(F.col("units").contains(CONSTANT_PRICES)).groupBy("kind_of_activity", "territory", "year").agg(
+        F.min_by(v, "id").alias("first"), F.max_by(v, "id").alias("latest")
+    ).filter(F.col("first").isNotNull() | F.col("latest").isNotNull())
+    w = Window.partitionBy("kind_of_activity", "territory").orderBy("year").rowsBetween(Window.unboundedPreceding, 0)
+    index = lambda c: F.when(F.col(c).isNotNull(), F.product(F.col(c)).over(w)).alias(f"{c}_index")
+    return vintages.select("kind_of_activity", "territory", "year", index("first"), index("latest")).withColumn(
+        "ratio", safe_ratio("latest_index", "first_index")
+    )
+
+
+def index_revision_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far later revisions of yearly growth figures moved the chained index of every activity and territory."""
+    return index_revision_impact_from(indicator_obs(spark, base_dir))
+
+
+_VINTAGE_SQL = f"""
+SELECT kind_of_activity, territory, year, product(factor) OVER (
+         PARTITION BY kind_of_activity, territory ORDER BY year ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS idx
+FROM (SELECT kind_of_activity, territory, year, ({PARSE_SQL}) / 100 AS factor FROM (
+        SELECT *, row_number() OVER (PARTITION BY kind_of_activity, territory, year ORDER BY id __ORDER__) AS __rn
+        FROM indicator_obs WHERE units LIKE '%{CONSTANT_PRICES}%') WHERE __rn = 1)
+WHERE factor IS NOT NULL
+"""
+
+INDEX_REVISION_IMPACT_SQL = f"""
+SELECT kind_of_activity, territory, year, f.idx AS first_index, l.idx AS latest_index,
+       CASE WHEN f.idx <> 0 THEN l.idx / f.idx END AS ratio
+FROM ({_VINTAGE_SQL.replace("__ORDER__", "ASC")}) f FULL JOIN ({_VINTAGE_SQL.replace("__ORDER__", "DESC")}) l
+USING (kind_of_activity, territory, year)
+"""
+
+
 def home_production_offset_index_from(df: DataFrame, offset: float = 0.001) -> DataFrame:
     """Household-production index with ``offset`` added to each factor so zeros do not absorb it."""
     rows = _constant_price_rows(df, [HOME_PRODUCTION])
@@ -488,3 +546,28 @@ i AS (SELECT territory, year, CASE WHEN gdp_pc <> 0 THEN gdp * 1000.0 / gdp_pc E
              pop AS reported_population FROM w WHERE has > 0)
 SELECT *, CASE WHEN reported_population <> 0 THEN implied_population / reported_population END AS ratio FROM i
 """
+
+
+def sector_value_shares_from(df: DataFrame) -> DataFrame:
+    latest = latest_revision(
+        df.filter(F.col("indicator") == GDP_INDICATOR), ["territory", "year", "kind_of_activity"], "id", {"value": parse_decimal("value")}
+    )
+    is_total = F.col("kind_of_activity") == TOTAL_ACTIVITY
+    total = F.max(F.when(is_total, F.col("value"))).over(Window.partitionBy("territory", "year"))
+    return latest.withColumn("total", total).filter(~is_total).select(
+        "territory", "year", "kind_of_activity", "value", "total", safe_ratio("value", "total").alias("share")
+    )
+
+
+def sector_value_shares(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each activity's share of a territory's reported value added per year: how far regions live on extraction."""
+    return sector_value_shares_from(indicator_obs(spark, base_dir))
+
+
+SECTOR_VALUE_SHARES_SQL = f"""
+WITH v AS (SELECT territory, year, kind_of_activity, {PARSE_SQL} AS value
+           FROM ({_latest_sql(f"indicator = '{GDP_INDICATOR}'", "territory, year, kind_of_activity")}))
+SELECT v.territory, v.year, v.kind_of_activity, v.value, t.value AS total, CASE WHEN t.value <> 0 THEN v.value / t.value END AS share
+FROM v LEFT JOIN v t ON t.territory = v.territory AND t.year = v.year AND t.kind_of_activity = '{TOTAL_ACTIVITY}'
+WHERE v.kind_of_activity <> '{TOTAL_ACTIVITY}'
+"""

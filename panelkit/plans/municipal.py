@@ -14,8 +14,8 @@ from panelkit.functions import (
     text_from,
     year_to_date,
 )
-from panelkit.operators.describe import category_shares, group_count, stacked_bands
-from panelkit.operators.series import previous_observed
+from panelkit.operators.describe import category_shares, group_count, histogram, stacked_bands
+from panelkit.operators.series import previous_observed, state_spells
 from panelkit.session import scratch_path
 from panelkit.sources.tables import read_table
 
@@ -225,6 +225,13 @@ FROM municipal_models GROUP BY 1, 2
 """
 
 
+def yearly_model_from(df: DataFrame) -> DataFrame:
+    """``(oktmo, year, model_eng)`` of municipality-years that have exactly one distinct row."""
+    return df.distinct().groupBy("oktmo", "year").agg(
+        F.count(F.lit(1)).alias("__rows"), F.max(recode("model", MODEL_LABELS)).alias("model_eng")
+    ).filter(F.col("__rows") == 1).drop("__rows")
+
+
 def municipal_model_transitions_from(df: DataFrame) -> DataFrame:
     """Pairs of consecutive years of one municipality, counted by (year, from, to).
 
@@ -233,10 +240,7 @@ def municipal_model_transitions_from(df: DataFrame) -> DataFrame:
     window over one municipality's years (partitioned by oktmo, so no period
     ever becomes one huge task).
     """
-    rows = df.distinct()
-    per_year = rows.groupBy("oktmo", "year").agg(
-        F.count(F.lit(1)).alias("__rows"), F.max(recode("model", MODEL_LABELS)).alias("to_model")
-    ).filter(F.col("__rows") == 1)
+    per_year = yearly_model_from(df).withColumnRenamed("model_eng", "to_model")
     w = Window.partitionBy("oktmo").orderBy("year").rangeBetween(-1, -1)
     pairs = per_year.withColumn("from_model", F.max("to_model").over(w)).filter(
         F.col("from_model").isNotNull() & F.col("to_model").isNotNull()
@@ -269,3 +273,56 @@ s AS (SELECT year, sum(n) AS stayed FROM c WHERE from_model = to_model GROUP BY
 SELECT c.year, from_model, to_model, n, coalesce(s.stayed, 0) AS stayed
 FROM c LEFT JOIN s ON c.year = s.year WHERE from_model <> to_model
 """
+
+
+def governance_spells_from(df: DataFrame) -> DataFrame:
+    spells = state_spells(yearly_model_from(df).filter(F.col("model_eng").isNotNull()), "oktmo", "year", "model_eng")
+    return spells.select(
+        "oktmo", "model_eng", F.col("first").alias("first_year"), F.col("last").alias("last_year"),
+        (F.col("last") - F.col("first") + 1).cast("int").alias("n_years"), F.col("next").alias("next_model"),
+    )
+
+
+def governance_spells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long each municipality keeps one governance model without a break, and which model follows.
+
+    A year without a record, without a model or with contradicting records ends
+    a spell; a model that returns later starts a new one.
+    """
+    return governance_spells_from(municipal_models(spark, base_dir))
+
+
+GOVERNANCE_SPELLS_SQL = f"""
+WITH y AS (SELECT oktmo, year, max({_MODEL_ENG_SQL}) AS model_eng FROM (SELECT DISTINCT * FROM municipal_models)
+           GROUP BY oktmo, year HAVING count(*) = 1 AND max(model) IS NOT NULL),
+r AS (SELECT *, year - row_number() OVER (PARTITION BY oktmo, model_eng ORDER BY year) AS run FROM y),
+s AS (SELECT oktmo, model_eng, min(year) AS first_year, max(year) AS last_year FROM r GROUP BY oktmo, model_eng, run)
+SELECT s.*, CAST(last_year - first_year + 1 AS INTEGER) AS n_years, y.model_eng AS next_model
+FROM s LEFT JOIN y ON y.oktmo = s.oktmo AND y.year = s.last_year + 1
+"""
+
+
+# ---------------------------------------------------------------- chart data
+
+def elected_share_histogram_from(df: DataFrame, bins: int = 30) -> DataFrame:
+    # shares are fractions of small counts: many lie exactly on an edge, where rounding must not decide
+    return histogram(model_shares_by_region_from(df), "year", "share_elected", bins, edge_slack=1e-9)
+
+
+def elected_share_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Regions by their share of elected mayors, per year on 30 shared bins (ridge chart data)."""
+    return elected_share_histogram_from(municipal_models(spark, base_dir))
+
+
+ELECTED_SHARE_HISTOGRAM_SQL = f"""
+WITH v AS (SELECT year, share_elected AS x FROM ({MODEL_SHARES_BY_REGION_SQL}) WHERE share_elected IS NOT NULL),
+m AS (SELECT min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / 29 AS w FROM v),
+b AS (SELECT year, CASE WHEN w > 0 THEN CAST(ceil(x / w - 0.5 - 1e-9) AS BIGINT) ELSE 0 END AS bin FROM v, m),
+sz AS (SELECT year, count(*) AS n FROM b GROUP BY 1),
+sp AS (SELECT min(bin) AS blo, max(bin) AS bhi FROM b),
+g AS (SELECT sz.year, sz.n, s.bin FROM sz, sp, generate_series(sp.blo, sp.bhi) s(bin)),
+c AS (SELECT year, bin, count(*) AS cnt FROM b GROUP BY ALL)
+SELECT g.year, g.bin, CASE WHEN m.w > 0 THEN g.bin * m.w ELSE m.lo END AS center, coalesce(c.cnt, 0) AS count,
+       CASE WHEN m.w > 0 THEN coalesce(c.cnt, 0) / (g.n * m.w) END AS density
+FROM g CROSS JOIN m LEFT JOIN c ON c.year = g.year AND c.bin = g.bin
+"""

@@ -6,8 +6,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.functions import parse_decimal
+from panelkit.functions import is_finite, parse_decimal
 from panelkit.operators.clean import latest_revision
+from panelkit.operators.series import chain_index
 from panelkit.plans.labels import GDP_INDICATOR
 from panelkit.plans.indicators import PARSE_SQL
 from panelkit.session import checked_broadcast, scratch_path
@@ -140,3 +141,64 @@ SELECT h.location, h.year, h.generic_name, h.value AS harmonised, r.reported,
        CASE WHEN r.reported <> 0 THEN h.value / r.reported END AS ratio
 FROM h LEFT JOIN r ON r.territory = h.location AND r.year = h.year AND r.kind_of_activity = h.generic_name
 """
+
+
+def weighted_growth_from(obs: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Growth and chained volume index per location, common sector and year.
+
+    Sections of either classifier version that map to one sector are merged by the
+    mean of their growth, weighted by the value added of the year before.  A
+    section that stands alone needs no weight; among several, those without a
+    positive weight are left out.  Adding the percentages up, or averaging them
+    plainly, would let a tiny section move a large sector.
+    """
+    finite = lambda c: F.when(is_finite(c), F.col(c))
+    latest = latest_revision(
+        obs, ["location", "okved_version", "okved_name", "year"], "id", {"v": finite("value"), "w": finite("base_value")}
+    ).filter(F.col("v").isNotNull())
+    weight = F.when(F.col("w") > 0, F.col("w"))
+    merged = latest.join(_crosswalk(crosswalk), ["okved_version", "okved_name"]).groupBy("location", "generic_name", "year").agg(
+        F.count("v").alias("n"), F.max("v").alias("only"), F.count(weight).alias("n_weighted"),
+        (F.sum(F.col("v") * weight) / F.sum(weight)).alias("mean"),
+    )
+    alone = F.col("n") == 1
+    growth = merged.select(
+        "location", "generic_name", "year", F.when(alone, F.col("only")).otherwise(F.col("mean")).alias("growth"),
+        F.when(alone, F.lit(1)).otherwise(F.col("n_weighted")).cast("bigint").alias("n_sections"),
+    ).filter(F.col("growth").isNotNull())
+    chained = chain_index(
+        growth.withColumn("__factor", F.col("growth") / 100), ["location", "generic_name"], "year", "__factor", "chain_index", "log_index"
+    )
+    return chained.drop("__factor")
+
+
+def harmonized_sector_growth(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Growth and chained volume index of each common sector across the change of classifier.
+
+    Writes the table and a report of the section names that the crosswalk does
+    not know, with their row counts, and returns the table as written.
+    """
+    out_dir = out_dir or scratch_path(spark, "okved_growth")
+    obs, crosswalk = read_table(spark, base_dir, "okved_growth_obs"), read_table(spark, base_dir, "okved_crosswalk")
+    okved_unmatched_labels_from(obs.distinct(), crosswalk).write.mode("overwrite").parquet(f"{out_dir}/unmatched_labels")
+    weighted_growth_from(obs, crosswalk).write.mode("overwrite").parquet(f"{out_dir}/growth")
+    return spark.read.parquet(f"{out_dir}/growth")
+
+
+HARMONIZED_SECTOR_GROWTH_SQL = """
+WITH l AS (SELECT location, okved_version, okved_name, year,
+                  CASE WHEN isfinite(value) THEN value END AS v,
+                  CASE WHEN isfinite(base_value) AND base_value > 0 THEN base_value END AS w
+           FROM (SELECT *, row_number() OVER (PARTITION BY location, okved_version, okved_name, year ORDER BY id DESC) AS __rn
+                 FROM okved_growth_obs) WHERE __rn = 1),
+g AS (SELECT location, generic_name, year,
+             CASE WHEN count(v) = 1 THEN max(v) ELSE sum(v * w) / sum(w) END AS growth,
+             CASE WHEN count(v) = 1 THEN 1 ELSE count(w) END AS n_sections
+      FROM l JOIN okved_crosswalk c ON c.okved_version = l.okved_version AND c.name_by_okved = l.okved_name
+      WHERE v IS NOT NULL GROUP BY ALL),
+c AS (SELECT *, product(growth / 100) OVER (PARTITION BY location, generic_name ORDER BY year
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS chain_index
+      FROM g WHERE growth IS NOT NULL)
+SELECT location, generic_name, year, growth, n_sections, chain_index, CASE WHEN chain_index > 0 THEN ln(chain_index) END AS log_index
+FROM c
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +17,8 @@ from panelkit.operators.series import panel_lag
 from panelkit.plans import indicators as ind
 from panelkit.plans import municipal as mun
 from panelkit.plans import shocks
-from panelkit.plans.labels import SECTOR_COLUMNS, SECTORS
-from panelkit.session import checked_broadcast
+from panelkit.plans.labels import CONSTANT_PRICES, SECTOR_COLUMNS, SECTORS
+from panelkit.session import checked_broadcast, materialize, scratch_path
 from panelkit.sources.tables import read_table
 
 ENTITY, TIME = "territory", "year"
@@ -27,6 +28,9 @@ PANEL_COLUMNS = [
     "gdp", "log_gdp", "gdp_pc", "log_gdp_pc", "population", "oil_shock",
 ]
 REGRESSORS = ["log_resource_index", "log_gdp_pc", "log_gdp", *SECTOR_COLUMNS]
+PANEL_SCHEMA = "territory string, year int, " + ", ".join(f"{c} double" for c in PANEL_COLUMNS[2:])
+# The published models control for population; GDP per capita would say the same beside GDP.
+PUBLISHED_REGRESSORS = ["log_resource_index", "log_gdp", "log_population", *SECTOR_COLUMNS]
 INSTRUMENT = "instrument"
 # Calendar years of a monthly series: a bounded dimension, broadcast after a size check.
 YEARS_MAX_ROWS = 10_000
@@ -86,8 +90,8 @@ def extraction_panel_from(p: PanelInputs) -> DataFrame:
     return _joined_panel(p, sectors=False).select(*PANEL_COLUMNS)
 
 
-def extraction_panel(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Extraction index, governance shares, GDP, GDP per capita and yearly oil shock per territory-year."""
+def panel_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The extraction panel computed from the tables, for jobs that go on from it."""
     return extraction_panel_from(PanelInputs.read(spark, base_dir))
 
 
@@ -99,13 +103,26 @@ def publish_extraction_panel(
     Partitions are overwritten dynamically, so a rerun after a stop replaces
     the years it writes instead of appending to them.  Returns the report row.
     """
-    panel = extraction_panel(spark, base_dir)
-    report = validate_keys(panel, ENTITY, TIME, strict=strict)
-    report.write.mode("overwrite").json(f"{out_dir}/key_report")
-    write_partitioned(panel, f"{out_dir}/panel", TIME)
+    panel = panel_rows(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)  # checked, then written
+    try:
+        validate_keys(panel, ENTITY, TIME, strict=strict).write.mode("overwrite").json(f"{out_dir}/key_report")
+        write_partitioned(panel, f"{out_dir}/panel", TIME)
+    finally:
+        panel.unpersist()
     return spark.read.json(f"{out_dir}/key_report")
 
 
+def extraction_panel(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Extraction index, governance shares, GDP, GDP per capita and yearly oil shock per territory-year.
+
+    The panel is checked for repeated keys and published by year (see
+    :func:`publish_extraction_panel`); what is returned is read from there.
+    """
+    out_dir = out_dir or scratch_path(spark, "extraction_panel")
+    publish_extraction_panel(spark, base_dir, out_dir)
+    return spark.read.schema(PANEL_SCHEMA).parquet(f"{out_dir}/panel").select(*PANEL_COLUMNS)
+
+
 def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
     """Overwrite only the partitions present in ``df`` (idempotent on rerun)."""
     (
@@ -145,7 +162,7 @@ LEFT JOIN ({shocks.YEARLY_OIL_SHOCK_SQL}) o ON o.year = c.year
 
 def validate_panel_keys(spark: SparkSession, base_dir: str, strict: bool = False) -> DataFrame:
     """One report row on the panel key: rows, NULL keys, duplicate keys and their rows; ``strict`` raises if any is wrong."""
-    return validate_keys(extraction_panel(spark, base_dir), ENTITY, TIME, strict=strict)
+    return validate_keys(panel_rows(spark, base_dir), ENTITY, TIME, strict=strict)
 
 
 VALIDATE_PANEL_KEYS_SQL = f"""
@@ -167,7 +184,7 @@ PANEL_DOUBLE_COLUMNS = [c for c in PANEL_COLUMNS if c not in (ENTITY, TIME)]
 
 def summary_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per numeric panel column: n, min, quartiles, mean, sd and max (exact, interpolated)."""
-    return column_statistics(extraction_panel(spark, base_dir), PANEL_DOUBLE_COLUMNS)
+    return column_statistics(panel_rows(spark, base_dir), PANEL_DOUBLE_COLUMNS)
 
 
 _LONG_PANEL_SQL = " UNION ALL ".join(
@@ -186,7 +203,7 @@ GROUP BY "column"
 
 def encode_territory_factor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Level number of each territory in code-point order, with its panel rows."""
-    return encode_factor(extraction_panel(spark, base_dir), ENTITY)
+    return encode_factor(panel_rows(spark, base_dir), ENTITY)
 
 
 ENCODE_TERRITORY_FACTOR_SQL = f"""
@@ -197,7 +214,7 @@ FROM (SELECT territory, count(*) AS n_rows FROM ({EXTRACTION_PANEL_SQL}) WHERE t
 
 def order_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each territory's panel rows numbered in year order, with the territory's row count."""
-    panel = extraction_panel(spark, base_dir).select(ENTITY, TIME)
+    panel = panel_rows(spark, base_dir).select(ENTITY, TIME)
     return number_panel_rows(panel, ENTITY, TIME)
 
 
@@ -218,7 +235,7 @@ def with_lag_and_instrument(panel: DataFrame) -> DataFrame:
 
 def panel_lag_log_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log extraction index one year earlier per territory, NULL after a gap."""
-    lagged = with_lag_and_instrument(extraction_panel(spark, base_dir))
+    lagged = with_lag_and_instrument(panel_rows(spark, base_dir))
     return lagged.select(ENTITY, TIME, "log_resource_index", "lag_log_resource_index")
 
 
@@ -233,7 +250,7 @@ PANEL_LAG_LOG_INDEX_SQL = f"SELECT territory, year, log_resource_index, lag_log_
 
 def shock_exposure_instrument(spark: SparkSession, base_dir: str) -> DataFrame:
     """Yearly oil news shock times the territory's log extraction index one year earlier."""
-    lagged = with_lag_and_instrument(extraction_panel(spark, base_dir))
+    lagged = with_lag_and_instrument(panel_rows(spark, base_dir))
     return lagged.select(ENTITY, TIME, "oil_shock", "lag_log_resource_index", INSTRUMENT)
 
 
@@ -285,27 +302,42 @@ def build_analysis_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     return analysis_panel_from(PanelInputs.read(spark, base_dir))
 
 
-MODEL_FRAME_COLUMNS = [ENTITY, TIME, *SHARES, *REGRESSORS, INSTRUMENT]
+MODEL_FRAME_COLUMNS = [
+    ENTITY, TIME, *SHARES, "log_resource_index", "log_gdp_pc", "log_gdp", "log_population", *SECTOR_COLUMNS, INSTRUMENT,
+]
 
 
-def model_frame_from(p: PanelInputs) -> DataFrame:
-    """Complete-case estimation sample; lags come from the full panel before rows are dropped."""
-    full = analysis_panel_from(p).select(*MODEL_FRAME_COLUMNS)
+def complete_rows(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows whose ``columns`` are all present and finite."""
     keep = F.lit(True)
-    for c in [*SHARES, *REGRESSORS, INSTRUMENT]:
+    for c in columns:
         keep = keep & is_finite(c)
-    return full.filter(keep)
+    return df.filter(keep)
+
+
+def model_frame_from(p: PanelInputs) -> DataFrame:
+    """Complete-case estimation sample; lags come from the full panel before rows are dropped."""
+    full = analysis_panel_from(p).withColumn("log_population", safe_log("population"))
+    return complete_rows(full.select(*MODEL_FRAME_COLUMNS), MODEL_FRAME_COLUMNS[2:])
+
+
+def published_sample_from(p: PanelInputs) -> DataFrame:
+    """Rows with the three shares and the published regressors; the instrument plays no part."""
+    columns = [*SHARES, *PUBLISHED_REGRESSORS]
+    full = _joined_panel(p).withColumn("log_population", safe_log("population"))
+    return complete_rows(full.select(ENTITY, TIME, *columns), columns)
 
 
 def model_frame(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Outcomes, 13 regressors and the instrument on complete, finite rows."""
+    """Outcomes, regressors and the instrument on complete, finite rows."""
     return model_frame_from(PanelInputs.read(spark, base_dir))
 
 
 MODEL_FRAME_SQL = f"""
 SELECT {", ".join(MODEL_FRAME_COLUMNS)}
-FROM (SELECT *, oil_shock * lag_log_resource_index AS instrument FROM ({_WITH_SECTORS_SQL}))
-WHERE {" AND ".join(f"{c} IS NOT NULL AND isfinite({c})" for c in [*SHARES, *REGRESSORS, INSTRUMENT])}
+FROM (SELECT *, oil_shock * lag_log_resource_index AS instrument, CASE WHEN population > 0 THEN ln(population) END AS log_population
+      FROM ({_WITH_SECTORS_SQL}))
+WHERE {" AND ".join(f"{c} IS NOT NULL AND isfinite({c})" for c in MODEL_FRAME_COLUMNS[2:])}
 """
 
 
@@ -360,7 +392,7 @@ SELECT name, 'municipal' AS side, n_years FROM r WHERE name NOT IN (SELECT name
 
 def scatter_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     """Elected-mayor share against log extraction index, reduced to grid cells per year."""
-    panel = extraction_panel(spark, base_dir)
+    panel = panel_rows(spark, base_dir)
     return binned_scatter(panel, TIME, "log_resource_index", "share_elected", 0.1, 5.0)
 
 
@@ -372,6 +404,19 @@ GROUP BY ALL
 """
 
 
+def elected_share_gdp_grid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Elected-mayor share against log GDP per capita, reduced to grid cells per year."""
+    return binned_scatter(panel_rows(spark, base_dir), TIME, "log_gdp_pc", "share_elected", 0.1, 5.0)
+
+
+ELECTED_SHARE_GDP_GRID_SQL = f"""
+SELECT year, CAST(floor(log_gdp_pc / 0.1) AS BIGINT) AS xbin, CAST(floor(share_elected / 5) AS BIGINT) AS ybin,
+       count(*) AS n, avg(log_gdp_pc) AS mean_x, avg(share_elected) AS mean_y
+FROM ({EXTRACTION_PANEL_SQL}) WHERE log_gdp_pc IS NOT NULL AND share_elected IS NOT NULL
+GROUP BY ALL
+"""
+
+
 def resource_index_histogram_from(indicators: DataFrame, bins: int = 30) -> DataFrame:
     values = ind.resource_chain_index_from(indicators).select(TIME, "log_resource_index")
     return histogram(values, TIME, "log_resource_index", bins)
@@ -423,3 +468,39 @@ SELECT series, year, count(log_index) AS n, avg(log_index) AS mean,
        min(log_index) AS min, quantile_cont(log_index, 0.5) AS median, max(log_index) AS max
 FROM ({ind.SECTOR_CHAIN_INDICES_SQL}) GROUP BY series, year
 """
+
+
+def sector_panel_coverage_from(p: PanelInputs) -> DataFrame:
+    panel = materialize(extraction_panel_from(p).select(ENTITY, TIME), "panel-keys")
+    indices = ind.activity_chain_indices_from(p.indicators).filter(F.col("log_index").isNotNull())
+    covered = panel.join(indices, [ENTITY, TIME]).groupBy("kind_of_activity").agg(
+        F.count(F.lit(1)).alias("n_covered"), F.countDistinct(ENTITY).alias("n_territories"),
+        F.min(TIME).alias("first_year"), F.max(TIME).alias("last_year"),
+    )
+    activities = p.indicators.filter(F.col("units").contains(CONSTANT_PRICES)).select("kind_of_activity").distinct()
+    n_panel = F.lit(panel.count()).cast("bigint")
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    return activities.join(covered, "kind_of_activity", "left").select(
+        "kind_of_activity", n_panel.alias("n_panel"), count("n_covered"),
+        F.when(n_panel > 0, F.coalesce("n_covered", F.lit(0)) / n_panel).alias("coverage"),
+        count("n_territories"), "first_year", "last_year",
+    )
+
+
+def sector_panel_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For how much of the panel each activity has a volume index: the ground for choosing the sectors in the models."""
+    return sector_panel_coverage_from(PanelInputs.read(spark, base_dir))
+
+
+SECTOR_PANEL_COVERAGE_SQL = f"""
+WITH p AS (SELECT territory, year FROM ({EXTRACTION_PANEL_SQL})),
+a AS (SELECT DISTINCT kind_of_activity FROM indicator_obs WHERE units LIKE '%{CONSTANT_PRICES}%'),
+c AS (SELECT kind_of_activity, count(*) AS n_covered, count(DISTINCT territory) AS n_territories,
+             min(year) AS first_year, max(year) AS last_year
+      FROM p JOIN ({ind.ACTIVITY_CHAIN_INDICES_SQL}) i USING (territory, year) WHERE log_index IS NOT NULL GROUP BY 1),
+n AS (SELECT count(*) AS n_panel FROM p)
+SELECT a.kind_of_activity, n_panel, coalesce(n_covered, 0) AS n_covered,
+       CASE WHEN n_panel > 0 THEN coalesce(n_covered, 0) / n_panel END AS coverage,
+       coalesce(n_territories, 0) AS n_territories, first_year, last_year
+FROM a CROSS JOIN n LEFT JOIN c ON c.kind_of_activity = a.kind_of_activity
+"""

@@ -47,6 +47,11 @@ OKVED_INDICATOR_OBS = _schema(
     ("value", DoubleType()),
 )
 
+OKVED_GROWTH_OBS = _schema(
+    *[(f.name, f.dataType) for f in OKVED_INDICATOR_OBS.fields],
+    ("base_value", DoubleType()),
+)
+
 MUNICIPAL_MODELS = _schema(
     ("region", StringType()),
     ("municipality", StringType()),
@@ -71,6 +76,7 @@ OKVED_CROSSWALK = _schema(
 SCHEMAS: dict[str, StructType] = {
     "indicator_obs": INDICATOR_OBS,
     "okved_indicator_obs": OKVED_INDICATOR_OBS,
+    "okved_growth_obs": OKVED_GROWTH_OBS,
     "municipal_models": MUNICIPAL_MODELS,
     "oil_shock_months": OIL_SHOCK_MONTHS,
     "okved_crosswalk": OKVED_CROSSWALK,

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("indicator_obs", "okved_indicator_obs", "municipal_models", "oil_shock_months", "okved_crosswalk",
+TABLES = ("indicator_obs", "okved_indicator_obs", "okved_growth_obs", "municipal_models", "oil_shock_months", "okved_crosswalk",
           "lineitem", "orders")
 
 

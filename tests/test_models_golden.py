@@ -101,10 +101,10 @@ def test_pooled(panel):
     assert fit.r2 == pytest.approx(0.705276, abs=1e-6)
 
 
-def test_within_sums_to_zero_and_alternating_agrees(panel):
+def test_within_sums_to_zero_and_gradient_agrees(panel):
     exact = within_transform(panel, "entity", "year", ["y", "x1"])
-    alt = within_transform(panel, "entity", "year", ["y", "x1"], method="alternating")
-    assert exact.method == "exact" and alt.method == "alternating"
+    alt = within_transform(panel, "entity", "year", ["y", "x1"], method="gradient")
+    assert exact.method == "exact" and alt.method == "gradient"
     a = {(r["entity"], r["year"]): r["y_within"] for r in exact.frame.collect()}
     b = {(r["entity"], r["year"]): r["y_within"] for r in alt.frame.collect()}
     assert a.keys() == b.keys()

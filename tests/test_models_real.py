@@ -92,12 +92,12 @@ def test_within_first_stage_matches_numpy_and_iv(spark, frame):
     assert got[INSTRUMENT].instrument_f == pytest.approx(iv.first_stage_f, rel=1e-8)
 
 
-def test_alternating_within_agrees_with_exact_on_real_sample(spark, frame):
+def test_gradient_within_agrees_with_exact_on_real_sample(spark, frame):
     df = spark.createDataFrame(frame)
     cols = ["share_elected", "log_gdp"]
     exact = within_transform(df, ENTITY, TIME, cols)
-    alt = within_transform(df, ENTITY, TIME, cols, method="alternating")
-    assert exact.method == "exact" and alt.method == "alternating"
+    alt = within_transform(df, ENTITY, TIME, cols, method="gradient")
+    assert exact.method == "exact" and alt.method == "gradient"
     assert (alt.n_obs, alt.n_entities, alt.n_periods) == (exact.n_obs, exact.n_entities, exact.n_periods)
     a = exact.frame.toPandas().set_index([ENTITY, TIME]).sort_index()
     b = alt.frame.toPandas().set_index([ENTITY, TIME]).sort_index()

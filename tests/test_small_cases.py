@@ -127,3 +127,30 @@ def test_decimal_parse_matches_rule_on_random_text(spark):
         assert value == want, raw
         blank = raw is None or raw.strip(" ") in ("NA", "")
         assert status == ("null" if blank else "ok" if want is not None else "bad"), raw
+
+
+def test_spells_of_a_state(spark):
+    from panelkit.operators.series import state_spells
+
+    rows = [("a", y, s) for y, s in [(1, "x"), (2, "x"), (3, "y"), (4, "x"), (6, "x"), (7, "x")]] + [("b", 2, "x")]
+    got = {tuple(r) for r in state_spells(spark.createDataFrame(rows, "e string, t int, s string"), "e", "t", "s").collect()}
+    assert got == {("a", "x", 1, 2, "y"), ("a", "y", 3, 3, "x"), ("a", "x", 4, 4, None), ("a", "x", 6, 7, None), ("b", "x", 2, 2, None)}
+
+
+def test_growth_of_merged_sections_is_weighted(spark):
+    """Made-up sections: two that merge, one without a weight, one alone with a zero weight, a revision and an unknown name."""
+    from panelkit.plans.okved import weighted_growth_from
+    from panelkit.sources.tables import OKVED_CROSSWALK, OKVED_GROWTH_OBS
+
+    def row(i, name, year, value, weight):
+        return (i, "01", "L", "volume", "v2", "A", name, "percent", year, value, weight)
+
+    obs = [row(1, "shops", 2017, 110.0, 30.0), row(2, "repair", 2017, 90.0, 10.0), row(3, "shops", 2018, 120.0, None),
+           row(4, "repair", 2018, 50.0, 5.0), row(5, "farms", 2017, 80.0, 0.0), row(6, "farms", 2017, 200.0, 0.0),
+           row(7, "unknown", 2017, 1.0, 1.0), row(8, "shops", 2019, 120.0, 0.0), row(9, "repair", 2019, 50.0, float("nan")),
+           row(10, "repair", 2020, float("inf"), 5.0), row(11, "shops", 2020, 50.0, None)]
+    crosswalk = [("v2", "shops", "trade"), ("v2", "repair", "trade"), ("v2", "farms", "farming")]
+    got = weighted_growth_from(spark.createDataFrame(obs, OKVED_GROWTH_OBS), spark.createDataFrame(crosswalk, OKVED_CROSSWALK))
+    rows = {(r.generic_name, r.year): (r.growth, r.n_sections, round(r.chain_index, 12)) for r in got.collect()}
+    assert rows == {("trade", 2017): (105.0, 2, 1.05), ("trade", 2018): (50.0, 1, 0.525), ("trade", 2020): (50.0, 1, 0.2625),
+                    ("farming", 2017): (200.0, 1, 2.0)}
