@@ -2,20 +2,26 @@
 
 Columns are found by their header names, in any order, and read as text, then
 trimmed; ``NA`` and empty fields become NULL; numbers are parsed
-with :func:`panelkit.functions.parse_decimal`.  Files are read line by line
-(``multiLine`` off), so large exports split across tasks.
+with :func:`panelkit.functions.parse_decimal`.  Quoted fields may hold line
+breaks, and large files still split across tasks (:mod:`panelkit.sources.records`).
 """
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from panelkit.functions import parse_decimal
+from panelkit.functions.sql_text import quote
+from panelkit.session import materialize
+from panelkit.sources.records import quoted_records, text_blocks
 from panelkit.sources.tables import INDICATOR_OBS, MUNICIPAL_MODELS
 
 MISSING_TEXT = ("NA", "")
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_delimited_text(spark: SparkSession, path: str, columns: StructType, sep: str) -> DataFrame:
@@ -23,22 +29,23 @@ def read_delimited_text(spark: SparkSession, path: str, columns: StructType, sep
 
     Further columns are left out.  A declared column that the header lacks is an
     error, and so is a file whose header differs from the others in the folder.
+    Header names hold no line breaks.  Blank lines are skipped.
     """
-    return (
-        spark.read.options(
-            header=True,
-            enforceSchema=False,
-            sep=sep,
-            quote='"',
-            escape='"',
-            nullValue="NA",
-            encoding="UTF-8",
-            multiLine=False,
-            mode="FAILFAST",
-        )
-        .csv(path)
-        .select(*columns.fieldNames())
-    )
+    options = {"sep": sep, "quote": '"', "escape": '"', "nullValue": "NA", "mode": "FAILFAST"}
+    blocks = materialize(text_blocks(spark, path), "text-blocks")
+    headers = blocks.where("start = 0").select(F.rtrim(F.ltrim("first_line", F.lit(BYTE_ORDER_MARK)), F.lit("\r")).alias("line")).distinct()
+    found = [next(csv.reader([r["line"]], delimiter=sep)) for r in headers.limit(2).collect()]
+    if len(found) != 1:
+        raise ValueError(f"the files in {path} differ in their headers" if found else f"{path} has no header")
+    lacking = set(columns.fieldNames()) - set(found[0])
+    if lacking:
+        raise ValueError(f"the header lacks {', '.join(sorted(lacking))}")
+    if blocks.where("broken").isEmpty():  # no field holds a line break: every line is a record
+        return spark.read.options(**options, header=True, enforceSchema=False, encoding="UTF-8").csv(path).select(*columns.fieldNames())
+    ddl = ", ".join(f"{quote(name)} string" for name in found[0])
+    records = quoted_records(spark, path, blocks).select(F.rtrim("record", F.lit("\r")).alias("record")).where("record <> ''")
+    return records.select(F.from_csv("record", ddl, options).alias("r")).select(
+        *[F.col("r").getField(name).alias(name) for name in columns.fieldNames()])
 
 
 def clean_text(c: str):

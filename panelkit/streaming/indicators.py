@@ -1,103 +1,79 @@
-"""Latest-revision indicator table, loaded in id-range batches or as a file stream."""
+"""The latest figure of every regional series, kept up to date from deliveries or from a stream of files.
 
-from __future__ import annotations
+"Highest id wins" does not depend on the order of arrival, and a row that comes
+twice changes nothing.  So rows are only ever appended, by Spark's own writers,
+and one grouped ``max_by`` finds the latest ones on reading.
+"""
 
-import random
-import uuid
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.session import scratch_path
+from panelkit.functions import parse_decimal
+from panelkit.operators.clean import latest_revision
+from panelkit.session import path_exists, scratch_path
 from panelkit.sources.tables import INDICATOR_OBS, read_table, table_files
-from panelkit.streaming.revisions import RevisionTable
 
+SERIES_KEY = ["territory", "indicator", "kind_of_activity", "units", "year"]
+TABLE = ("territory string, indicator string, kind_of_activity string, units string, year int, "
+         "id bigint, okato string, value double")
 
-def id_ranges(df: DataFrame, n_batches: int) -> list[tuple[int, int]]:
-    """Split the id span into ``n_batches`` contiguous ranges (only min and max reach the driver)."""
-    lo, hi = df.agg(F.min("id"), F.max("id")).first()
-    if lo is None:
-        return []
-    step = max(1, -(-(hi - lo + 1) // n_batches))
-    return [(a, min(a + step - 1, hi)) for a in range(lo, hi + 1, step)]
 
+def parsed(rows: DataFrame) -> DataFrame:
+    """The columns of the kept table, with the value as a number."""
+    return rows.select(*SERIES_KEY, "id", "okato", parse_decimal("value").alias("value"))
 
-def balanced_id_ranges(df: DataFrame, n_batches: int, rel_error: float = 0.001) -> list[tuple[int, int]]:
-    """Contiguous id ranges covering the id span, each holding about the same number of rows.
 
-    Cut points are approximate quantiles of ``id`` (a mergeable sketch; only
-    ``n_batches - 1`` numbers reach the driver), so a dense stretch of ids is
-    split over several batches instead of landing in one.  Copies of one id
-    stay in one range; a batch pre-aggregates them before its shuffle.
-    """
-    lo, hi = df.agg(F.min("id"), F.max("id")).first()
-    if lo is None:
-        return []
-    cuts = df.approxQuantile("id", [i / n_batches for i in range(1, n_batches)], rel_error)
-    ends = sorted({int(c) for c in cuts if lo <= c < hi}) + [hi]
-    starts = [lo] + [e + 1 for e in ends[:-1]]
-    return list(zip(starts, ends))
-
-
-def upsert_batches(spark: SparkSession, source: DataFrame, table_dir: str, n_batches: int = 8, seed: int = 7,
-                   delivery: str | None = None) -> DataFrame:
-    """Merge ``source`` into the table batch by batch, in shuffled order, skipping committed batches.
-
-    Batches are id ranges balanced by row count.  A named ``delivery`` writes
-    its range plan next to the table; a rerun under the same name after a stop
-    reads that plan and resumes with the uncommitted batches.  Another name, or
-    none, merges the whole source, whatever ids the table has seen.  Rows with a NULL id belong to no range and are merged as a batch
-    of their own.
+def latest(rows: DataFrame) -> DataFrame:
+    """Of parsed rows, the one with the highest id per series and year."""
+    found = latest_revision(rows, SERIES_KEY, "id", {"okato": "okato", "value": "value"})
+    return found.select(*SERIES_KEY, "id", "okato", "value")
+
+
+def merge_deliveries(spark: SparkSession, deliveries: dict[str, DataFrame], table_dir: str) -> DataFrame:
+    """Add named deliveries of raw rows to the table, and return its latest rows.
+
+    A delivery is one folder, complete or not there at all.  After a stop, the same
+    call goes on with the deliveries that are missing; one that is there is not
+    written again.  Deliveries may overlap and come in any order.
     """
-    table = RevisionTable(spark, table_dir, delivery or uuid.uuid4().hex)
-    ranges = table.batch_plan(lambda: balanced_id_ranges(source, n_batches))
-    order = list(range(len(ranges)))
-    random.Random(seed).shuffle(order)
-    for b in order:
-        if not table.is_committed(b):
-            lo, hi = ranges[b]
-            table.merge(source.filter(F.col("id").between(lo, hi)), b)
-    if not table.is_committed(len(ranges)):
-        table.merge(source.filter(F.col("id").isNull()), len(ranges))
-    return table.read()
+    for name, rows in deliveries.items():
+        if not path_exists(spark, f"{table_dir}/delivery={name}/_SUCCESS"):
+            parsed(rows).write.mode("overwrite").parquet(f"{table_dir}/delivery={name}")
+    return latest(spark.read.schema(TABLE).parquet(table_dir))
 
 
-def upsert_indicator_batch(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Latest revision per series-year, built from id-range batches merged in any order."""
-    return upsert_batches(spark, read_table(spark, base_dir, "indicator_obs"), table_dir or scratch_path(spark, "indicator_latest"))
+def upsert_indicator_batch(
+    spark: SparkSession, base_dir: str, table_dir: str | None = None, delivery: str = "first"
+) -> DataFrame:
+    """Merge the indicator rows of a folder into the kept table, as one delivery, and return the latest figures."""
+    rows = read_table(spark, base_dir, "indicator_obs")
+    return merge_deliveries(spark, {delivery: rows}, table_dir or scratch_path(spark, "indicator_latest"))
 
 
-def stream_into_revision_table(
+def stream_into_table(
     spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, file_glob: str = "*.parquet",
     files_per_trigger: int = 1_000,
 ) -> DataFrame:
-    """Run a file stream of raw indicator rows into the table until the folder is drained.
+    """Append raw rows from new files of a folder to the table, and return its latest rows.
 
-    Progress (files read per micro-batch) is kept in ``checkpoint_dir``; a
-    micro-batch replayed after a restart keeps its id and overwrites its own
-    batch folder, so rows are neither lost nor doubled.
+    Spark's checkpoint remembers which files were read, and the log of its file
+    sink which rows belong to the table, so a restart neither loses nor doubles any.
     """
-    table = RevisionTable(spark, table_dir)
     stream = (
         spark.readStream.schema(INDICATOR_OBS)
         .option("pathGlobFilter", file_glob)
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(source_dir)
     )
-    query = (
-        stream.writeStream.foreachBatch(lambda df, epoch: table.merge(df, epoch))
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return table.read()
+    parsed(stream).writeStream.format("parquet").option("checkpointLocation", checkpoint_dir).trigger(
+        availableNow=True).start(table_dir).awaitTermination()
+    return latest(spark.read.schema(TABLE).parquet(table_dir))
 
 
 def stream_indicator_ingest(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the indicator rows into the latest-revision table, restartable from its checkpoint."""
     work = work_dir or scratch_path(spark, "indicator_stream")
     source, files = table_files(spark, base_dir, "indicator_obs")
-    return stream_into_revision_table(
-        spark, source, f"{work}/table", f"{work}/checkpoint", file_glob=files
-    )
+    return stream_into_table(spark, source, f"{work}/table", f"{work}/checkpoint", file_glob=files)

@@ -5,82 +5,41 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from panelkit.plans.indicators import resource_chain_index_from
+from panelkit.plans.labels import EXTRACTION
 from panelkit.plans.municipal import model_shares_by_region_from
 from panelkit.sources.tables import read_table
 from panelkit.streaming.indicators import (
-    balanced_id_ranges, id_ranges, stream_indicator_ingest, stream_into_revision_table, upsert_batches)
+    latest, merge_deliveries, parsed, stream_indicator_ingest, stream_into_table, upsert_indicator_batch)
 from panelkit.streaming.municipal import stream_municipal_shares, stream_shares
-from panelkit.streaming.revisions import RevisionTable, reduce_latest
+from panelkit.streaming.volumes import STREAM_VOLUME_INDICES_SQL, stream_indices, stream_volume_indices
+from tests.oracle import assert_matches
 
 
 def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def _plan_must_exist():
-    raise AssertionError("the batch plan should have been read, not made")
-
-
-def test_balanced_ranges_split_dense_ids(spark):
-    # Ids crowd at the start of their span: an even split of the span would put almost
-    # every row in the first batch.
-    ids = list(range(1, 1001)) + [10_000, 20_000, 40_000]
-    df = spark.createDataFrame([(i,) for i in ids], "id bigint")
-    even = id_ranges(df, 4)
-    assert sum(1 for i in ids if even[0][0] <= i <= even[0][1]) >= 1000
-    ranges = balanced_id_ranges(df, 4)
-    assert ranges[0][0] == 1 and ranges[-1][1] == 40_000
-    assert all(a[1] + 1 == b[0] for a, b in zip(ranges, ranges[1:]))
-    sizes = [sum(1 for i in ids if lo <= i <= hi) for lo, hi in ranges]
-    assert sum(sizes) == len(ids) and max(sizes) <= 300
-
-
-def test_resume_keeps_the_written_batch_plan(spark, data_root, tmp_path):
-    src = read_table(spark, os.path.join(data_root, "odd"), "indicator_obs")
-    expected = _rows(reduce_latest(src))
-    first = upsert_batches(spark, src, str(tmp_path / "t"), n_batches=4, delivery="may")
-    table = RevisionTable(spark, str(tmp_path / "t"), "may")
-    plan = table.batch_plan(_plan_must_exist)
-    # A rerun asking for another batch count still uses the boundaries it started with.
-    again = upsert_batches(spark, src, str(tmp_path / "t"), n_batches=7, delivery="may")
-    assert table.batch_plan(_plan_must_exist) == plan
-    assert _rows(first) == expected and _rows(again) == expected
-
-
-def test_upsert_any_order_replay_and_resume(spark, data_root, tmp_path):
+def test_deliveries_in_any_order_and_after_a_stop(spark, data_root, tmp_path):
     src = read_table(spark, os.path.join(data_root, "odd"), "indicator_obs")
-    expected = _rows(reduce_latest(src))
-    a = upsert_batches(spark, src, str(tmp_path / "a"), n_batches=5, seed=1, delivery="may")
-    b = upsert_batches(spark, src, str(tmp_path / "b"), n_batches=5, seed=2)
-    assert _rows(a) == expected and _rows(b) == expected
-    table = RevisionTable(spark, str(tmp_path / "a"), "may")
-    plan = table.batch_plan(_plan_must_exist)
-    assert len(plan) <= 5 and plan[0][0] == min(r[0] for r in src.select("id").dropna().collect())
-    lo, hi = plan[2]
-    table.merge(src.filter(F.col("id").between(lo, hi)), 2)
-    assert _rows(table.read()) == expected
-    # A batch cut short (no commit marker) is ignored and rewritten on resume.
-    committed = sorted(table.committed())
-    os.remove(os.path.join(committed[0].replace("file:", ""), "_SUCCESS"))
-    assert len(table.committed()) == len(committed) - 1
-    again = upsert_batches(spark, src, str(tmp_path / "a"), n_batches=5, seed=1, delivery="may")
-    assert _rows(again) == expected and len(table.committed()) == len(committed)
-    table.compact(99)
-    assert _rows(table.read()) == expected and len(table.committed()) == 1
-
-
-def test_later_delivery_adds_rows_within_old_id_ranges(spark, data_root, tmp_path):
-    src = read_table(spark, os.path.join(data_root, "sf0.001"), "indicator_obs")
-    half = upsert_batches(spark, src.where("id % 2 = 0"), str(tmp_path / "t"), n_batches=3)
-    assert half.count() < reduce_latest(src).count()
-    assert _rows(upsert_batches(spark, src, str(tmp_path / "t"), n_batches=3)) == _rows(reduce_latest(src))
+    expected = _rows(latest(parsed(src)))
+    parts = {f"p{i}": src.where(F.pmod(F.hash("id"), 3) == i) for i in range(3)} | {"again": src.where("id % 2 = 0")}
+    half = merge_deliveries(spark, dict(list(parts.items())[:2]), str(tmp_path / "a"))
+    assert half.count() < len(expected)
+    assert _rows(merge_deliveries(spark, parts, str(tmp_path / "a"))) == expected
+    # A delivery cut short has no mark of completion: it is written again, the others are not.
+    os.remove(tmp_path / "a" / "delivery=p1" / "_SUCCESS")
+    before = os.stat(tmp_path / "a" / "delivery=p0").st_mtime_ns
+    assert _rows(merge_deliveries(spark, dict(reversed(parts.items())), str(tmp_path / "a"))) == expected
+    assert os.stat(tmp_path / "a" / "delivery=p0").st_mtime_ns == before
+    assert _rows(upsert_indicator_batch(spark, os.path.join(data_root, "odd"))) == expected
 
 
 def test_streams_read_a_table_that_is_a_folder(spark, data_root, tmp_path):
     base = os.path.join(data_root, "sf0.001")
     for name in ("indicator_obs", "municipal_models"):
         read_table(spark, base, name).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
-    assert _rows(stream_indicator_ingest(spark, str(tmp_path))) == _rows(reduce_latest(read_table(spark, base, "indicator_obs")))
+    assert _rows(stream_indicator_ingest(spark, str(tmp_path))) == _rows(latest(parsed(read_table(spark, base, "indicator_obs"))))
     assert stream_municipal_shares(spark, str(tmp_path)).count() == stream_municipal_shares(spark, base).count() > 0
 
 
@@ -100,11 +59,11 @@ def test_indicator_stream_restart(spark, data_root, tmp_path):
         nulls.coalesce(1).write.parquet(str(tmp_path / "nulls"))
         for f in (tmp_path / "nulls").glob("*.parquet"):
             shutil.copy(f, flat / "batch9.parquet")
-    expected = _rows(reduce_latest(src))
+    expected = _rows(latest(parsed(src)))
     table, ck = str(tmp_path / "table"), str(tmp_path / "ck")
-    stream_into_revision_table(spark, str(flat), table, ck)
+    stream_into_table(spark, str(flat), table, ck)
     # Restart on the same checkpoint: nothing new to read, nothing doubled.
-    out = stream_into_revision_table(spark, str(flat), table, ck)
+    out = stream_into_table(spark, str(flat), table, ck)
     assert _rows(out) == expected
 
 
@@ -139,13 +98,12 @@ def test_indicator_stream_resumes_with_older_revisions_arriving_later(spark, dat
             shutil.copy(f, feed / target)
 
     land("newer", "0.parquet")
-    first = stream_into_revision_table(spark, str(feed), table, ck)
-    assert _rows(first) == _rows(reduce_latest(newer))
+    first = stream_into_table(spark, str(feed), table, ck)
+    assert _rows(first) == _rows(latest(parsed(newer)))
     # The stream stopped; older revisions land afterwards and the restart reads only them.
     land("older", "1.parquet")
-    resumed = stream_into_revision_table(spark, str(feed), table, ck)
-    assert _rows(resumed) == _rows(reduce_latest(src))
-    assert len(RevisionTable(spark, table).committed()) == 2
+    resumed = stream_into_table(spark, str(feed), table, ck)
+    assert _rows(resumed) == _rows(latest(parsed(src)))
 
 
 def test_share_stream_restart_updates_earlier_years(spark, data_root, tmp_path):
@@ -174,12 +132,29 @@ def test_share_stream_restart_updates_earlier_years(spark, data_root, tmp_path):
     assert _rows(resumed) == _rows(model_shares_by_region_from(everything))
 
 
-def test_upsert_of_an_empty_source(spark, data_root, tmp_path):
+def test_empty_delivery(spark, data_root, tmp_path):
     src = read_table(spark, os.path.join(data_root, "odd"), "indicator_obs").limit(0)
-    assert balanced_id_ranges(src, 4) == []
-    out = upsert_batches(spark, src, str(tmp_path / "empty"), n_batches=4, delivery="may")
+    out = merge_deliveries(spark, {"first": src}, str(tmp_path / "empty"))
     assert out.count() == 0
     assert out.columns == ["territory", "indicator", "kind_of_activity", "units", "year", "id", "okato", "value"]
-    assert RevisionTable(spark, str(tmp_path / "empty"), "may").batch_plan(_plan_must_exist) == []
-    again = upsert_batches(spark, src, str(tmp_path / "empty"), n_batches=4, delivery="may")
-    assert again.count() == 0
+
+
+def test_volume_indices_for_any_order_of_arrival(spark, data_root, tmp_path):
+    """Years out of order, late revisions, repeated rows and a restart between files end in the same indices."""
+    base = os.path.join(data_root, "odd")
+    src = read_table(spark, base, "indicator_obs").where("units like '%постоянных%'").cache()
+    late = (F.col("year") < 2008) | (F.pmod(F.hash("id"), 5) == 0)
+    for name, part in (("a", src.where(~late)), ("b", src.where(late)), ("c", src.where("year = 2010"))):
+        part.coalesce(1).write.parquet(str(tmp_path / name))
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    for i, names in enumerate((["a"], ["b", "c"])):
+        for name in names:
+            for f in (tmp_path / name).glob("*.parquet"):
+                shutil.copy(f, feed / f"{name}.parquet")
+        out = stream_indices(spark, str(feed), str(tmp_path / "work"), files_per_trigger=1)
+    assert_matches(out, STREAM_VOLUME_INDICES_SQL, base)
+    assert_matches(stream_volume_indices(spark, base), STREAM_VOLUME_INDICES_SQL, base)
+    known = resource_chain_index_from(src)
+    both = out.where(F.col("kind_of_activity") == EXTRACTION).join(known, ["territory", "year"])
+    assert both.where("abs(chain_index - resource_index) <= 1e-9 * resource_index").count() == known.count() > 0

@@ -2,12 +2,14 @@
 
 import io
 import os
+import random
 import zipfile
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from panelkit.sources.delimited import read_indicator_csv, read_municipal_csv
+from panelkit.sources.records import text_blocks
+from panelkit.sources.sinks import read_csv, write_bucketed, write_csv
 from panelkit.sources.tables import OIL_SHOCK_MONTHS
 from panelkit.sources.workbooks import read_workbook_sheet
 
@@ -51,10 +53,58 @@ def test_columns_are_matched_by_header_name(spark, tmp_path):
     lacking = tmp_path / "lacking"
     lacking.mkdir()
     (lacking / "part.csv").write_text("region,year\nR,2010\n", encoding="utf-8")
-    with pytest.raises(AnalysisException):
+    with pytest.raises(ValueError):
         read_municipal_csv(spark, str(lacking))
 
 
+@pytest.fixture
+def small_splits(spark):
+    """Files are read in blocks of about 700 bytes."""
+    names = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
+    for name, value in names.items():
+        spark.conf.set(name, value)
+    yield
+    for name in names:
+        spark.conf.unset(name)
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_line_breaks_in_quotes_over_several_splits(spark, tmp_path, small_splits, end):
+    """Made-up records: fields with line breaks, doubled quotes and separators, some longer than a split."""
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice(["a", "é", "\n", '"', ",", " b", "\r\n", "x" * rng.randint(1, 30)]) for _ in range(rng.randint(1, 12)))
+    want = []
+    for part in range(2):
+        rows = [("R", f"m{part}-{i}", "01", "T", 2010, f"<{word() * (150 if i % 40 == 7 else 1)}>") for i in range(120)]
+        with open(tmp_path / f"{part}.csv", "w", encoding="utf-8", newline="") as f:
+            f.write("\ufeff" * part + "region,municipality,oktmo,mun_type,year,model" + end)
+            f.writelines(",".join('"' + str(c).replace('"', '""') + '"' for c in r) + end for r in rows)
+        want += rows
+    got = read_municipal_csv(spark, str(tmp_path))
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+    assert text_blocks(spark, str(tmp_path)).count() > 20
+
+
+def test_report_reads_back_row_for_row(spark, tmp_path):
+    """Made-up texts that CSV readers tend to take for something else."""
+    texts = [None, "", "NA", "\\N", "\\", "a\nb", "a\r\nb", ' "x", ', "null", " ", "é;,\t"]
+    df = spark.createDataFrame([(i, t, None if i % 2 else i / 3) for i, t in enumerate(texts)], "id int, `a text` string, v double")
+    write_csv(df.repartition(2), str(tmp_path / "report"))
+    assert sorted(map(tuple, read_csv(spark, str(tmp_path / "report"), df.schema).collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_bucketed_tables_join_without_a_shuffle(spark, tmp_path):
+    rows = [(f"t{i % 40}", 2000 + i // 40, float(i)) for i in range(400)]
+    tables = []
+    for name in ("left", "right"):
+        df = spark.createDataFrame(rows, f"territory string, year int, {name} double").repartition(3)
+        tables.append(write_bucketed(df, f"bucketed_{name}", str(tmp_path / name), ["territory", "year"], 4))
+    joined = tables[0].hint("merge").join(tables[1], ["territory", "year"])
+    plan = joined._jdf.queryExecution().toString().split("== Physical Plan ==")[1]
+    assert "Exchange" not in plan and "SortMergeJoin" in plan
+    assert joined.count() == 400 and joined.where("left <> right").isEmpty()
+
+
 def _workbook(sheets: list[list[list]]) -> bytes:
     main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
     rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
