@@ -57,6 +57,7 @@ def solve_determined(mat: np.ndarray, rhs: np.ndarray, scale: np.ndarray, rtol:
     ``scale`` holds each column's sum of squares before effects were removed: what
     is left of a column that the effects absorb is rounding, small beside it.
     """
+    scale = np.asarray(scale, float)
     d = np.sqrt(np.where(scale > 0, scale, 1.0))
     values, vectors = np.linalg.eigh(mat / np.outer(d, d))
     usable = values > rtol

@@ -294,14 +294,14 @@ def resource_chain_index(spark: SparkSession, base_dir: str) -> DataFrame:
     return resource_chain_index_from(indicator_obs(spark, base_dir))
 
 
-def _latest_sql(where: str, keys: str = "territory, year") -> str:
+def latest_sql(where: str, keys: str = "territory, year") -> str:
     return f"""SELECT * FROM (
       SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY id DESC) AS __rn
       FROM indicator_obs WHERE {where}) WHERE __rn = 1"""
 
 
 RESOURCE_CHAIN_INDEX_SQL = f"""
-WITH s AS ({_latest_sql(f"kind_of_activity = '{EXTRACTION}' AND units LIKE '%{CONSTANT_PRICES}%'")}),
+WITH s AS ({latest_sql(f"kind_of_activity = '{EXTRACTION}' AND units LIKE '%{CONSTANT_PRICES}%'")}),
 f AS (SELECT territory, year, okato, ({PARSE_SQL}) / 100 AS factor FROM s),
 c AS (SELECT *, product(factor) OVER (PARTITION BY territory ORDER BY year
                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS resource_index
@@ -365,7 +365,7 @@ def activity_chain_indices_from(df: DataFrame) -> DataFrame:
 
 ACTIVITY_CHAIN_INDICES_SQL = f"""
 WITH f AS (SELECT kind_of_activity, territory, year, ({PARSE_SQL}) / 100 AS factor
-           FROM ({_latest_sql(f"units LIKE '%{CONSTANT_PRICES}%'", "kind_of_activity, territory, year")})),
+           FROM ({latest_sql(f"units LIKE '%{CONSTANT_PRICES}%'", "kind_of_activity, territory, year")})),
 c AS (SELECT *, product(factor) OVER (PARTITION BY kind_of_activity, territory ORDER BY year
                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS idx
       FROM f WHERE factor IS NOT NULL)
@@ -430,7 +430,7 @@ def home_production_offset_index(spark: SparkSession, base_dir: str) -> DataFram
 
 
 HOME_PRODUCTION_OFFSET_INDEX_SQL = f"""
-WITH s AS ({_latest_sql(f"kind_of_activity = '{HOME_PRODUCTION}' AND units LIKE '%{CONSTANT_PRICES}%'")}),
+WITH s AS ({latest_sql(f"kind_of_activity = '{HOME_PRODUCTION}' AND units LIKE '%{CONSTANT_PRICES}%'")}),
 f AS (SELECT territory, year, ({PARSE_SQL}) / 100 + 0.001 AS factor FROM s),
 c AS (SELECT territory, year, product(factor) OVER (PARTITION BY territory ORDER BY year
                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS "index"
@@ -566,7 +566,7 @@ def sector_value_shares(spark: SparkSession, base_dir: str) -> DataFrame:
 
 SECTOR_VALUE_SHARES_SQL = f"""
 WITH v AS (SELECT territory, year, kind_of_activity, {PARSE_SQL} AS value
-           FROM ({_latest_sql(f"indicator = '{GDP_INDICATOR}'", "territory, year, kind_of_activity")}))
+           FROM ({latest_sql(f"indicator = '{GDP_INDICATOR}'", "territory, year, kind_of_activity")}))
 SELECT v.territory, v.year, v.kind_of_activity, v.value, t.value AS total, CASE WHEN t.value <> 0 THEN v.value / t.value END AS share
 FROM v LEFT JOIN v t ON t.territory = v.territory AND t.year = v.year AND t.kind_of_activity = '{TOTAL_ACTIVITY}'
 WHERE v.kind_of_activity <> '{TOTAL_ACTIVITY}'

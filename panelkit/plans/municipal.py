@@ -26,7 +26,7 @@ SHARE_COLUMNS = {
     "share_appointed": "Appointed mayor",
 }
 
-_MODEL_ENG_SQL = (
+MODEL_ENG_SQL = (
     "replace(replace(replace(model, 'Избираемый мэр', 'Elected mayor'), "
     "'Сити-менджер', 'City manager'), 'Назначаемый мэр', 'Appointed mayor')"
 )
@@ -72,7 +72,7 @@ def ingest_municipal_models(spark: SparkSession, base_dir: str, out_dir: str | N
 
 INGEST_MUNICIPAL_MODELS_SQL = f"""
 SELECT region, municipality, oktmo, mun_type, year, model,
-       {_MODEL_ENG_SQL} AS model_eng, {_MUN_TYPE_ENG_SQL} AS mun_type_eng,
+       {MODEL_ENG_SQL} AS model_eng, {_MUN_TYPE_ENG_SQL} AS mun_type_eng,
        substr(region, 3, 2) AS region_code, substr(region, 6) AS region_name,
        substr(oktmo, 1, 2) AS region_code_oktmo, make_date(year, 1, 1) AS year_date
 FROM municipal_models
@@ -96,7 +96,7 @@ def model_counts_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 MODEL_COUNTS_BY_YEAR_SQL = f"""
-SELECT {_MODEL_ENG_SQL} AS model_eng, year, {_MUN_TYPE_ENG_SQL} AS mun_type_eng, count(*) AS n
+SELECT {MODEL_ENG_SQL} AS model_eng, year, {_MUN_TYPE_ENG_SQL} AS mun_type_eng, count(*) AS n
 FROM municipal_models GROUP BY ALL
 """
 
@@ -121,7 +121,7 @@ _SHARES_SELECT = """
 
 MODEL_SHARES_BY_REGION_SQL = f"""
 SELECT region_name, year, {_SHARES_SELECT}
-FROM (SELECT substr(region, 6) AS region_name, year, {_MODEL_ENG_SQL} AS model_eng FROM municipal_models)
+FROM (SELECT substr(region, 6) AS region_name, year, {MODEL_ENG_SQL} AS model_eng FROM municipal_models)
 GROUP BY region_name, year
 """
 
@@ -152,7 +152,7 @@ SELECT year, mun_type_eng, count(model_eng) AS n_known,
        CASE WHEN count(model_eng) > 0 THEN count(*) FILTER (WHERE model_eng = 'Elected mayor') / count(model_eng) END AS share_elected,
        CASE WHEN count(model_eng) > 0 THEN count(*) FILTER (WHERE model_eng = 'City manager') / count(model_eng) END AS share_city_manager,
        CASE WHEN count(model_eng) > 0 THEN count(*) FILTER (WHERE model_eng = 'Appointed mayor') / count(model_eng) END AS share_appointed
-FROM (SELECT year, {_MUN_TYPE_ENG_SQL} AS mun_type_eng, {_MODEL_ENG_SQL} AS model_eng FROM municipal_models)
+FROM (SELECT year, {_MUN_TYPE_ENG_SQL} AS mun_type_eng, {MODEL_ENG_SQL} AS model_eng FROM municipal_models)
 GROUP BY year, mun_type_eng
 """
 
@@ -264,7 +264,7 @@ def municipal_model_transitions(spark: SparkSession, base_dir: str) -> DataFrame
 
 MUNICIPAL_MODEL_TRANSITIONS_SQL = f"""
 WITH d AS (SELECT DISTINCT * FROM municipal_models),
-y AS (SELECT oktmo, year, max({_MODEL_ENG_SQL}) AS m FROM d GROUP BY oktmo, year HAVING count(*) = 1),
+y AS (SELECT oktmo, year, max({MODEL_ENG_SQL}) AS m FROM d GROUP BY oktmo, year HAVING count(*) = 1),
 p AS (SELECT cur.year, prev.m AS from_model, cur.m AS to_model
       FROM y cur JOIN y prev ON cur.oktmo = prev.oktmo AND prev.year = cur.year - 1
       WHERE cur.m IS NOT NULL AND prev.m IS NOT NULL),
@@ -293,7 +293,7 @@ def governance_spells(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 GOVERNANCE_SPELLS_SQL = f"""
-WITH y AS (SELECT oktmo, year, max({_MODEL_ENG_SQL}) AS model_eng FROM (SELECT DISTINCT * FROM municipal_models)
+WITH y AS (SELECT oktmo, year, max({MODEL_ENG_SQL}) AS model_eng FROM (SELECT DISTINCT * FROM municipal_models)
            GROUP BY oktmo, year HAVING count(*) = 1 AND max(model) IS NOT NULL),
 r AS (SELECT *, year - row_number() OVER (PARTITION BY oktmo, model_eng ORDER BY year) AS run FROM y),
 s AS (SELECT oktmo, model_eng, min(year) AS first_year, max(year) AS last_year FROM r GROUP BY oktmo, model_eng, run)

@@ -134,3 +134,37 @@ def test_many_levels_in_unconnected_parts(spark):
     assert got["x1"].estimate == pytest.approx(beta[0], rel=1e-8)
     assert got["x1"].std_error == pytest.approx(math.sqrt(e @ e / got["x1"].df / (x[:, 0] @ x[:, 0])), rel=1e-7)
     assert got["x2"].estimate is None and got["x2"].std_error is None
+
+
+def clustered(x, e, keys):
+    a = np.linalg.inv(x.T @ x)
+    sums = [(x[keys == k] * e[keys == k][:, None]).sum(axis=0) for k in np.unique(keys)]
+    return np.sqrt((a @ sum(np.outer(s, s) for s in sums) @ a).diagonal())
+
+
+def test_extraction_spillovers(spark, sf_dir):
+    from panelkit.plans import indicators as ind
+    from panelkit.plans.regional_growth import extraction_spillovers
+
+    obs = ind.indicator_obs(spark, sf_dir)
+    index = ind.resource_chain_index_from(obs).toPandas()[["territory", "year", "log_resource_index"]]
+    rows = ind.activity_chain_indices_from(obs).toPandas().merge(index, on=["territory", "year"]).dropna()
+    got = extraction_spillovers(spark, sf_dir).toPandas().set_index("kind_of_activity")
+    assert len(got) == 20 and "Добыча полезных ископаемых" not in got.index
+    for kind in list(got.index)[:4]:
+        own = rows[rows["kind_of_activity"] == kind]
+        beta, e, x, _ = least_squares(own, "territory", "year", "log_index", ["log_resource_index"])
+        want = (beta[0], clustered(x, e, own["territory"].to_numpy())[0], len(own), own["territory"].nunique())
+        assert tuple(got.loc[kind]) == pytest.approx(want, rel=1e-6)
+
+
+def test_election_losses(spark, sf_dir):
+    from panelkit.plans.regional_growth import election_risk_from, mayoral_election_losses
+
+    rows = election_risk_from(PanelInputs.read(spark, sf_dir)).toPandas()
+    terms = ["log_resource_index", "log_gdp_pc"]
+    beta, e, x, _ = least_squares(rows, "territory", "year", "lost", terms)
+    got = mayoral_election_losses(spark, sf_dir).toPandas()
+    assert got["estimate"].to_numpy() == pytest.approx(beta, rel=1e-6)
+    assert got["std_error"].to_numpy() == pytest.approx(clustered(x, e, rows["territory"].to_numpy()), rel=1e-6)
+    assert set(map(tuple, got[["n_obs", "n_lost"]].to_numpy())) == {(len(rows), int((rows["lost"] == 100).sum()))} and set(rows["lost"]) == {0, 100}

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from panelkit.plans import indicators, municipal, okved, panel, shocks
+from panelkit.plans import indicators, municipal, okved, panel, region_names, regional_growth, shocks
 from tests.oracle import assert_matches
 
 CASES = {
@@ -19,6 +19,8 @@ CASES = {
         "home_production_offset_index", "sector_log_growth", "extract_indicator", "population_ratio",
         "sector_value_shares", "index_revision_impact",
     ],
+    regional_growth: ["shift_share_growth"],
+    region_names: ["reconciled_extraction_panel"],
     shocks: ["ingest_oil_shocks", "yearly_oil_shock"],
     okved: ["harmonize_okved_indicators", "okved_unmatched_labels", "harmonized_vs_reported_levels", "harmonized_sector_growth"],
     panel: [
