@@ -6,23 +6,27 @@ before slot (k+1)/w; of the blocks that may come, the one whose time runs out
 first does.  So at every slot each source has had its weight's share of the
 slots, give or take less than one block.
 
-Weights are fractions of a frame of slots, and the schedule repeats with each
-frame.  One frame is planned on the driver; every block's slots follow from it.
+The order of the blocks is planned on the driver, from the exact weights, for up
+to FRAME slots; documents take their slots from it in Spark.  A longer mix repeats
+a frame of that many slots, with weights rounded to one in FRAME.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.session import materialize
 from panelkit.sources.tables import read_table
 
-#: Slots of a frame: weights are rounded to multiples of one in so many.
-FRAME = 4096
+#: Slots planned at most: 12 MB where they are broadcast.
+FRAME = 1 << 20
 
 
 def frame_units(weights: Mapping[str, float], frame: int) -> dict[str, int]:
@@ -38,20 +42,19 @@ def frame_units(weights: Mapping[str, float], frame: int) -> dict[str, int]:
     return units
 
 
-def frame_slots(units: Mapping[str, int]) -> dict[str, list[int]]:
-    """The slots of each source in one frame: earliest deadline first among the blocks released."""
-    frame = sum(units.values())
-    slots: dict[str, list[int]] = {s: [] for s in units}
-    waiting = [(0, s) for s in sorted(units)]
+def block_slots(weights: Mapping[str, float], length: int) -> dict[str, list[int]]:
+    """The slots of each source among the first ``length``: earliest deadline first among the blocks released."""
+    share = {s: w / sum(weights.values()) for s, w in weights.items()}
+    slots: dict[str, list[int]] = {s: [] for s in share}
+    waiting = [(0, s) for s in sorted(share)]
     ready: list[tuple[int, str]] = []
-    for t in range(frame):
-        while waiting and waiting[0][0] <= t:
+    for t in range(length):
+        while waiting and (waiting[0][0] <= t or not ready):
             _, s = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(len(slots[s]) + 1) * frame // units[s]), s))
+            heapq.heappush(ready, (math.ceil((len(slots[s]) + 1) / share[s]), s))
         _, s = heapq.heappop(ready)
         slots[s].append(t)
-        if len(slots[s]) < units[s]:
-            heapq.heappush(waiting, (len(slots[s]) * frame // units[s], s))
+        heapq.heappush(waiting, (math.floor(len(slots[s]) / share[s]), s))
     return slots
 
 
@@ -85,25 +88,33 @@ def mix_sources(
     wanted = weights if weights is not None else {s: max(n, 1) ** (1 - evenness) for s, n in sizes.items()}
     if missing := [s for s in sizes if wanted.get(s, 0) <= 0]:
         raise ValueError(f"sources without a positive weight: {missing[:10]}")
-    frame = max(FRAME, 8 * len(sizes))
-    units = frame_units({s: wanted[s] for s in sizes}, frame) if sizes else {}
-    slots = frame_slots(units)
     blocks = {s: max(-(-n // block_chars), 1) for s, n in sizes.items()}
-    end = max(((n - 1) // units[s] * frame + slots[s][(n - 1) % units[s]] + 1 for s, n in blocks.items()), default=0)
-    plan = docs.sparkSession.createDataFrame(
-        [(s, n, end // frame * units[s] + sum(t < end % frame for t in slots[s]), slots[s]) for s, n in blocks.items()],
-        "source string, blocks long, turns long, slots array<int>",
-    )
+    share = {s: wanted[s] / sum(wanted[t] for t in sizes) for s in sizes}
+    length = max((math.ceil(n / share[s]) + 1 for s, n in blocks.items()), default=0)
+    if length > (frame := max(FRAME, 8 * len(sizes))):
+        share, length = frame_units(share, frame), frame
+    slots = block_slots(share, length)
+    end = max(((n - 1) // len(slots[s]) * length + slots[s][(n - 1) % len(slots[s])] + 1 for s, n in blocks.items()), default=0)
+    spark, order = docs.sparkSession, sorted(blocks)
+    plan = spark.createDataFrame(
+        [(s, i, blocks[s], len(slots[s]), end // length * len(slots[s]) + int(np.searchsorted(slots[s], end % length)))
+         for i, s in enumerate(order)], "source string, at int, blocks long, per_frame long, turns long")
+    places = spark.createDataFrame(pa.table({
+        "at": pa.array(np.repeat(np.arange(len(order)), [len(slots[s]) for s in order]), pa.int32()),
+        "number": pa.array(np.concatenate([np.arange(0), *(np.arange(len(slots[s])) for s in order)]), pa.int32()),
+        "place": pa.array(np.concatenate([np.arange(0), *(slots[s] for s in order)]), pa.int32())}))
     by_source, within = Window.partitionBy("source").orderBy("cell"), Window.partitionBy("source", "cell").orderBy("mark")
     starts = cells.select("source", "cell", (F.sum("chars").over(by_source) - F.col("chars")).alias("start"))
-    turn, per_frame = F.col("turn"), F.size("slots")
+    turn = F.col("turn")
     return (
         rows.withColumn("ahead", F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
-        .join(starts, ["source", "cell"]).join(F.broadcast(plan), "source")  # the plan holds one frame of slots
+        .join(starts, ["source", "cell"]).join(F.broadcast(plan), "source")  # one row a source
         .withColumn("block", F.least(F.floor((F.col("start") + F.col("ahead")) / block_chars), F.col("blocks") - 1))
         .withColumn("turn", F.explode(F.sequence("block", F.col("turns") - 1, "blocks")))
+        .withColumn("number", (turn % F.col("per_frame")).cast("int"))
+        .join(F.broadcast(places), ["at", "number"])  # at most FRAME rows
         .select("row", "block", F.floor(turn / F.col("blocks")).alias("epoch"),
-                (F.floor(turn / per_frame) * frame + F.get("slots", (turn % per_frame).cast("int"))).alias("slot"))
+                (F.floor(turn / F.col("per_frame")) * length + F.col("place")).alias("slot"))
     )
 
 

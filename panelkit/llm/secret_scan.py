@@ -3,7 +3,8 @@
 A value that stands where a credential is given (``password: ...``, ``pwd is ...``)
 is cut into dictionary words, dates, repeats, keyboard walks and stretches found
 by brute force, so that the number of guesses is smallest.  Values above a
-threshold are reported; ``password: see the manual`` is not.
+threshold are reported; ``password: see the manual`` is not.  Beside the usual
+parts of passwords, the dictionary has the words that most texts of the corpus use.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ KINDS = ("assign", "access", "hex", "guess")
 #: A credential's name, what links it to its value, and the value.
 CONTEXT = re.compile(
     r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_ -]?key|access[_ -]?key|private[_ -]?key|credentials?)\b["']?"""
-    r"""\s{0,4}(?:=>|:=|=|:|\bis\b)\s{0,4}["'`]?([^\s"'`<>]{6,200})""", re.I | re.A)
+    r"""\s{0,4}(?:=>|:=|=|:|\bis\b)\s{0,4}["'`]?([^\s"'`<>]{6,})""", re.I | re.A)
 CUES = ("pass", "pwd", "secret", "token", "key", "credential")
 
 #: Common parts of passwords and placeholders, most common first.
@@ -40,6 +41,8 @@ WORDS = (
     "september october november december love hello world house money computer internet company office secure "
     "pass word key my is of to in on it at be or as by we no an do if me"
 ).split()
+#: Words of the corpus that join the dictionary, and their length: a longer list would hold rare words, which few would try.
+COMMON_WORDS, WORD_LETTERS = 50_000, (3, 20)
 KEY_ROWS = ("`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./", "abcdefghijklmnopqrstuvwxyz", "0123456789")
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?[01]\d(?:[-/.]?[0-3]\d)?)?|[0-3]?\d[-/.][01]?\d[-/.](?:19|20)?\d\d")
 LEET = str.maketrans("@4301!$57", "aaeoiisst")
@@ -102,15 +105,26 @@ def secret_spans(text: str, cost: GuessCost, least: float) -> list[tuple[str, in
 SPANS = "array<struct<kind: string, start: int, end: int, log10_guesses: double>>"
 
 
-def find_secrets(text: Column, least_log10_guesses: float = 8.0) -> Column:
+def common_words(docs: DataFrame, text: str = "text") -> list[str]:
+    """The COMMON_WORDS words that most texts have, most common first; only words of more than one text."""
+    found = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{%d,%d}+" % WORD_LETTERS), F.lit(0)))
+    counted = docs.select(F.explode(found).alias("word")).groupBy("word").count().where("count > 1")
+    return [r.word for r in counted.orderBy(F.desc("count"), "word").limit(COMMON_WORDS).collect()]
+
+
+def find_secrets(text: Column, least_log10_guesses: float = 8.0, words: list[str] | None = None) -> Column:
     """Array of the secrets in each whole text; empty for null and empty texts.
 
+    ``words`` are words that texts use anyway, most common first.
+
     ``assign``, ``access`` and ``hex`` come from patterns, ``guess`` from the cost of a credential's value.
     """
 
+    dictionary = list(dict.fromkeys([*WORDS, *(words or [])]))
+
     @F.arrow_udf(SPANS)
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cost = GuessCost()
+        cost = GuessCost(dictionary)
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()),
                                    ("log10_guesses", pa.float64())]))
         for batch in batches:
@@ -122,7 +136,8 @@ def find_secrets(text: Column, least_log10_guesses: float = 8.0) -> Column:
 
 def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Secrets in every document: counts by pattern, a digest of the pattern spans, and all spans as text."""
-    docs = read_table(spark, base_dir, "documents").select("doc_id", find_secrets(F.col("text")).alias("found"))
+    table = read_table(spark, base_dir, "documents")
+    docs = table.select("doc_id", find_secrets(F.col("text"), words=common_words(table)).alias("found"))
     count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
     joined = lambda spans: F.array_join(F.transform(
         spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
