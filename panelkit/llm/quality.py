@@ -16,11 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm.wordhash import ngrams, utf8, word_hashes
+from panelkit.operators.ranks import exact_quantiles
+from panelkit.session import checked_broadcast
 from panelkit.sources.tables import read_table
 
 BUCKETS = 10_000
-#: Labelled texts that the target model is fitted on, at most.
-TARGET_TEXTS = 50_000
+#: Keys of known good texts that are looked up by broadcast; more are joined by shuffle.
+BROADCAST_KEYS = 5_000_000
 
 
 def text_buckets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -46,14 +48,13 @@ def count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def target_keys(good: DataFrame, key: str) -> DataFrame:
-    """Up to TARGET_TEXTS keys of known good texts, as ``good_key``; always the same ones."""
-    return good.select(F.col(key).alias("good_key")).dropna().distinct().orderBy(F.xxhash64("good_key")).limit(TARGET_TEXTS)
+    """The keys of all known good texts, as ``good_key``."""
+    return checked_broadcast(good.select(F.col(key).alias("good_key")).dropna().distinct(), BROADCAST_KEYS)
 
 
-def bucket_ratios(docs: DataFrame, good: DataFrame, key: str = "doc_id", text: str = "text") -> np.ndarray:
-    """Log ratio of target to raw probability for each bucket; ``good`` holds keys of target texts."""
-    marked = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(
-        F.broadcast(target_keys(good, key)), F.col("key") == F.col("good_key"), "left")
+def bucket_ratios(rows: DataFrame, target: DataFrame) -> np.ndarray:
+    """Log ratio of target to raw probability for each bucket, of ``(key, text)`` rows and the ``good_key`` of target texts."""
+    marked = rows.join(target, F.col("key") == F.col("good_key"), "left")
     rows = marked.select("text", F.col("good_key").isNotNull().alias("good")).mapInArrow(
         count_buckets, "bucket long, raw long, target long").groupBy("bucket").agg(F.sum("raw"), F.sum("target")).collect()
     counts = np.zeros((2, BUCKETS))
@@ -89,12 +90,13 @@ def resample(docs: DataFrame, good: DataFrame, recall: float = 0.999, key: str =
     texts is among them.  Null and empty texts have log weight 0.  Repeated
     rows are drawn together.  Without known good texts everything is kept.
     """
-    ratios = bucket_ratios(docs, good, key, text)
+    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
+    target = target_keys(good, key)
+    ratios = bucket_ratios(rows.drop("row"), target)
     scored = lambda rows: rows.withColumn("log_weight", log_weight(F.col("text"), ratios)).withColumn(
         "draw", F.col("log_weight") + gumbel(F.col("key")))
-    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
-    known = rows.drop("row").join(F.broadcast(target_keys(good, key)), F.col("key") == F.col("good_key"), "leftsemi")
-    cut = scored(known).agg(F.percentile("draw", 1 - recall)).first()[0]
+    known = scored(rows.drop("row").join(target, F.col("key") == F.col("good_key"), "leftsemi"))
+    cut = exact_quantiles(known, [], "draw", [1 - recall], ["cut"]).first()["cut"]
     return scored(rows).select(
         "row", "log_weight", "draw", (F.col("draw") >= F.lit(float("-inf") if cut is None else cut)).alias("kept"))
 
