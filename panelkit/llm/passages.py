@@ -2,7 +2,8 @@
 
 A text has two kinds of paragraphs.  Its lines are compared as a whole: lines that
 agree in one band of their MinHashes meet, their pairs with the band's central
-lines are counted exactly, and linked lines form one component.  Its windows of ``WORDS`` words find equal
+line are counted exactly, bands that this leaves in parts are joined exactly, and
+linked lines form one component.  Its windows of ``WORDS`` words find equal
 passages inside other text.  They are cut where the words themselves say, at the
 smallest shingle hash of every stretch of ``WORDS`` shingles, so a passage of
 twice that length holds a whole window that its copies hold too.
@@ -12,6 +13,7 @@ The first occurrence of a component or window stays whole, the others can be rem
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,14 +22,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm.components import connected_components
+from panelkit.llm.similar_texts import group_similar
 from panelkit.llm.wordhash import mix, ngrams, utf8, word_hashes
 from panelkit.session import checked_broadcast, materialize
 from panelkit.sources.tables import read_table
 
 #: Words of a window, and of a line at least; words of a shingle.
 WORDS, SHINGLE = 25, 5
-#: Parts of a band, each with a central line that the others are compared with.
-PARTS = 8
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def tuned_bands(percent: int, recall: float = 0.97, rows: int = 4) -> int:
@@ -153,30 +155,49 @@ def _alike(docs: DataFrame, lines: DataFrame, pairs: DataFrame, percent: int) ->
     )
 
 
+def line_texts(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """``(content, text)``: the words of each line, joined by one space."""
+
+    @F.arrow_udf("array<string>")
+    def cut(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, places, sizes in batches:
+            out = []
+            for text, start, size in zip(texts.to_pylist(), places.to_pylist(), sizes.to_pylist()):
+                words = WORD.findall(text)
+                out.append([" ".join(words[a : a + n]) for a, n in zip(start, size)])
+            yield pa.array(out, pa.list_(pa.string()))
+
+    wanted = lines.groupBy("id").agg(F.collect_list(F.struct("place", "words", "content")).alias("at"))
+    found = docs.join(wanted, "id").withColumn("line", cut(F.col("text"), F.col("at.place"), F.col("at.words")))
+    return found.select(F.explode(F.arrays_zip("at.content", "line")).alias("p")).select("p.content", F.col("p.line").alias("text")).dropDuplicates(["content"])
+
+
 def _linked(docs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     """``(content, component)`` of the lines that are alike, directly or through others; ``lines`` has each content once.
 
-    Lines of a band are compared with its central ones, those that meet most
-    others over all bands, so pairs grow with the lines and not with their square.
+    Lines of a band are compared with its central one, that which meets most
+    others over all bands.  Bands whose lines are still in different groups then
+    give all their lines to an exact join, so none of their links is missed.
     """
     met = lines.select("content", F.explode("bands").alias("band"))
     shared = met.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     near = materialize(met.join(shared, "band"), "met")
-    near = materialize(near.join(near.groupBy("content").agg(F.sum("n").alias("meets")), "content").select("band", "content", "meets"), "central")
-    central = F.max(F.struct("meets", "content"))["content"].alias("b")
-
-    # first compare the contents of a band with one of them
-    hubs = near.groupBy("band").agg(central)
+    near = materialize(near.join(near.groupBy("content").agg(F.sum("n").alias("meets")), "content").select("band", "content", "n", "meets"), "central")
+    hubs = near.groupBy("band").agg(F.max(F.struct("meets", "content"))["content"].alias("b"))
     tried = materialize(near.withColumnRenamed("content", "a").join(hubs, "band").where("a <> b").select("a", "b").distinct(), "hub-pairs")
     groups = connected_components(_alike(docs, lines, tried, percent))
 
-    # then with one of each of its parts, where both are still in different groups
-    placed = materialize(near.join(groups.withColumnRenamed("id", "content"), "content", "left")
-                         .withColumn("group", F.coalesce("component", "content")), "placed")
-    hubs = placed.groupBy("band", F.pmod(F.xxhash64("band", "content"), F.lit(PARTS))).agg(
-        F.max(F.struct("meets", "content", "group")).alias("hub")).select("band", F.col("hub.content").alias("b"), F.col("hub.group").alias("other"))
-    rest = materialize(placed.withColumnRenamed("content", "a").join(hubs, "band").where("group <> other").select("a", "b").distinct(), "group-pairs")
-    links = groups.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(_alike(docs, lines, rest, percent))
+    # two lines of a band have been compared with each other already
+    placed = materialize(near.where("n > 2").join(groups.withColumnRenamed("id", "content"), "content", "left")
+                         .select("band", "content", F.coalesce("component", "content").alias("group")), "placed")
+    parted = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    rest = materialize(lines.join(placed.join(parted, "band", "leftsemi").select("content").distinct(), "content", "leftsemi")
+                       .select("id", "place", "words", "content"), "parted")
+    if rest.isEmpty():
+        return groups.withColumnRenamed("id", "content")
+    exact = group_similar(materialize(line_texts(docs, rest), "line-texts"), SHINGLE, percent, key="content")
+    links = groups.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(
+        exact.select(F.col("content").alias("a"), F.col("component_id").alias("b")).where("a <> b"))
     return connected_components(links).withColumnRenamed("id", "content")
 
 
