@@ -39,8 +39,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Token ids of every text."""
-    return bpe.encode_documents(docs, bpe.read_definition(), decode=False).select("doc_id", "source", "token_ids")
+    """Token ids of every text, and the text that they decode to."""
+    return bpe.encode_documents(docs, bpe.read_definition()).select("doc_id", "source", "token_ids", "decoded")
 
 
 STAGES = [
