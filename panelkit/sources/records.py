@@ -21,20 +21,44 @@ from pyspark.sql import functions as F
 def _lines(spark: SparkSession, path: str) -> DataFrame:
     text = spark.read.option("lineSep", "\n").text(path)
     return text.select(
-        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start")
+        "value", F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start")
     ).withColumn("block", F.xxhash64("file", "start"))
 
 
+def _runs(ids: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Start and end of each stretch of equal ids."""
+    cuts = [0, *(np.flatnonzero(np.diff(ids)) + 1), len(ids)]
+    return ((a, b) for a, b in zip(cuts[:-1], cuts[1:]) if a < b)
+
+
 def text_blocks(spark: SparkSession, path: str, quote: str = '"') -> DataFrame:
     """``(block, file, start, first_line, broken, inside)``: the blocks files are read in, and whether each starts inside quotes.
 
     ``first_line`` is that of the file, on its first block only; ``broken`` says
-    that some line of the block opens a quote without closing it.
+    that some line of the block opens a quote without closing it.  A task reads
+    its blocks one after the other and keeps the counts alone.
     """
-    marks = F.length("value") - F.length(F.replace("value", F.lit(quote), F.lit("")))
-    at = F.monotonically_increasing_id()
-    blocks = _lines(spark, path).select("block", "file", "start", marks.alias("marks"), "value", at.alias("at")).groupBy("block", "file", "start").agg(
-        F.sum("marks").alias("marks"), F.max(F.col("marks") % 2 == 1).alias("broken"), F.min_by(F.when(F.col("start") == 0, F.col("value")), "at").alias("first_line"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["block", "file", "start", "first_line", "marks", "broken"]
+        found: dict[str, list] = {}
+        for batch in batches:
+            ids = batch.column("block").to_numpy()
+            for a, b in _runs(ids):
+                if not found or found["block"][0] != ids[a]:
+                    if found:
+                        yield pa.RecordBatch.from_pydict(found, schema)
+                    file, start, line = (batch.column(c)[a].as_py() for c in ("file", "start", "value"))
+                    found = dict(zip(names, ([int(ids[a])], [file], [start], [None if start else line], [0], [False])))
+                marks = pc.count_substring(batch.column("value").slice(a, b - a), quote).to_numpy()
+                found["marks"][0] += int(marks.sum())
+                found["broken"][0] |= bool((marks % 2).any())
+        if found:
+            yield pa.RecordBatch.from_pydict(found, schema)
+
+    schema = pa.schema([("block", pa.int64()), ("file", pa.int64()), ("start", pa.int64()), ("first_line", pa.string()),
+                        ("marks", pa.int64()), ("broken", pa.bool_())])
+    blocks = _lines(spark, path).mapInArrow(count, "block long, file long, start long, first_line string, marks long, broken boolean")
     before = F.sum("marks").over(Window.partitionBy("file").orderBy("start")) - F.col("marks")
     return blocks.select("block", "file", "start", "first_line", "broken", (before % 2 == 1).alias("inside"))
 
@@ -59,10 +83,7 @@ def quoted_records(spark: SparkSession, path: str, blocks: DataFrame, quote: str
 
         for batch in batches:
             ids = batch.column("block").to_numpy()
-            cuts = [0, *(np.flatnonzero(np.diff(ids)) + 1), len(ids)]
-            for a, b in zip(cuts[:-1], cuts[1:]):
-                if a == b:
-                    continue
+            for a, b in _runs(ids):
                 if ids[a] != block:
                     yield from rest()
                     block, held, skip = int(ids[a]), [], int(ids[a]) in first
