@@ -1,71 +1,59 @@
 """Chained volume indices of every activity and territory, kept up to date while figures stream in.
 
-The state of a series holds the latest figure of each year.  A new year adds to
-the chain; a late or revised figure changes every later year.  Either way the
-series is written again from the first year that changed, with a higher version,
-and readers take each year's highest version.
+Each micro-batch appends its figures to a table and works out anew the indices of
+the series that it touches.  A new year adds to the chain; a late or revised
+figure changes every later year.  Either way the series is written again with the
+number of the batch, and readers take each year's rows of the highest number.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from panelkit.functions import parse_decimal
+from panelkit.operators.clean import latest_revision
+from panelkit.operators.series import chain_index, first_difference
 from panelkit.plans.indicators import PARSE_SQL
 from panelkit.plans.labels import CONSTANT_PRICES, EXCLUDED_REGION_CODE
-from panelkit.session import scratch_path
+from panelkit.session import path_exists, scratch_path
 from panelkit.sources.tables import INDICATOR_OBS, table_files
 
 SERIES = ["kind_of_activity", "territory"]
-VALUES = ["okato", "factor", "chain_index", "log_index", "diff_log_index"]
-UPDATES = ("kind_of_activity string, territory string, year int, version bigint, "
-           "okato string, factor double, chain_index double, log_index double, diff_log_index double")
-STATE = "version bigint, years array<int>, ids array<bigint>, okatos array<string>, factors array<double>"
-
-
-def chained(figures: dict[int, tuple]) -> Iterator[tuple]:
-    """``(year, *VALUES)`` of a series given as ``{year: (id, okato, factor)}``; unusable years have no values."""
-    index, before = 1.0, None
-    for year in sorted(figures):
-        _, okato, factor = figures[year]
-        if okato is None or factor is None:
-            yield year, None, None, None, None, None
-            continue
-        index *= factor
-        log = math.log(index) if index > 0 else None
-        yield year, okato, factor, index, log, None if log is None or before is None else log - before
-        before = log
-
-
-def update_series(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take new figures into a series' state and return the years that they change."""
-    version, *columns = state.get if state.exists else (0, [], [], [], [])
-    figures = {year: tuple(rest) for year, *rest in zip(*columns)}
-    changed = []
-    for batch in batches:
-        newest = batch.sort_values("id").drop_duplicates("year", keep="last")
-        for year, i, okato, factor in zip(newest["year"].tolist(), newest["id"].tolist(), newest["okato"], newest["factor"]):
-            if year not in figures or figures[year][0] < i:
-                figures[year] = (i, None if pd.isna(okato) else okato, None if pd.isna(factor) else float(factor))
-                changed.append(year)
-    if changed:
-        years = sorted(figures)
-        state.update((version + 1, years, *([figures[y][k] for y in years] for k in range(3))))
-        rows = [(*key, year, version + 1, *values) for year, *values in chained(figures) if year >= min(changed)]
-        yield pd.DataFrame(rows, columns=[*SERIES, "year", "version", *VALUES])
-
-
-def read_indices(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The indices as of the last update; years without a usable figure and the excluded region are left out."""
-    updates = spark.read.schema(UPDATES).parquet(table_dir)
-    now = updates.groupBy(*SERIES, "year").agg(F.max_by(F.struct(*VALUES), "version").alias("v")).select(*SERIES, "year", "v.*")
-    return now.where(F.col("factor").isNotNull() & ~F.col("okato").startswith(EXCLUDED_REGION_CODE)).drop("okato")
+VALUES = ["factor", "chain_index", "log_index", "diff_log_index"]
+FIGURES = "kind_of_activity string, territory string, year int, id bigint, okato string, factor double, batch bigint"
+UPDATES = ("kind_of_activity string, territory string, year int, okato string, "
+           "factor double, chain_index double, log_index double, diff_log_index double, batch bigint")
+
+
+def chained_figures(figures: DataFrame) -> DataFrame:
+    """Indices of the latest figure of each series and year; years without a usable one have no values."""
+    now = latest_revision(figures, [*SERIES, "year"], "id", {"okato": "okato", "factor": "factor"}, SERIES)
+    # a missing factor acts as no growth, and a missing log would break the difference to the year before
+    usable = now.withColumn("factor", F.when(F.col("okato").isNotNull(), F.col("factor")))
+    known = chain_index(usable.where("factor is not null"), SERIES, "year", "factor", "chain_index", "log_index")
+    return first_difference(known, SERIES, "year", "log_index", "diff_log_index").select(*SERIES, "year", "okato", *VALUES)
+
+
+def update_indices(batch: DataFrame, number: int, work_dir: str) -> None:
+    """Add a batch of figures to the table, and write the indices of its series; a batch that comes again replaces itself."""
+    spark = batch.sparkSession
+    batch.write.mode("overwrite").parquet(f"{work_dir}/figures/batch={number}")
+    figures = spark.read.schema(FIGURES).parquet(f"{work_dir}/figures").where(F.col("batch") <= number)
+    if number:
+        touched = figures.where(F.col("batch") == number).select(*SERIES).distinct()
+        figures = figures.join(touched, SERIES, "leftsemi")
+    chained_figures(figures).write.mode("overwrite").parquet(f"{work_dir}/updates/batch={number}")
+
+
+def read_indices(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The indices as of the last update; the excluded region is left out."""
+    if not path_exists(spark, f"{work_dir}/updates"):
+        return spark.createDataFrame([], UPDATES).drop("okato", "batch")
+    updates = spark.read.schema(UPDATES).parquet(f"{work_dir}/updates")
+    # a year that a revision made unusable is missing from the newest batch of its series
+    newest = updates.groupBy(*SERIES).agg(F.max("batch").alias("batch"))
+    return updates.join(newest, [*SERIES, "batch"]).where(~F.col("okato").startswith(EXCLUDED_REGION_CODE)).select(*SERIES, "year", *VALUES)
 
 
 def stream_indices(
@@ -74,8 +62,8 @@ def stream_indices(
     """Take all new files of a folder of indicator rows into the indices under ``work_dir``.
 
     Files may come in any order and hold rows that came before.  Spark's
-    checkpoint keeps the state and the files read, and the log of its file sink
-    the updates that count, so a restart goes on where the last run stopped.
+    checkpoint remembers the files read and the number of each batch, so a
+    restart goes on where the last run stopped.
     """
     stream = (
         spark.readStream.schema(INDICATOR_OBS)
@@ -85,10 +73,9 @@ def stream_indices(
         .where(F.col("units").contains(CONSTANT_PRICES))
         .select(*SERIES, "year", "id", "okato", (parse_decimal("value") / 100).alias("factor"))
     )
-    updates = stream.groupBy(*SERIES).applyInPandasWithState(update_series, UPDATES, STATE, "append", GroupStateTimeout.NoTimeout)
-    updates.writeStream.format("parquet").option("checkpointLocation", f"{work_dir}/checkpoint").trigger(
-        availableNow=True).start(f"{work_dir}/updates").awaitTermination()
-    return read_indices(spark, f"{work_dir}/updates")
+    stream.writeStream.foreachBatch(lambda batch, number: update_indices(batch, number, work_dir)).option(
+        "checkpointLocation", f"{work_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    return read_indices(spark, work_dir)
 
 
 def stream_volume_indices(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
