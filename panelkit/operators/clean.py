@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -34,6 +34,17 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def distinct_in_parts(df: DataFrame, series: Sequence[str], first: str) -> DataFrame:
+    """Remove fully identical rows of a large table in which few rows repeat.
+
+    Rows are dealt over tasks by ``series``, so that like rows lie together and
+    compress well, and are compared in sorted order, by the column ``first``
+    before all others, so no task holds a table of all its rows.
+    """
+    same = Window.partitionBy(first, *[c for c in df.columns if c != first]).orderBy(first)
+    return df.repartition(*series).withColumn("__copy", F.row_number().over(same)).filter("__copy = 1").drop("__copy")
+
+
 def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Drop rows with NULL or NaN in any of ``columns`` (all by default); infinities stay."""
     return df.dropna(how="any", subset=list(columns) if columns else None)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions import code_prefix, decimal_status, parse_decimal, safe_log, safe_ratio, year_to_date
-from panelkit.operators.clean import duplicate_key_rows, latest_revision
+from panelkit.operators.clean import distinct_in_parts, duplicate_key_rows, latest_revision
 from panelkit.operators.describe import summarize
 from panelkit.operators.series import chain_index, first_difference
 from panelkit.plans.labels import (
@@ -68,13 +68,13 @@ def ingest_indicator_obs_from(df: DataFrame, out_dir: str) -> DataFrame:
     Both outputs are overwritten on a rerun.  The clean table is read back, so
     later steps start from the written files rather than re-running the parse.
     """
-    rows = df.distinct()
-    clean = rows.select(
+    # rows of a series lie together and compress well in the shuffle
+    clean = distinct_in_parts(df, SERIES_KEY, "id").select(
         "id", "okato", code_prefix("okato").alias("okato_region"), "territory", "indicator",
         "kind_of_activity", "units", "year", year_to_date("year").alias("year_date"),
         parse_decimal("value").alias("value"),
     )
-    quarantine = rows.filter(decimal_status("value") == "bad").select(
+    quarantine = df.filter(decimal_status("value") == "bad").distinct().select(
         "id", F.col("value").alias("raw"), F.lit("value is not a decimal-comma number").alias("reason")
     )
     clean.write.mode("overwrite").partitionBy("year").parquet(f"{out_dir}/clean")
