@@ -50,18 +50,12 @@ def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     return df.dropna(how="any", subset=list(columns) if columns else None)
 
 
-def duplicate_key_rows(df: DataFrame, keys: Sequence[str], count_col: str = "n_key") -> DataFrame:
+def duplicate_key_rows(df: DataFrame, keys: Sequence[str], count_col: str = "n_key", series: Sequence[str] | None = None) -> DataFrame:
     """Every row whose key occurs on two or more rows, with the key's row count.
 
-    Counted with a grouped aggregate and joined back (NULL-safe), instead of a
-    window over the key: adaptive execution can split a hot key on the join side,
-    which it cannot do for a window partition.
+    NULL parts of a key are equal.  Rows are dealt over tasks once, by
+    ``series``, some of the keys (all by default), and counted there in sorted
+    order, so no task holds a table of all its keys.
     """
-    counts = (
-        df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias(count_col))
-        .filter(F.col(count_col) > 1)
-    )
-    counts = counts.select(*[F.col(k).alias(f"__k_{k}") for k in keys], count_col)
-    cond = [df[k].eqNullSafe(counts[f"__k_{k}"]) for k in keys]
-    return df.join(counts, cond, "inner").drop(*[f"__k_{k}" for k in keys])
+    counted = df.repartition(*(series or keys)).withColumn(count_col, F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    return counted.filter(F.col(count_col) > 1)

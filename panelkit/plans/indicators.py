@@ -130,7 +130,7 @@ FROM g
 
 def duplicate_series_keys_from(df: DataFrame) -> DataFrame:
     rows = df.select("id", *SERIES_KEY, "year", "value")
-    return duplicate_key_rows(rows, [*SERIES_KEY, "year"]).select(
+    return duplicate_key_rows(rows, [*SERIES_KEY, "year"], series=SERIES_KEY).select(
         "id", "territory", "indicator", "kind_of_activity", "units", "year", "value", "n_key"
     )
 
