@@ -184,17 +184,20 @@ FROM k JOIN v f ON f.id = k.first_id JOIN v l ON l.id = k.last_id
 
 def territory_series_coverage_from(df: DataFrame) -> DataFrame:
     # Rows equal in id are copies, so distinct (key, year, id) rows are the distinct
-    # rows; the dedup shuffle then carries no code or value text.
-    rows = df.select(*SERIES_KEY, "year", "id", parse_decimal("value").isNull().alias("__null")).distinct()
-    per_year = rows.groupBy(*SERIES_KEY, "year").agg(
-        F.count(F.lit(1)).alias("__rows"), F.count(F.when(F.col("__null"), True)).alias("__nulls")
-    )
-    g = per_year.groupBy(*SERIES_KEY).agg(
+    # rows; the shuffle then carries no code or value text.  In sorted order a row
+    # or year is new if it differs from the one before.
+    rows = df.select(*SERIES_KEY, "year", "id", parse_decimal("value").isNull().alias("__null")).repartition(*SERIES_KEY)
+    order = Window.partitionBy(*SERIES_KEY).orderBy("year", "id", "__null")
+    row = F.struct("year", "id", "__null")
+    marked = rows.select(
+        *SERIES_KEY, "year", "__null", (~row.eqNullSafe(F.lag(row).over(order))).alias("__new"),
+        (~F.col("year").eqNullSafe(F.lag("year").over(order))).alias("__new_year"))
+    g = marked.filter("__new").groupBy(*SERIES_KEY).agg(
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
-        F.count("year").cast("bigint").alias("n_years"),
-        F.sum("__nulls").cast("bigint").alias("n_null_values"),
-        F.sum("__rows").cast("bigint").alias("n_rows"),
+        F.count(F.when(F.col("__new_year"), F.col("year"))).alias("n_years"),
+        F.count(F.when(F.col("__null"), True)).alias("n_null_values"),
+        F.count(F.lit(1)).alias("n_rows"),
     )
     return g.select(
         *SERIES_KEY, "first_year", "last_year", "n_years",

@@ -9,6 +9,7 @@ from panelkit.sources.tables import read_table
 JOBS = {
     "distinct rows": lambda df: distinct_in_parts(df, indicators.SERIES_KEY, "id"),
     "repeated keys": indicators.duplicate_series_keys_from,
+    "coverage": indicators.territory_series_coverage_from,
 }
 
 
