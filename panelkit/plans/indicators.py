@@ -149,8 +149,12 @@ SELECT id, territory, indicator, kind_of_activity, units, year, value, n_key FRO
 
 def revision_history_from(df: DataFrame) -> DataFrame:
     """Versions per series-year, first and latest values; repeats of an id are one version."""
+    # Dealt by series once, the rows need no other shuffle; only keys with several ids are grouped.
+    key = Window.partitionBy(*SERIES_KEY, "year")
+    revised = df.select(*SERIES_KEY, "year", "id", parse_decimal("value").alias("v")).repartition(*SERIES_KEY).withColumn(
+        "__revised", F.min("id").over(key) < F.max("id").over(key)).filter("__revised")
     # Rows equal in id are copies: one row per (key, id) first, then plain hash aggregates.
-    versions = df.select(*SERIES_KEY, "year", "id", parse_decimal("value").alias("v")).groupBy(
+    versions = revised.groupBy(
         *SERIES_KEY, "year", "id"
     ).agg(F.max("v").alias("v"))
     g = versions.groupBy(*SERIES_KEY, "year").agg(

@@ -10,6 +10,7 @@ JOBS = {
     "distinct rows": lambda df: distinct_in_parts(df, indicators.SERIES_KEY, "id"),
     "repeated keys": indicators.duplicate_series_keys_from,
     "coverage": indicators.territory_series_coverage_from,
+    "revisions": indicators.revision_history_from,
 }
 
 
