@@ -13,20 +13,22 @@ def latest_revision(
     keys: Sequence[str],
     order_col: str,
     columns: dict[str, Column | str],
+    series: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per key: the values of the row with the largest ``order_col``.
 
-    A grouped ``max_by`` rather than a window: each map task keeps only its own
-    latest row per key before the shuffle, so a key holding a large share of the
-    input never lands whole in one task.  Exact repeats of a row (equal order
-    values) give the same answer, so no separate distinct pass is needed.  A NULL
-    value on the latest row stays NULL; it does not fall back to an older revision.
+    Rows are first dealt over tasks by ``series``, some of the keys (all by
+    default).  Keys are nearly unique, so grouping before the shuffle would hold
+    a task's whole input and drop next to nothing.  Rows of a series lie together
+    and compress well, and later windows over it need no other shuffle.  Exact
+    repeats of a row (equal order values) give the same answer, so no separate
+    distinct pass is needed.  A NULL value on the latest row stays NULL; it does
+    not fall back to an older revision.
     """
-    aggs = [F.max(order_col).alias(order_col)]
-    for name, expr in columns.items():
-        c = F.col(expr) if isinstance(expr, str) else expr
-        aggs.append(F.max_by(c, F.col(order_col)).alias(name))
-    return df.groupBy(*keys).agg(*aggs)
+    named = {name: F.col(c) if isinstance(c, str) else c for name, c in columns.items()}
+    rows = df.select(*keys, F.col(order_col).alias("__order"), *[c.alias(f"__{name}") for name, c in named.items()])
+    return rows.repartition(*(series or keys)).groupBy(*keys).agg(
+        F.max("__order").alias(order_col), *[F.max_by(f"__{name}", "__order").alias(name) for name in named])
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

@@ -284,7 +284,7 @@ def resource_chain_index_from(df: DataFrame) -> DataFrame:
     chain per territory by year, and region code 45 removed at the end.
     """
     rows = _constant_price_rows(df, [EXTRACTION])
-    latest = latest_revision(rows, ["territory", "year"], "id", {"v": parse_decimal("value"), "okato": F.col("okato")})
+    latest = latest_revision(rows, ["territory", "year"], "id", {"v": parse_decimal("value"), "okato": F.col("okato")}, ["territory"])
     factors = latest.select("territory", "year", "okato", (F.col("v") / 100).alias("factor")).filter(
         F.col("factor").isNotNull() & F.col("okato").isNotNull()
     )
@@ -332,7 +332,7 @@ def sector_chain_indices_from(df: DataFrame) -> DataFrame:
     rows = _constant_price_rows(df, list(SECTORS.values())).withColumn(
         "series", F.element_at(series_of, F.col("kind_of_activity"))
     )
-    latest = latest_revision(rows, ["series", "territory", "year"], "id", {"v": parse_decimal("value")})
+    latest = latest_revision(rows, ["series", "territory", "year"], "id", {"v": parse_decimal("value")}, ["series", "territory"])
     factors = latest.select("series", "territory", "year", (F.col("v") / 100).alias("factor")).filter(
         F.col("factor").isNotNull()
     )
@@ -364,7 +364,8 @@ SELECT series, territory, year, CASE WHEN idx > 0 THEN ln(idx) END AS log_index
 def activity_chain_indices_from(df: DataFrame) -> DataFrame:
     """``(kind_of_activity, territory, year, log_index)`` of every activity that has constant-price figures."""
     rows = df.filter(F.col("units").contains(CONSTANT_PRICES))
-    latest = latest_revision(rows, ["kind_of_activity", "territory", "year"], "id", {"v": parse_decimal("value")})
+    latest = latest_revision(
+        rows, ["kind_of_activity", "territory", "year"], "id", {"v": parse_decimal("value")}, ["kind_of_activity", "territory"])
     factors = latest.withColumn("__factor", F.col("v") / 100).filter(F.col("__factor").isNotNull())
     chained = chain_index(factors, ["kind_of_activity", "territory"], "year", "__factor", "__index", "log_index")
     return chained.select("kind_of_activity", "territory", "year", "log_index")
@@ -422,7 +423,7 @@ USING (kind_of_activity, territory, year)
 def home_production_offset_index_from(df: DataFrame, offset: float = 0.001) -> DataFrame:
     """Household-production index with ``offset`` added to each factor so zeros do not absorb it."""
     rows = _constant_price_rows(df, [HOME_PRODUCTION])
-    latest = latest_revision(rows, ["territory", "year"], "id", {"v": parse_decimal("value")})
+    latest = latest_revision(rows, ["territory", "year"], "id", {"v": parse_decimal("value")}, ["territory"])
     factors = latest.select("territory", "year", (F.col("v") / 100 + F.lit(offset)).alias("factor")).filter(
         F.col("factor").isNotNull()
     )

@@ -27,7 +27,7 @@ def parsed(rows: DataFrame) -> DataFrame:
 
 def latest(rows: DataFrame) -> DataFrame:
     """Of parsed rows, the one with the highest id per series and year."""
-    found = latest_revision(rows, SERIES_KEY, "id", {"okato": "okato", "value": "value"})
+    found = latest_revision(rows, SERIES_KEY, "id", {"okato": "okato", "value": "value"}, SERIES_KEY[:-1])
     return found.select(*SERIES_KEY, "id", "okato", "value")
 
 

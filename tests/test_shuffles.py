@@ -5,12 +5,14 @@ import pytest
 from panelkit.operators.clean import distinct_in_parts
 from panelkit.plans import indicators
 from panelkit.sources.tables import read_table
+from panelkit.streaming.indicators import latest, parsed
 
 JOBS = {
     "distinct rows": lambda df: distinct_in_parts(df, indicators.SERIES_KEY, "id"),
     "repeated keys": indicators.duplicate_series_keys_from,
     "coverage": indicators.territory_series_coverage_from,
     "revisions": indicators.revision_history_from,
+    "latest figures": lambda df: latest(parsed(df)),
 }
 
 
