@@ -13,6 +13,7 @@ from panelkit.plans import indicators as ind
 from panelkit.plans.labels import CONSTANT_PRICES, EXTRACTION, GDP_INDICATOR, TOTAL_ACTIVITY
 from panelkit.plans.municipal import SHARE_COLUMNS
 from panelkit.plans.panel import PanelInputs, complete_rows, extraction_panel_from
+from panelkit.session import checked_broadcast, materialize
 from panelkit.sources.tables import read_table
 
 
@@ -57,18 +58,20 @@ def shift_share_growth_from(indicators: DataFrame) -> DataFrame:
     """Growth that a territory's activities had elsewhere, weighted by what they were worth to it the year before."""
     level, growth = F.col("indicator") == GDP_INDICATOR, F.col("units").contains(CONSTANT_PRICES)
 
-    def latest(flag, name):
-        row = F.max_by(F.when(flag, F.struct(parse_decimal("value").alias("v"), "okato")), F.when(flag, F.col("id")))
-        return F.when(row["okato"].isNotNull(), row["v"]).alias(name)
-
-    figures = indicators.filter(level | growth).groupBy("territory", "kind_of_activity", "year").agg(latest(level, "level"), latest(growth, "growth"))
-    weighted = panel_lag(figures, ["territory", "kind_of_activity"], "year", "level", "w", 1)
+    series = ["territory", "kind_of_activity"]
+    rows = indicators.filter(level | growth).select(
+        *series, "year", "id", level.alias("is_level"), growth.alias("is_growth"),
+        F.when(F.col("okato").isNotNull(), parse_decimal("value")).alias("v"))
+    latest = lambda flag, name: F.max_by(F.when(F.col(flag), F.col("v")), F.when(F.col(flag), F.col("id"))).alias(name)
+    # dealt by series once, neither the latest figures nor the lag need another shuffle
+    figures = rows.repartition(*series).groupBy(*series, "year").agg(latest("is_level", "level"), latest("is_growth", "growth"))
+    weighted = materialize(panel_lag(figures, series, "year", "level", "w", 1).filter("growth is not null").drop("level"), "weighted-growth")
     is_total = F.col("kind_of_activity") == TOTAL_ACTIVITY
     cells = weighted.filter(~is_total & F.col("growth").isNotNull() & (F.col("w") > 0))
     everywhere = cells.groupBy("kind_of_activity", "year").agg(
         F.sum("w").alias("all_w"), F.sum(F.col("w") * F.col("growth")).alias("all_wg"), F.count("*").alias("n"))
     elsewhere = (F.col("all_wg") - F.col("w") * F.col("growth")) / (F.col("all_w") - F.col("w"))
-    predicted = cells.join(everywhere, ["kind_of_activity", "year"]).filter("n > 1 and all_w > w").groupBy("territory", "year").agg(
+    predicted = cells.join(checked_broadcast(everywhere), ["kind_of_activity", "year"]).filter("n > 1 and all_w > w").groupBy("territory", "year").agg(
         (F.sum(F.col("w") * elsewhere) / F.sum("w")).alias("predicted_growth"), F.count("*").alias("n_activities"))
     actual = weighted.filter(is_total).select("territory", "year", F.col("growth").alias("actual_growth"))
     return predicted.join(actual, ["territory", "year"], "left").select("territory", "year", "predicted_growth", "actual_growth", "n_activities")
