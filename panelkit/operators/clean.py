@@ -14,6 +14,7 @@ def latest_revision(
     order_col: str,
     columns: dict[str, Column | str],
     series: Sequence[str] | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """One row per key: the values of the row with the largest ``order_col``.
 
@@ -24,10 +25,13 @@ def latest_revision(
     repeats of a row (equal order values) give the same answer, so no separate
     distinct pass is needed.  A NULL value on the latest row stays NULL; it does
     not fall back to an older revision.
+
+    ``tasks`` is the number of tasks; by default Spark's setting limits it, and
+    with it a task's share grows with the table.
     """
     named = {name: F.col(c) if isinstance(c, str) else c for name, c in columns.items()}
     rows = df.select(*keys, F.col(order_col).alias("__order"), *[c.alias(f"__{name}") for name, c in named.items()])
-    return rows.repartition(*(series or keys)).groupBy(*keys).agg(
+    return rows.repartition(*([tasks] if tasks else []), *(series or keys)).groupBy(*keys).agg(
         F.max("__order").alias(order_col), *[F.max_by(f"__{name}", "__order").alias(name) for name in named])
 
 

@@ -18,6 +18,8 @@ from panelkit.sources.tables import INDICATOR_OBS, read_table, table_files
 SERIES_KEY = ["territory", "indicator", "kind_of_activity", "units", "year"]
 TABLE = ("territory string, indicator string, kind_of_activity string, units string, year int, "
          "id bigint, okato string, value double")
+#: Rows that one task sorts to find the latest, about.
+TASK_ROWS = 500_000
 
 
 def parsed(rows: DataFrame) -> DataFrame:
@@ -26,8 +28,9 @@ def parsed(rows: DataFrame) -> DataFrame:
 
 
 def latest(rows: DataFrame) -> DataFrame:
-    """Of parsed rows, the one with the highest id per series and year."""
-    found = latest_revision(rows, SERIES_KEY, "id", {"okato": "okato", "value": "value"}, SERIES_KEY[:-1])
+    """Of parsed rows, the one with the highest id per series and year; a larger table takes more tasks, not larger ones."""
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // TASK_ROWS))
+    found = latest_revision(rows, SERIES_KEY, "id", {"okato": "okato", "value": "value"}, SERIES_KEY[:-1], tasks)
     return found.select(*SERIES_KEY, "id", "okato", "value")
 
 

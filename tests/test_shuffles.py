@@ -20,3 +20,9 @@ JOBS = {
 def test_one_shuffle_before_any_grouping(spark, sf_dir, name):
     plan = JOBS[name](read_table(spark, sf_dir, "indicator_obs"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
+
+
+def test_larger_tables_take_more_tasks(spark, sf_dir, monkeypatch):
+    rows = parsed(read_table(spark, sf_dir, "indicator_obs")).limit(3000)
+    monkeypatch.setattr("panelkit.streaming.indicators.TASK_ROWS", 100)
+    assert latest(rows).rdd.getNumPartitions() == 30
