@@ -38,7 +38,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions import sql_text as sq
-from panelkit.session import materialize
+from panelkit.session import checked_broadcast, materialize
+
+#: Periods whose effects are looked up by broadcast; more are joined by shuffle.
+BROADCAST_PERIODS = 1_000_000
 
 
 @dataclass
@@ -82,11 +85,11 @@ def within_transform(
     base = df.select(entity, time, *[c for c in keep if c not in (entity, time)], *cols).dropna(
         subset=[entity, time, *cols]
     )
+    if method == "gradient":
+        return _gradient(base, entity, time, cols, suffix, tol, max_steps)
     if checkpoint:
         # Several passes read the input: materialise it once in the shared checkpoint folder.
         base = materialize(base, "within-input")
-    if method == "gradient":
-        return _gradient(base, entity, time, cols, suffix, tol, max_steps)
     periods = sorted(r[0] for r in base.select(time).distinct().collect())
     return _exact(base, entity, time, periods, cols, suffix, rcond, checkpoint)
 
@@ -162,19 +165,30 @@ def _exact(
     )
 
 
+def net_of_means(values: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per period ``__t``, the means of ``names`` over the rows of an entity ``__e``, summed over the period's rows.
+
+    ``values`` has the sums for each link of an entity and a period, and its number of rows ``__n``.
+    """
+    means = [f"__n * sum({c}) OVER (PARTITION BY __e) / sum(__n) OVER (PARTITION BY __e) AS __m{j}" for j, c in enumerate(names)]
+    return values.select("__t", *sq.exprs(means)).groupBy("__t").agg(*sq.exprs([f"sum(__m{j}) AS __c{j}" for j in range(len(names))]))
+
+
+def dealt_links(rows: DataFrame, entity: str, time: str, cols: Sequence[str]) -> DataFrame:
+    """Rows and sums of ``cols`` for each entity and period, kept where the entity's ``rows`` are."""
+    return rows.groupBy(F.col(entity).alias("__e"), F.col(time).alias("__t")).agg(
+        F.count(F.lit(1)).cast("double").alias("__n"), *sq.exprs([f"sum({sq.quote(c)}) AS __s{j}" for j, c in enumerate(cols)])
+    ).sortWithinPartitions("__e").persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _gradient(
     base: DataFrame, entity: str, time: str, cols: list[str], suffix: str, tol: float, max_steps: int
 ) -> WithinResult:
     k = range(len(cols))
     quoted = [sq.quote(c) for c in cols]
-    links = materialize(base.groupBy(F.col(entity).alias("__e"), F.col(time).alias("__t")).agg(
-        F.count(F.lit(1)).cast("double").alias("__n"), *sq.exprs([f"sum({c}) AS __s{j}" for j, c in zip(k, quoted)])), "within-links")
-
-    def net_of_means(values: DataFrame, names: list[str]) -> DataFrame:
-        """Per period, the entity means of ``names`` (given per link or period) summed over the period's rows."""
-        means = values.groupBy("__e").agg(F.sum("__n").alias("__rows"), *sq.exprs([f"sum({c}) AS __m{j}" for j, c in zip(k, names)]))
-        return links.select("__e", "__t", "__n").join(means, "__e").groupBy("__t").agg(
-            *sq.exprs([f"sum(__n * __m{j} / __rows) AS __c{j}" for j in k]))
+    # Every step reads all links, so rows are dealt by entity once and kept that way: a step then shuffles sums per period only.
+    base = base.repartition(F.col(entity)).persist(StorageLevel.MEMORY_AND_DISK)
+    links = dealt_links(base, entity, time, cols)
 
     # r is what is left of the right side, p the direction of the next step, g the period effects so far
     sums = links.groupBy("__t").agg(F.sum("__n").alias("__rows"), *sq.exprs([f"sum(__s{j}) AS __b{j}" for j in k]))
@@ -190,7 +204,8 @@ def _gradient(
         moving = left > np.maximum(tol * tol * start, floor)
         if not moving.any():
             break
-        applied = net_of_means(links.join(state.select("__t", *[f"__p{j}" for j in k]), "__t"), [f"__n * __p{j}" for j in k])
+        ahead = checked_broadcast(state.select("__t", *[f"__p{j}" for j in k]), BROADCAST_PERIODS)
+        applied = net_of_means(links.join(ahead, "__t"), [f"__n * __p{j}" for j in k])
         state = materialize(state.join(applied, "__t").select(
             *state.columns, *sq.exprs([f"__rows * __p{j} - __c{j} AS __q{j}" for j in k])), "within-step")
         found = dot(state, [*[f"sum(__p{j} * __q{j})" for j in k], *weighted("r", "q"), *weighted("q", "q")]).reshape(3, -1)
@@ -207,10 +222,11 @@ def _gradient(
         raise RuntimeError(f"conjugate gradients did not converge in {max_steps} steps")
 
     names = {c: f"{c}{suffix}" for c in cols}
-    effects = state.select(F.col("__t").alias(time), *[f"__g{j}" for j in k])
+    effects = checked_broadcast(state.select(F.col("__t").alias(time), *[f"__g{j}" for j in k]), BROADCAST_PERIODS)
     free = base.join(effects, time).select(*base.columns, *sq.exprs([f"{c} - __g{j} AS __f{j}" for j, c in zip(k, quoted)]))
-    means = free.groupBy(entity).agg(*sq.exprs([f"avg(__f{j}) AS __m{j}" for j in k]))
-    frame = materialize(free.join(means, entity).select(
-        *base.columns, *sq.exprs([f"__f{j} - __m{j} AS {sq.quote(names[c])}" for j, c in zip(k, cols)])), "within")
+    frame = materialize(free.select(*base.columns, *sq.exprs(
+        [f"__f{j} - avg(__f{j}) OVER (PARTITION BY {sq.quote(entity)}) AS {sq.quote(names[c])}" for j, c in zip(k, cols)])), "within")
     n_obs, n_entities = links.groupBy("__e").agg(F.sum("__n").alias("n")).agg(F.sum("n"), F.count(F.lit(1))).first()
+    links.unpersist()
+    base.unpersist()
     return WithinResult(frame, names, int(n_obs or 0), n_entities, state.count(), "gradient")

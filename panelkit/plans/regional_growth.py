@@ -17,6 +17,10 @@ from panelkit.session import checked_broadcast, materialize
 from panelkit.sources.tables import read_table
 
 
+#: Years of territories whose extraction is looked up by broadcast; more are joined by shuffle.
+BROADCAST_TERRITORY_YEARS = 1_000_000
+
+
 # ---------------------------------------------------------------- spillovers of extraction
 
 def extraction_spillovers_from(indicators: DataFrame) -> DataFrame:
@@ -28,18 +32,19 @@ def extraction_spillovers_from(indicators: DataFrame) -> DataFrame:
     """
     kind = "kind_of_activity"
     activities = indicators.filter(F.col("units").contains(CONSTANT_PRICES) & (F.col(kind) != EXTRACTION)).select(kind).distinct()
-    extraction = ind.resource_chain_index_from(indicators).select("territory", "year", "log_resource_index")
+    extraction = materialize(ind.resource_chain_index_from(indicators).select("territory", "year", "log_resource_index"), "extraction")
+    extraction = checked_broadcast(extraction, BROADCAST_TERRITORY_YEARS)
     rows = ind.activity_chain_indices_from(indicators).filter(F.col(kind) != EXTRACTION).join(extraction, ["territory", "year"])
     named = rows.dropna(subset=["log_index", "log_resource_index"]).select(
-        kind, "territory", "log_index", "log_resource_index",
-        F.concat_ws("\n", kind, "territory").alias("series"), F.concat_ws("\n", kind, "year").alias("period"))
-    w = within_transform(named, "series", "period", ["log_index", "log_resource_index"], keep=[kind, "territory"], method="gradient")
+        "log_index", "log_resource_index", F.struct(kind, "territory").alias("series"), F.struct(kind, "year").alias("period"))
+    w = within_transform(named, "series", "period", ["log_index", "log_resource_index"], method="gradient")
+    frame = w.frame.select("*", "series.*")
     y, x = (F.col(w.columns[c]) for c in ("log_index", "log_resource_index"))
-    fits = w.frame.groupBy(kind).agg(
+    fits = frame.groupBy(kind).agg(
         F.sum(x * x).alias("sxx"), F.sum(x * y).alias("sxy"), F.sum(F.col("log_resource_index") ** 2).alias("raw"), F.count("*").alias("n_obs"))
     # where the effects absorb extraction, what is left of it is rounding
     fits = fits.withColumn("estimate", F.when(F.col("sxx") > 1e-18 * F.col("raw"), F.col("sxy") / F.col("sxx")))
-    scores = w.frame.join(fits.select(kind, "estimate"), kind).groupBy(kind, "territory").agg(F.sum(x * (y - F.col("estimate") * x)).alias("s"))
+    scores = frame.join(fits.select(kind, "estimate"), kind).groupBy(kind, "territory").agg(F.sum(x * (y - F.col("estimate") * x)).alias("s"))
     errors = scores.groupBy(kind).agg(F.sqrt(F.sum(F.col("s") ** 2)).alias("spread"), F.count("*").alias("n_territories"))
     count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
     return activities.join(fits, kind, "left").join(errors, kind, "left").select(
