@@ -27,10 +27,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.llm.wordhash import stretches
 from panelkit.sources.tables import read_table
 
 #: Words, and chunks between spaces, whose encoding a worker remembers; beyond this it starts afresh.
 REMEMBERED = 250_000
+#: Bytes of text that are encoded, decoded and passed on at once.
+ENCODED_BYTES = 1 << 19
 #: Stands for the mark of a word's last symbol while encoding.
 END = "\ue000"
 
@@ -180,15 +183,12 @@ def encode_texts(texts: Column, tokenizer: Broadcast) -> Column:
         kept = tokenizer.value
         automaton = kept.get("automaton") or kept.setdefault("automaton", TokenAutomaton(kept["definition"]))
         kind = pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
-        for batch in batches:
-            parts = [pa.array([], kind)]
-            for at in range(0, len(batch), 200):
-                ids = [automaton.encode(t or "") for t in batch.slice(at, 200).to_pylist()]
-                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                parts.append(pa.StructArray.from_arrays(
-                    [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids))),
-                     pa.array(map(automaton.decode, ids), pa.string())], fields=list(kind)))
-            yield pa.concat_arrays(parts)
+        for part in stretches(batches, ENCODED_BYTES):
+            ids = [automaton.encode(t or "") for t in part.to_pylist()]
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            yield pa.StructArray.from_arrays(
+                [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids]))),
+                 pa.array(map(automaton.decode, ids), pa.string())], fields=list(kind))
 
     return run(texts)
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm.wordhash import ngrams, utf8, word_hashes
+from panelkit.llm.wordhash import ngrams, stretches, utf8, word_hashes
 from panelkit.operators.ranks import exact_quantiles
 from panelkit.session import checked_broadcast
 from panelkit.sources.tables import read_table
@@ -38,9 +38,9 @@ def text_buckets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``(bucket, raw, target)`` counts of all texts of a partition, and of those marked ``good``."""
     counts = np.zeros((2, BUCKETS), np.int64)
-    for batch in batches:
-        buckets, text = text_buckets(batch.column("text"))
-        good = batch.column("good").to_numpy(zero_copy_only=False).astype(bool)
+    for texts, marks in stretches((batch.column("text"), batch.column("good")) for batch in batches):
+        buckets, text = text_buckets(texts)
+        good = marks.to_numpy(zero_copy_only=False).astype(bool)
         counts[0] += np.bincount(buckets, minlength=BUCKETS)
         counts[1] += np.bincount(buckets[good[text]], minlength=BUCKETS)
     yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), pa.array(counts[0]), pa.array(counts[1])],
@@ -69,7 +69,7 @@ def log_weight(text: Column, ratios: np.ndarray) -> Column:
 
     @F.arrow_udf("double")
     def weigh(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in stretches(batches):
             buckets, at = text_buckets(batch)
             yield pa.array(np.bincount(at, ratios[buckets], minlength=len(batch)))
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm.components import connected_components
-from panelkit.llm.wordhash import mix, shingle_sets
+from panelkit.llm.wordhash import mix, shingle_sets, stretches
 from panelkit.session import checked_broadcast, materialize
 from panelkit.sources.tables import read_table
 
@@ -48,8 +48,8 @@ def count_shingles(width: int):
             return pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(n[often])], ["shingle", "texts"])
 
         held, size = [], 0
-        for batch in batches:
-            for s in shingle_sets(batch.column(0), width):
+        for texts in stretches(batch.column(0) for batch in batches):
+            for s in shingle_sets(texts, width):
                 held.append(s)
                 size += len(s)
                 if size >= COUNTED:
@@ -72,7 +72,7 @@ def describe_sets(text: Column, width: int, percent: int, common: np.ndarray) ->
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.struct([("n", pa.int32()), ("id1", pa.int64()), ("id2", pa.int64()), ("prefix", pa.list_(pa.int64())),
                           ("common", pa.float64()), ("parity", pa.list_(pa.int64()))])
-        for batch in batches:
+        for batch in stretches(batches):
             out = []
             for s in shingle_sets(batch, width):
                 n = len(s)
@@ -107,7 +107,7 @@ def _alike(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataF
 
     @F.arrow_udf("array<bigint>")
     def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in stretches(batches):
             yield pa.array([s.view(np.int64) for s in shingle_sets(batch, width)], pa.list_(pa.int64()))
 
     ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared")

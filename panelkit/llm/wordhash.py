@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes handled at once; temporary arrays take about 30 times as much memory.
 CHUNK_BYTES = 1 << 21
@@ -35,6 +36,21 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def stretches(batches: Iterator[pa.Array | tuple[pa.Array, ...]], size: int = CHUNK_BYTES) -> Iterator[pa.Array | tuple[pa.Array, ...]]:
+    """The batches in order, cut between texts into parts of about ``size`` bytes; of several columns, the first has the texts.
+
+    What is worked out from a part is passed on before the next one is begun, so a
+    task's memory does not depend on how many texts Spark puts into a batch.
+    """
+    for batch in batches:
+        columns = batch if isinstance(batch, tuple) else (batch,)
+        ends = np.cumsum(pc.binary_length(columns[0]).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), len(ends)]
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            part = tuple(column.slice(a, b - a) for column in columns)
+            yield part if isinstance(batch, tuple) else part[0]
+
+
 def _tables() -> tuple[np.ndarray, np.ndarray]:
     code = np.arange(256, dtype=np.uint64)
     code[65:91] += np.uint64(32)
