@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from panelkit.llm.components import connected_components
 from panelkit.llm.similar_texts import group_similar
-from panelkit.llm.wordhash import mix, ngrams, utf8, word_hashes
+from panelkit.llm.wordhash import mix, ngrams, stretches, utf8, word_hashes
 from panelkit.session import checked_broadcast, materialize
 from panelkit.sources.tables import read_table
 
@@ -89,7 +89,7 @@ def paragraph_marks(text: Column, bands: int, rows: int = 4) -> Column:
 
     @F.arrow_udf("array<struct<place: int, words: int, content: bigint, check: int, bands: array<bigint>>>")
     def mark(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in stretches(batches):
             data, offsets = utf8(batch)
             edges = np.sort(np.concatenate([offsets, np.flatnonzero(data == 10) + 1]))
             hashes, lines = word_hashes(data, edges)
@@ -123,7 +123,7 @@ def paragraph_sets(text: Column, places: Column, words: Column) -> Column:
 
     @F.arrow_udf("array<array<bigint>>")
     def sets(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, wanted, sizes in batches:
+        for texts, wanted, sizes in stretches(batches):
             hashes, first = word_hashes(*utf8(texts))
             shingles = ngrams(hashes, SHINGLE)
             count = wanted.value_lengths().to_numpy(zero_copy_only=False)
@@ -160,7 +160,7 @@ def line_texts(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
     @F.arrow_udf("array<string>")
     def cut(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, places, sizes in batches:
+        for texts, places, sizes in stretches(batches):
             out = []
             for text, start, size in zip(texts.to_pylist(), places.to_pylist(), sizes.to_pylist()):
                 words = WORD.findall(text)

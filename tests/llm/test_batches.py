@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pytest
 
-from panelkit.llm import bpe
+from panelkit.llm import bpe, passages
 from panelkit.llm.wordhash import stretches
 
 DEFINITION = json.dumps({
@@ -15,6 +15,7 @@ DEFINITION = json.dumps({
     "added_tokens": [], "pre_tokenizer": {"pretokenizers": [{"pattern": {"Regex": r"[^\s]+"}}]}})
 JOBS = {
     "encoding": lambda: bpe.encode_texts(None, SimpleNamespace(value={"definition": DEFINITION})),
+    "passages": lambda: passages.paragraph_marks(None, 2),
 }
 
 
