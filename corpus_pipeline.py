@@ -2,6 +2,7 @@
 
 Each stage takes (spark, docs, base_dir), where ``docs`` has the columns of the
 documents table, and returns a DataFrame; all but the last return those columns.
+Stages with Python functions set the session to hand texts to them in small batches.
 """
 
 from __future__ import annotations
@@ -10,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm import bpe, line_templates, mixing, quality, similar_texts
-from panelkit.session import materialize
+from panelkit.session import hand_over_texts_in_small_batches, materialize
 from panelkit.sources.tables import read_table
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that do not read like those labelled as good."""
+    hand_over_texts_in_small_batches(spark)
     return quality.resample(docs, quality.good_documents(spark, base_dir)).where("kept").select("row.*")
 
 
@@ -28,6 +30,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep the first document of each group whose five-word shingles agree to four fifths."""
+    hand_over_texts_in_small_batches(spark)
     later = similar_texts.group_similar(docs).where("component_id <> doc_id").select("doc_id")
     return docs.join(later, "doc_id", "leftanti").select(docs.columns)
 
@@ -40,6 +43,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 def encode_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Token ids of every text, and the text that they decode to."""
+    hand_over_texts_in_small_batches(spark)
     return bpe.encode_documents(docs, bpe.read_definition()).select("doc_id", "source", "token_ids", "decoded")
 
 

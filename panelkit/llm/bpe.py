@@ -30,8 +30,9 @@ from pyspark.sql import functions as F
 from panelkit.llm.wordhash import stretches
 from panelkit.sources.tables import read_table
 
-#: Words, and chunks between spaces, whose encoding a worker remembers; beyond this it starts afresh.
-REMEMBERED = 250_000
+#: Words whose encoding a worker remembers; beyond this it starts afresh.  Of chunks between spaces, states and
+#: arcs, which are soon worked out again, it remembers fewer.
+WORDS, OTHERS = 200_000, 60_000
 #: Bytes of text that are encoded, decoded and passed on at once.
 ENCODED_BYTES = 1 << 19
 #: Stands for the mark of a word's last symbol while encoding.
@@ -48,11 +49,12 @@ def byte_letters() -> list[str]:
 class Remembered(dict):
     """Results of a function by argument, forgotten all at once when there are too many."""
 
-    def __init__(self, of: Callable):
+    def __init__(self, of: Callable, most: int):
         self.of = of
+        self.most = most
 
-    def __missing__(self, key: str):
-        if len(self) >= REMEMBERED:
+    def __missing__(self, key: str | tuple[str, str]):
+        if len(self) >= self.most:
             self.clear()
         self[key] = value = self.of(key)
         return value
@@ -75,7 +77,7 @@ class TokenAutomaton:
         self.letters = dict(enumerate(byte_letters()))
         self.gadgets: dict[tuple[str, str], int] = {}
         self.born: dict[str, tuple[int, str, str]] = {}
-        self.arcs: dict[tuple[str, str], bool] = {}
+        self.arcs = Remembered(lambda arc: self._readable(*arc), 2 * OTHERS)
         for rank, (u, v) in enumerate(model["merges"]):
             u, v = inner[u], inner[v]
             if self._readable(u, v):  # else an earlier merge always takes u or v away
@@ -91,9 +93,14 @@ class TokenAutomaton:
                 if (tail := t[-k:]) not in self.tails:
                     self.tails[tail] = tail if tail in tokens else self.tails.get(tail[1:], "")
         self.shorter = {t: self.tails.get(t[1:], "") for t in tokens}
-        self.states = Remembered(self._state)
-        self.words = Remembered(self.word_ids)
-        self.chunks = Remembered(self.chunk_ids)
+        self.states = Remembered(self._state, OTHERS)
+        self.words = Remembered(self.word_ids, WORDS)
+        self.chunks = Remembered(self.chunk_ids, OTHERS)
+
+    def forget(self) -> None:
+        """Free what was remembered of the texts so far."""
+        for known in (self.arcs, self.states, self.words, self.chunks):
+            known.clear()
 
     def _readable(self, u: str, v: str) -> bool:
         """Whether the arc ``v`` is left in the state after ``u``: undo merges, latest first, and look for a gadget between the parts."""
@@ -109,11 +116,6 @@ class TokenAutomaton:
             else:  # of two equal merges the left one comes first
                 v, bound = left, min(bound, at_v + 1)
 
-    def arc(self, u: str, v: str) -> bool:
-        if (u, v) not in self.arcs:
-            self.arcs[u, v] = self._readable(u, v)
-        return self.arcs[u, v]
-
     def _last_token(self, text: str, before: Callable[[int], str | None]) -> str | None:
         """Last arc of the accepted path over ``text``, None if there is none; ``before(k)``: the same without the last k symbols."""
         tails, token, k = self.tails, "", 1
@@ -121,7 +123,7 @@ class TokenAutomaton:
             token, k = longer, k + 1
         while token:
             last = before(len(token))
-            if last == "" or last is not None and self.arc(last, token):
+            if last == "" or last is not None and self.arcs[last, token]:
                 return token
             token = self.shorter[token]
         return None
@@ -133,8 +135,8 @@ class TokenAutomaton:
         """Ids along the one accepted path over ``word``."""
         text = word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(self.letters)
         text += END
-        if len(text) <= 100:  # words share beginnings, so the states after those are kept
-            last = lambda i: self.states[text[:i]]
+        if len(text) <= 100:  # words share beginnings, so the states after those are kept, but not that after the whole word
+            last = lambda i: self.states[text[:i]] if i < len(text) else self._state(text)
         else:
             table: list[str | None] = [""]
             for i in range(1, len(text) + 1):
@@ -175,7 +177,7 @@ def encode_texts(texts: Column, tokenizer: Broadcast) -> Column:
     """Struct column ``(ids array<int>, decoded string)`` of the whole texts; null counts as empty.
 
     ``tokenizer`` is a broadcast ``{"definition": ...}``.  A Python worker keeps a broadcast
-    value from task to task: it adds the automaton to it, and with that the words it has met.
+    value from task to task: it adds the automaton to it, but not the words it has met, which take more memory.
     """
 
     @F.arrow_udf("struct<ids: array<int>, decoded: string>")
@@ -189,6 +191,8 @@ def encode_texts(texts: Column, tokenizer: Broadcast) -> Column:
             yield pa.StructArray.from_arrays(
                 [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids]))),
                  pa.array(map(automaton.decode, ids), pa.string())], fields=list(kind))
+        automaton.forget()  # the next task may go to another worker, while this one waits
+        pa.default_memory_pool().release_unused()
 
     return run(texts)
 

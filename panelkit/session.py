@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+BATCH_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
+#: Spark's own value of that setting, 64 MB, and the one for rows that hold whole texts.
+USUAL_BATCH, TEXT_BATCH = "67108864b", "4m"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -44,6 +47,15 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def hand_over_texts_in_small_batches(spark: SparkSession) -> None:
+    """Let this session's jobs pass rows to Python workers about 4 MB at a time, unless it has a value of its own.
+
+    Otherwise 10,000 texts go at once, and the executor and each of its workers hold them several times over.
+    """
+    if spark.conf.get(BATCH_CONF) == USUAL_BATCH:
+        spark.conf.set(BATCH_CONF, TEXT_BATCH)
+
+
 def checked_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Broadcast ``df`` only after counting it; larger inputs are left to the planner.
 
