@@ -31,20 +31,28 @@ LONG_WORD = 6
 #: MinHashes of a document, and how many of them make a band.  Two near copies of a text, each with
 #: its own edits, agree in a band and in a third of all.
 BANDS, ROWS = 18, 2
+#: Texts that are looked up by broadcast, at most.
+HOLDERS = 1_000_000
 #: Smallest hashes of a document that stand for all of them: those of near copies agree as much as the whole sets.
 SKETCH = 32
 
 
-def line_words(line: Column) -> Column:
-    """What stands between the spaces of a line; words with a digit are ``<*>``, and so is a word between two of them."""
+def line_form(line: Column) -> Column:
+    """A line with ``<*>`` in place of each word with a digit, and of a word between two of them; words stand between spaces."""
     fields = F.regexp_replace(line, r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*", "<*>")
-    return F.split(F.when(line.rlike("[0-9]"), F.regexp_replace(fields, r"(?<=<\*>) [^ ]+ (?=<\*>)", " <*> ")).otherwise(line), " ")
+    return F.when(line.rlike("[0-9]"), F.regexp_replace(fields, r"(?<=<\*>) [^ ]+ (?=<\*>)", " <*> ")).otherwise(line)
+
+
+def line_leaf(form: Column) -> Column:
+    """The leaf of the tree: a hash of the number of spaces and the leading words.  No line is split for it."""
+    spaces = F.octet_length(form) - F.octet_length(F.replace(form, F.lit(" "), F.lit("")))
+    return F.xxhash64(spaces, F.substring_index(form, " ", DEPTH))
 
 
 def line_marks(text: Column) -> Column:
-    """For each line: ``leaf`` of the tree, and ``body``, a hash of all its words."""
-    return F.transform(F.transform(F.split(text, "\n"), line_words), lambda w: F.struct(
-        F.xxhash64(F.size(w), F.slice(w, 1, DEPTH)).alias("leaf"), F.xxhash64(w).alias("body")))
+    """For each line: ``leaf`` of the tree, and ``body``, a hash of its form."""
+    return F.transform(F.transform(F.split(text, "\n"), line_form), lambda form: F.struct(
+        line_leaf(form).alias("leaf"), F.xxhash64(form).alias("body")))
 
 
 def near_copies(texts: DataFrame) -> DataFrame:
@@ -58,8 +66,8 @@ def near_copies(texts: DataFrame) -> DataFrame:
     seeds = F.transform(F.sequence(F.lit(1), F.lit(BANDS * ROWS)), lambda i: F.xxhash64(i))
     least = F.transform(seeds, lambda seed: F.array_min(F.transform("h", lambda h: h.bitwiseXOR(seed))))
     marks = materialize(hashed.select("doc", least.alias("marks")), "text-marks")
-    bands = marks.select("doc", F.explode(F.transform(
-        F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(b, F.slice("marks", b * ROWS + 1, ROWS)))).alias("band"))
+    bands = marks.select("doc", F.explode(F.array(*(
+        F.xxhash64(F.lit(b), *(F.get("marks", F.lit(b * ROWS + i)) for i in range(ROWS))) for b in range(BANDS)))).alias("band"))
     first = bands.groupBy("band").agg(F.min("doc").alias("b"), F.count("*").alias("n")).where("n > 1").select("band", "b")
     met = bands.join(first, "band").where("doc <> b").select(F.col("doc").alias("a"), "b").distinct()
     equal = F.size(F.filter(F.zip_with("x", "y", lambda x, y: x == y), lambda same: same))
@@ -75,14 +83,17 @@ def _recurring(seen: DataFrame, by: str) -> DataFrame:
     return seen.select(by, "origin").distinct().groupBy(by).agg(F.count("*").alias("n")).where(F.col("n") >= DOCUMENTS).select(by)
 
 
-def recurring_bodies(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """``body`` of every line whose template recurs; ``lines`` has leaf, body, origin of each line."""
-    leaves = checked_broadcast(materialize(_recurring(lines, "leaf"), "leaves"))
-    # the words of lines in recurring leaves, once for each different line
+def recurring_bodies(docs: DataFrame, lines: DataFrame, leaves: DataFrame) -> DataFrame:
+    """``body`` of every line whose template recurs; ``lines`` has doc, leaf, body, origin of each line in the recurring ``leaves``."""
+    # the words of each different line, from one of the texts that have it; if these are too many to broadcast, from all texts
+    holders = materialize(lines.groupBy("leaf", "body").agg(F.min("doc").alias("doc")).select("doc").distinct(), "holders")
+    if holders.count() <= HOLDERS:
+        docs = docs.join(F.broadcast(holders), "doc", "leftsemi")
     different = materialize(
-        docs.select(F.explode(F.transform(F.split("text", "\n"), line_words)).alias("w"))
-        .withColumn("leaf", F.xxhash64(F.size("w"), F.slice("w", 1, DEPTH))).join(leaves, "leaf")
-        .groupBy("leaf", F.xxhash64("w").alias("body")).agg(F.first("w").alias("w")), "lines")
+        docs.select(F.explode(F.transform(F.split("text", "\n"), line_form)).alias("form"))
+        .select("form", line_leaf(F.col("form")).alias("leaf"), F.xxhash64("form").alias("body"))
+        .join(leaves, "leaf")
+        .groupBy("leaf", "body").agg(F.split(F.first("form"), " ").alias("w")), "lines")
     seen = lines.select("leaf", "body", "origin").distinct().join(different.select("leaf", "body", "w"), ["leaf", "body"])
     place = ["leaf", "place", "word"]
     constant = (
@@ -116,11 +127,14 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     lines = materialize(
         marked.select("doc", "line.leaf", "line.body").distinct().join(checked_broadcast(materialize(near_copies(texts), "origins")), "doc", "left")
         .withColumn("origin", F.coalesce("origin", "doc")), "line-marks")
+    # boilerplate stands in recurring leaves only, often a small part of all lines
+    leaves = checked_broadcast(materialize(_recurring(lines, "leaf"), "leaves"))
+    lines = materialize(lines.join(leaves, "leaf"), "leaf-lines")
     drops = (
-        lines.select("doc", "body").join(recurring_bodies(texts, lines), "body")
+        lines.select("doc", "body").join(recurring_bodies(texts, lines, leaves), "body")
         .groupBy("doc").agg(F.collect_set("body").alias("bodies"))
     )
-    left = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("bodies", F.xxhash64(line_words(line))))
+    left = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("bodies", F.xxhash64(line_form(line))))
     n = lambda t: F.size(F.split(t, "\n"))
     # copies of a text meet its one row of drops, which a skewed join can repeat
     return rows.join(drops, "doc", "left").select(
