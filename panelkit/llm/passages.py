@@ -167,8 +167,10 @@ def line_texts(docs: DataFrame, lines: DataFrame) -> DataFrame:
                 out.append([" ".join(words[a : a + n]) for a, n in zip(start, size)])
             yield pa.array(out, pa.list_(pa.string()))
 
+    # texts without such lines are left out before the join, so that it doesn't shuffle them
+    texts = docs.join(checked_broadcast(lines.select("id").distinct(), 1_000_000), "id", "leftsemi")
     wanted = lines.groupBy("id").agg(F.collect_list(F.struct("place", "words", "content")).alias("at"))
-    found = docs.join(wanted, "id").withColumn("line", cut(F.col("text"), F.col("at.place"), F.col("at.words")))
+    found = texts.join(wanted, "id").withColumn("line", cut(F.col("text"), F.col("at.place"), F.col("at.words")))
     return found.select(F.explode(F.arrays_zip("at.content", "line")).alias("p")).select("p.content", F.col("p.line").alias("text")).dropDuplicates(["content"])
 
 
